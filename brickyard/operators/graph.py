@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from brickyard.operators.keyed import lookup
 from brickyard.workspace import checkpoint, stage
 
-_LONGEST_JUMP = 2**30
+# Shortcuts start over after this many doublings, so that a late improvement also spreads quickly.
+_DOUBLINGS = 12
 
 
 def _cut_lineage(df: DataFrame, step: int) -> DataFrame:
@@ -80,13 +81,15 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Each step relaxes the links out of the nodes that just improved. Every node also keeps one
     shortcut from an ancestor, and doubles it at each step, so chains take logarithmic time.
     """
+    single_link = ("parent AS ancestor", "1L AS jump")
+    doubled = ("up.ancestor", "jump + up.jump AS jump")
     edges = checkpoint(edges.select("src", "dst").where("src != dst").distinct())
     nodes = checkpoint(
-        edges.selectExpr("dst AS node", "src AS ancestor")
+        edges.selectExpr("dst AS node", "src AS parent")
         .unionByName(starts.selectExpr("node", "0L AS depth"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.min("depth").alias("depth"), F.min("ancestor").alias("ancestor"))
-        .selectExpr("*", "1L AS jump", "depth IS NOT NULL AS improved")
+        .agg(F.min("depth").alias("depth"), F.min("parent").alias("parent"))
+        .selectExpr("*", *single_link, "depth IS NOT NULL AS improved")
     )
     for step in count(1):
         frontier = nodes.where("improved").selectExpr("node AS src", "depth")
@@ -102,10 +105,10 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
             .withColumn("best", F.expr("least(depth, by_link, up.depth + jump)"))
             .selectExpr(
                 "node",
+                "parent",
                 "NOT best <=> depth AS improved",
                 "best AS depth",
-                f"IF(jump < {_LONGEST_JUMP}, up.ancestor, NULL) AS ancestor",
-                "jump + up.jump AS jump",
+                *(doubled if step % _DOUBLINGS else single_link),
             )
         )
         nodes = _cut_lineage(nodes, step)
