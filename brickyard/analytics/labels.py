@@ -1,13 +1,14 @@
 """How the labels on flat pages, and so the published columns, change over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.analytics.calendar import item_history, site_calendar
+from brickyard.functions.maps import merge_maps, prefix_keys, without_nulls
 from brickyard.functions.text import plain_words
 from brickyard.operators.graph import name_components
 from brickyard.operators.keyed import lookup
-from brickyard.records.flats import attribute_texts
+from brickyard.records.flats import HOUSE_PREFIX, MAIN_PREFIX, PREFIXES, attribute_rows
 from brickyard.records.typed import first_listed
 from brickyard.sources.tables import CRAWL, PLACE, read_table
 from brickyard.workspace import checkpoint
@@ -15,14 +16,15 @@ from brickyard.workspace import checkpoint
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl and field: how full it is, and whether it is initial, added, kept or dropped."""
-    # Every record also gets a null field, whose count is the size of its crawl.
-    fields = F.array_append(F.map_keys(attribute_texts()), F.lit(None).cast("string"))
+    # Every record also gets a row without a prefix, whose count is the size of its crawl.
+    groups = f"stack(3, '{MAIN_PREFIX}', main, '{HOUSE_PREFIX}', house, NULL, array(string(NULL)))"
     counts = checkpoint(
         read_table(spark, data_dir, "flat_records")
-        .select(*PLACE, fields.alias("fields"))
+        .select(*PLACE, *[F.map_keys(without_nulls(group)).alias(group) for group in PREFIXES])
         .dropDuplicates(PLACE)
-        .select(*CRAWL, F.explode("fields").alias("field"))
-        .groupBy(*CRAWL, "field")
+        .selectExpr(*CRAWL, f"{groups} AS (prefix, labels)")
+        .select(*CRAWL, "prefix", F.explode("labels").alias("label"))
+        .groupBy(*CRAWL, F.concat("prefix", "label").alias("field"))
         .agg(F.count("*").alias("records"))
     )
     sizes = counts.where("field IS NULL").selectExpr(*CRAWL, "records AS crawl_size")
@@ -41,6 +43,15 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _value_hashes() -> Column:
+    """A record's fields with a hash of each value, which is all that comparing them needs."""
+
+    def hashed(group: str) -> Column:
+        return F.transform_values(without_nulls(group), lambda _, value: F.xxhash64(value))
+
+    return merge_maps(*[prefix_keys(hashed(group), prefix) for group, prefix in PREFIXES.items()])
+
+
 def renamings(offers: DataFrame, min_flats: int, min_share: float) -> DataFrame:
     """Pairs of spellings, ``src`` and ``dst``, where the second took over from the first.
 
@@ -50,7 +61,7 @@ def renamings(offers: DataFrame, min_flats: int, min_share: float) -> DataFrame:
     steps = offers.withColumn("before", F.lag("attributes").over(item_history()))
     lost = "explode(map_filter(before, (field, _) -> NOT map_contains_key(attributes, field)))"
     heirs = """map_keys(map_filter(attributes,
-               (field, text) -> text = value AND NOT map_contains_key(before, field)))"""
+               (field, held) -> held = value AND NOT map_contains_key(before, field)))"""
     heir = F.when(F.size("heirs") == 1, F.col("heirs")[0])
     return (
         steps.selectExpr("attributes", "before", lost)
@@ -77,7 +88,7 @@ def label_rename_mapping(
     """
     records = read_table(spark, data_dir, "flat_records")
     usage = (
-        records.select("snapshot_date", F.explode(F.map_keys(attribute_texts())).alias("field"))
+        attribute_rows(records, "snapshot_date")
         .groupBy("field")
         .agg(
             F.count("*").alias("records"),
@@ -87,7 +98,7 @@ def label_rename_mapping(
         .withColumn("node", plain_words("field"))
         .withColumn("rank", F.expr("struct(-unix_date(last_seen), -records, field)"))
     )
-    edges = renamings(first_listed(records, attributes=attribute_texts()), min_flats, min_share)
+    edges = renamings(first_listed(records, attributes=_value_hashes()), min_flats, min_share)
     canonical = F.col("least_name.field")
     relation = (
         F.when(F.col("field") == canonical, "canonical")

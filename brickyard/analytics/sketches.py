@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.records.flats import attribute_texts
+from brickyard.records.flats import attribute_rows
 from brickyard.records.typed import first_listed, price
 from brickyard.sources.stored import PartitionedTable
 from brickyard.sources.tables import CRAWL, read_table
@@ -67,10 +67,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     """
     threshold = share - _COUNT_ERROR
     top = f"approx_top_k(value, {int(1 / (threshold - _COUNT_ERROR)) + 1}, {_TRACKED_VALUES})"
-    attributes = attribute_texts(lambda fragments: F.array_join(fragments, "|"))
     return (
-        read_table(spark, data_dir, "flat_records")
-        .select(F.explode(attributes).alias("field", "value"))
+        attribute_rows(read_table(spark, data_dir, "flat_records"))
         .groupBy("field")
         .agg(F.count("*").alias("field_rows"), F.expr(top).alias("top"))
         .select("field", "field_rows", F.inline("top"))

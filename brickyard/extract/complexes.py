@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.extract.blocks import labelled_values, per_fetch, required_blocks
-from brickyard.functions.maps import zip_to_map
+from brickyard.functions.maps import bind, zip_to_map
 from brickyard.functions.measures import star_score
 from brickyard.functions.text import squash, strip
 from brickyard.operators.elements import (
@@ -56,26 +56,30 @@ def _score(stars: Column) -> list[Column]:
 
 
 def _expert_grades(popups: Column) -> Column:
-    def side(count: int) -> Column:
-        return F.transform(
-            popups, lambda text: squash(F.substring_index(F.lower(text), _EM_DASH, count))
-        )
+    def grades(pieces: Column) -> Column:
+        topics = F.transform(pieces, lambda piece: squash(piece[0]))
+        marks = F.transform(pieces, lambda piece: squash(piece[1]))
+        return F.when(F.forall(pieces, lambda piece: F.size(piece) == 2), zip_to_map(topics, marks))
 
-    well_formed = F.forall(popups, lambda text: F.regexp_count(text, F.lit(_EM_DASH)) == 1)
-    return F.when(well_formed, zip_to_map(side(1), side(-1)))
+    return bind(F.transform(popups, lambda text: F.split(F.lower(text), _EM_DASH)), grades)
 
 
 def _criteria(found: Column) -> Column:
-    blocks = [found[criterion] for criterion in _CRITERIA]
-    labels = F.array(*[squash(block["caption"]) for block in blocks])
-    scores = F.array(*[F.struct(*_score(block)) for block in blocks])
-    return F.when(F.forall(labels, F.isnotnull), zip_to_map(labels, scores))
+    def scores(blocks: Column) -> Column:
+        labels = F.transform(blocks["caption"], squash)
+        stars = F.transform(blocks, lambda block: F.struct(*_score(block)))
+        return F.when(F.forall(blocks["caption"], F.isnotnull), zip_to_map(labels, stars))
+
+    return bind(F.array(*[found[criterion] for criterion in _CRITERIA]), scores)
 
 
 def _visitors_rating(found: Column) -> Column:
+    def if_whole(rating: Column) -> Column:
+        return F.when(rating["votes"].isNotNull() & rating["criteria"].isNotNull(), rating)
+
     votes, criteria = squash(found["overall"]["caption"]), _criteria(found["criteria"])
-    rating = F.struct(votes.alias("votes"), *_score(found["overall"]), criteria.alias("criteria"))
-    return F.when(votes.isNotNull() & criteria.isNotNull(), rating)
+    parts = votes.alias("votes"), *_score(found["overall"]), criteria.alias("criteria")
+    return bind(F.struct(*parts), if_whole)
 
 
 def _builder(found: Column) -> Column:

@@ -19,8 +19,11 @@ _LENIENT_JSON = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true
 
 
 def fragment(fragments: Column, place: int = 1) -> Column:
-    """The fragment at a place counted from 1, or from the end if negative; null without one."""
-    return F.try_element_at(F.array_compact(fragments), F.lit(place))
+    """The fragment at a place counted from 1; null without one."""
+    if place == 1:
+        # This also drops repeats, but unlike array_compact it stays in generated code.
+        return F.coalesce(F.get(fragments, 0), F.get(F.array_except(fragments, F.lit([None])), 0))
+    return F.get(F.array_compact(fragments), place - 1)
 
 
 def one_line(fragments: Column | str) -> Column:
@@ -50,11 +53,3 @@ def json_fragments(value: Column) -> Column:
     return F.when(kind == "STRING", F.array_remove(F.array(value.cast("string")), "")).when(
         kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(items, F.isnotnull), items
     )
-
-
-def fragments_as_json(fragments: Column) -> Column:
-    """Encode for ``json_fragments``: a list for two or more fragments, else a plain string."""
-    items = F.array_compact(fragments)
-    return F.when(F.array_size(items) > 1, items.cast("variant")).otherwise(
-        F.array_join(fragments, "").cast("variant")
-    )

@@ -1,24 +1,32 @@
 """Maps whose keys are labels read from pages."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Spark would copy it to each place of use."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def zip_to_map(keys: Column, values: Column) -> Column:
     """Pair two arrays by position. Unpaired items drop and the last of a repeated key wins."""
-    pairs = F.least(F.array_size(keys), F.array_size(values))
-    keys, values = F.slice(keys, 1, pairs), F.slice(values, 1, pairs)
-    distinct = F.array_distinct(keys)
-
-    def last_value(key: Column) -> Column:
-        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
 
-    no_repeats = F.array_size(distinct) == pairs
-    return F.map_from_arrays(
-        distinct, F.when(no_repeats, values).otherwise(F.transform(distinct, last_value))
-    )
+    def pair(arrays: Column) -> Column:
+        pairs = F.least(F.array_size(arrays["keys"]), F.array_size(arrays["values"]))
+        keys, values = F.slice(arrays["keys"], 1, pairs), F.slice(arrays["values"], 1, pairs)
+        distinct = F.array_distinct(keys)
+        last_values = F.transform(
+            distinct,
+            lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int")),
+        )
+        no_repeats = F.array_size(distinct) == pairs
+        return F.map_from_arrays(distinct, F.when(no_repeats, values).otherwise(last_values))
+
+    return bind(F.struct(keys.alias("keys"), values.alias("values")), pair)
 
 
 def merge_maps(*maps: Column) -> Column:

@@ -13,7 +13,7 @@ def _found(text: Column, pattern: str, group: int = 1) -> Column:
 
 
 def _unspaced(text: Column) -> Column:
-    return F.translate(text, " \xa0", "")
+    return F.replace(F.replace(text, F.lit(" ")), F.lit("\xa0"))
 
 
 def roubles(text: Column) -> Column:
@@ -24,7 +24,8 @@ def roubles(text: Column) -> Column:
 
 def leading_decimal(text: Column) -> Column:
     """The number that opens '2,75 м', written with a decimal comma or point."""
-    return F.translate(_found(text, r"\A([0-9]+(?:[.,][0-9]+)?)"), ",", ".").cast("double")
+    number = _found(text, r"\A([0-9]+(?:[.,][0-9]+)?)")
+    return F.replace(number, F.lit(","), F.lit(".")).cast("double")
 
 
 def square_metres(text: Column) -> Column:

@@ -10,14 +10,13 @@ CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя "
 LATIN = "abvgdeejzijklmnoprstufhccss_y_eua_"
 TRANSLITERATION = dict(zip(CYRILLIC + CYRILLIC.upper(), LATIN + LATIN.upper(), strict=True))
 
-_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
-# The look-behind keeps a long inner run of spaces from being rescanned at each of its places.
-_OUTER_SPACE = rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z"
+# All that Python counts as white space; the last such character is U+3000.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space, NBSP included, at both ends. ``trim`` knows only U+0020."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squash(text: Column | str) -> Column:
@@ -37,7 +36,8 @@ def ascii_lower(text: Column | str) -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """A spelling for comparisons: lower case, е for ё, words parted by single spaces."""
-    return F.trim(F.regexp_replace(F.translate(F.lower(text), "ё", "е"), r"[^\p{L}\p{N}]+", " "))
+    folded = F.replace(F.lower(text), F.lit("ё"), F.lit("е"))
+    return F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " "))
 
 
 def parse_int(text: Column | str, signed: bool = False) -> Column:

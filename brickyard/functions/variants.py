@@ -26,3 +26,10 @@ def as_number(value: Column) -> Column:
 def as_members(value: Column) -> Column:
     """The value as a map if it is a JSON object, else null."""
     return value.try_cast("map<string,variant>")
+
+
+def merged_json(*parts: Column) -> Column:
+    """The text of one JSON object with the members of all these structs and maps, of any types."""
+    texts = [F.to_json(part, {"ignoreNullFields": "true"}) for part in parts]
+    members = F.transform(F.array(*texts), lambda text: F.substring(text, 2, F.length(text) - 2))
+    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brickyard.functions.text import WHITE_SPACE
 from brickyard.operators import markup
 from brickyard.operators.markup import PageIndex, expand_ranges
 
@@ -37,7 +38,6 @@ _SELECTOR = re.compile(
     r"(?P<tag>\w+)(?:\.(?P<token>[\w-]+)|#(?P<id>[\w-]+)"
     r'|\[(?P<name>[\w-]+)(?:="(?P<whole>.*)"|\*="(?P<part>.*)")?\])?'
 )
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _BYTES_PER_INDEX = 1 << 20
 
 
@@ -68,7 +68,7 @@ class Fragments(Capture):
 
     def read(self, index, elements):
         runs, offsets = index.text_runs(elements)
-        runs = pc.utf8_trim(runs, _WHITE_SPACE)
+        runs = pc.utf8_trim(runs, WHITE_SPACE)
         kept = np.flatnonzero(pc.binary_length(runs).to_numpy())
         return pa.ListArray.from_arrays(np.searchsorted(kept, offsets), runs.take(kept))
 

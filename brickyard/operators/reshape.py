@@ -1,7 +1,7 @@
 """Turning nested records with open sets of labels into flat, wide tables."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,10 +22,14 @@ _LEVELS_PER_PASS = 4
 
 
 class _Node(NamedTuple):
-    path: tuple[str, ...]
+    name: str
+    prefix: str
     value: Column
     data_type: T.DataType
 
+    def child(self, key: str, data_type: T.DataType) -> "_Node":
+        return _Node(self.prefix + key, f"{self.prefix}{key}.", self.value[key], data_type)
+
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Concatenate tables whose fields differ. Missing fields are null and repeats stay."""
@@ -35,21 +39,22 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 def widen_attributes(df: DataFrame, column: str, keys: Sequence[str] | None = None) -> DataFrame:
     """Replace a map by one column per key: the given keys, or else all that occur."""
     if keys is None:
-        return flatten_nested(df, unprefixed=[column])
+        return flatten_nested(df, prefixes={column: ""})
     return df.select("*", *[df[column][key].alias(key) for key in keys]).drop(column)
 
 
 def flatten_nested(
-    df: DataFrame, unprefixed: Sequence[str] = (), max_columns: int = MAX_COLUMNS_PER_MAP
+    df: DataFrame, prefixes: Mapping[str, str] | None = None, max_columns: int = MAX_COLUMNS_PER_MAP
 ) -> DataFrame:
     """Replace structs and maps by columns named by their dotted paths. Arrays stay values.
 
-    The paths inside ``unprefixed`` columns leave out the column's own name. Finding the keys of
-    maps takes a pass over ``df``, so stage it first if it is costly to compute.
+    ``prefixes`` gives, for some columns, the text to use instead of their own name and the dot.
+    Finding the keys of maps takes a pass over ``df``, so stage it first if it is costly to compute.
     """
+    prefixes = {name: f"{name}." for name in df.columns} | dict(prefixes or {})
     nodes = _without_structs(
-        _Node(() if field.name in unprefixed else (field.name,), df[place], field.dataType)
-        for place, field in enumerate(df.schema)
+        _Node(field.name, prefixes[field.name], df[field.name], field.dataType)
+        for field in df.schema
     )
     while maps := [node for node in nodes if isinstance(node.data_type, T.MapType)]:
         keys = iter(_commonest_keys(df, [node.value for node in maps], max_columns + 1))
@@ -58,17 +63,14 @@ def flatten_nested(
             is_map = isinstance(node.data_type, T.MapType)
             expanded += _map_entries(node, next(keys), max_columns) if is_map else [node]
         nodes = _without_structs(expanded)
-    return df.select(*[node.value.alias(".".join(node.path)) for node in nodes])
+    return df.select(*[node.value.alias(node.name) for node in nodes])
 
 
-def _without_structs(nodes) -> list[_Node]:
+def _without_structs(nodes: Iterable[_Node]) -> list[_Node]:
     flat = []
     for node in nodes:
         if isinstance(node.data_type, T.StructType):
-            flat += _without_structs(
-                _Node((*node.path, field.name), node.value[field.name], field.dataType)
-                for field in node.data_type
-            )
+            flat += _without_structs(node.child(f.name, f.dataType) for f in node.data_type)
         else:
             flat.append(node)
     return flat
@@ -76,10 +78,11 @@ def _without_structs(nodes) -> list[_Node]:
 
 def _map_entries(node: _Node, keys: list[str], max_columns: int) -> list[_Node]:
     own = sorted(keys[:max_columns])
-    entries = [_Node((*node.path, key), node.value[key], node.data_type.valueType) for key in own]
+    entries = [node.child(key, node.data_type.valueType) for key in own]
     if len(keys) > max_columns:
         rest = F.to_json(F.map_filter(node.value, lambda key, _: ~key.isin(own)))
-        entries.append(_Node((*node.path, OVERFLOW_KEY), F.nullif(rest, F.lit("{}")), T.StringType()))
+        overflow = node.child(OVERFLOW_KEY, T.StringType())
+        entries.append(overflow._replace(value=F.nullif(rest, F.lit("{}"))))
     return entries
 
 

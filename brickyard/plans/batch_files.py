@@ -79,7 +79,9 @@ def save_as_batches(
 
 
 def _top_values() -> Column:
-    return F.flatten(F.transform("objects", lambda each: F.map_values(as_members(each))))
+    """An item for each key of each object in a file, which is null unless the key holds a list."""
+    shapes = F.col("objects").try_cast("array<map<string,array<struct<>>>>")
+    return F.flatten(F.transform(shapes, F.map_values))
 
 
 def _joined_texts(key: str) -> Column:
@@ -94,12 +96,11 @@ def write_flat_batches(spark: SparkSession, data_dir: str, output: str | None =
     records = read_table(spark, data_dir, "flat_records")
     closing = records.groupBy(*CRAWL).agg(F.expr("try_add(max(page_num), 1) AS page_num")).dropna()
     files = save_as_batches(FLATS, records, output or new_folder(spark, "batches"), closing)
-    lists = F.filter("values", lambda value: value.try_cast("array<string>").isNotNull())
     return files.withColumn("values", _top_values()).select(
         *PAGE,
         "records",
         F.size("values").cast("bigint").alias("fields"),
-        F.size(lists).cast("bigint").alias("list_fields"),
+        F.size(F.array_compact("values")).cast("bigint").alias("list_fields"),
         _joined_texts(_FLOOR_KEY).alias("floors"),
     )
 

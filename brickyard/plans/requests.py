@@ -12,7 +12,8 @@ from brickyard.operators.reshape import union_batches
 from brickyard.operators.validation import first_reason
 from brickyard.plans.jobs import JOBS, Archive, Job, linked_fetches, listed_pages, read_archive
 from brickyard.plans.publish import extract_records
-from brickyard.sources.stored import SUFFIX_PATTERN, PartitionedTable
+from brickyard.session import side_by_side
+from brickyard.sources.stored import SUFFIX_PATTERN, PartitionedTable, distinct_values
 from brickyard.sources.tables import CRAWL, SCHEMAS, read_sites, read_table
 from brickyard.workspace import checkpoint, new_folder
 
@@ -48,7 +49,7 @@ def _folder_name(output_name: Column) -> Column:
 
 
 def _deliver(job: Job, runs: DataFrame, archive: Archive, output: str) -> DataFrame:
-    """Store the records of one job's runs, and count them by request."""
+    """Store the records of one job's runs, and return a row to count for each."""
     listings = archive.listings.join(runs.select(*CRAWL, "highest_page"), list(CRAWL))
     within_limit = listings.where("highest_page IS NULL OR page_num <= highest_page")
     pages = checkpoint(listed_pages(job, within_limit, archive.sites))
@@ -56,11 +57,11 @@ def _deliver(job: Job, runs: DataFrame, archive: Archive, output: str) -> DataFr
 
     # Each run also writes a row without a place, so that even an empty run replaces its output.
     named = runs.select(*CRAWL, "request_id", _folder_name(F.col("output_name")).alias("output"))
-    rows = union_batches(job.publish_records(records.join(named, list(CRAWL))), named)
-    store = PartitionedTable(rows.sparkSession, f"{output}/runs", rows.schema, ["output"])
+    records = records.join(named, list(CRAWL))
+    rows = union_batches(job.publish_records(records), named)
+    store = PartitionedTable(rows.sparkSession, f"{output}/runs/{job.name}", rows.schema, ["output"])
     store.replace(rows.hint("rebalance", "output"))
-    counts = records.groupBy(*CRAWL).agg(F.count("*").alias("records"))
-    return counts.join(named, list(CRAWL)).select("request_id", "records")
+    return records.selectExpr("request_id", "1L AS records")
 
 
 def run_requests(
@@ -73,19 +74,19 @@ def run_requests(
     """
     checked = check_requests(requests, sites)
     runs = broadcast_if_small(accepted_runs(checked))
-    counts = [
-        _deliver(job, runs.where(F.col("job") == name), archive_of(job), output)
-        for name, job in JOBS.items()
-    ]
-    return (
-        checked.join(runs.select("request_id", "output_name"), "request_id", "left")
-        .join(union_batches(*counts), "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "coalesce(problem, IF(output_name IS NULL, 'superseded', 'run')) AS outcome",
-            "output_name",
-            "IF(output_name IS NULL, NULL, coalesce(records, 0)) AS records",
-        )
+
+    def deliver(name: str) -> DataFrame:
+        return _deliver(JOBS[name], runs.where(F.col("job") == name), archive_of(JOBS[name]), output)
+
+    counts = side_by_side(requests.sparkSession, deliver, distinct_values(runs, "job"))
+    delivered = (
+        union_batches(runs.selectExpr("request_id", "output_name", "0L AS records"), *counts)
+        .groupBy("request_id")
+        .agg(F.max("output_name").alias("output_name"), F.sum("records").alias("records"))
+    )
+    outcome = "coalesce(problem, IF(output_name IS NULL, 'superseded', 'run')) AS outcome"
+    return checked.join(delivered, "request_id", "left").selectExpr(
+        "request_id", outcome, "output_name", "records"
     )
 
 
@@ -115,8 +116,7 @@ def run_job(
 
     def crawl_of(kind: Job) -> Archive:
         sites, listings, details = read_archive(spark, data_dir, kind)
-        wanted = in_crawl & F.lit(kind.name == job)
-        return Archive(sites, listings.where(wanted), details.where(wanted))
+        return Archive(sites, listings.where(in_crawl), details.where(in_crawl))
 
     request = spark.createDataFrame([call], SCHEMAS["run_requests"])
     return run_requests(request, read_sites(spark, data_dir), crawl_of, output)
@@ -125,4 +125,5 @@ def run_job(
 def read_output(spark: SparkSession, output: str, output_name: str) -> DataFrame:
     """The published records that were last delivered under a name."""
     folder = spark.range(1).select(_folder_name(F.lit(output_name))).first()[0]
-    return spark.read.parquet(f"{output}/runs/output={folder}").where("pos IS NOT NULL")
+    job = output_name.partition("_")[0]
+    return spark.read.parquet(f"{output}/runs/{job}/output={folder}").where("pos IS NOT NULL")

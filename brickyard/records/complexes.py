@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions.maps import without_nulls, zip_to_map
-from brickyard.functions.variants import as_number, as_text, member
+from brickyard.functions.variants import as_number, as_text, member, merged_json
 from brickyard.operators.naming import latin_name, latinize_columns
 from brickyard.operators.reshape import flatten_nested, settle_types, widen_attributes, with_leaves
 
@@ -78,10 +78,7 @@ def _source_record() -> Column:
 
 def complex_as_json() -> Column:
     """A typed record as the text of its batch object, in which deadline headings are top keys."""
-    options = {"ignoreNullFields": "true"}
-    parts = [F.to_json(part, options) for part in (_source_record(), _source_value("deadline"))]
-    members = [F.regexp_substr(part, F.lit(r"(?s)(?<=\A\{).+(?=\}\z)")) for part in parts]
-    return F.format_string("{%s}", F.concat_ws(",", *members))
+    return merged_json(_source_record(), _source_value("deadline"))
 
 
 def publish_complexes(records: DataFrame) -> DataFrame:
@@ -90,7 +87,7 @@ def publish_complexes(records: DataFrame) -> DataFrame:
     nested = records.select(
         *kept, _source_record().alias("record"), _source_value("deadline").alias("deadline")
     )
-    wide = flatten_nested(nested, unprefixed=["record", "deadline"])
+    wide = flatten_nested(nested, prefixes={"record": "", "deadline": ""})
     unseen = [
         F.lit(None).cast(data_type).alias(key)
         for key, data_type in _STANDING_KEYS.items()

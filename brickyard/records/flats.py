@@ -5,17 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.functions.fragments import fragments_as_json, json_fragments, one_line
+from brickyard.functions.fragments import json_fragments, one_line
 from brickyard.functions.maps import merge_maps, prefix_keys, without_nulls
-from brickyard.functions.variants import as_members
+from brickyard.functions.variants import as_members, merged_json
 from brickyard.operators.naming import latinize_columns
-from brickyard.operators.reshape import widen_attributes
+from brickyard.operators.reshape import flatten_nested
 from brickyard.sources.tables import PLACE, read_table
 from brickyard.workspace import stage
 
 # How a batch file keys a flat's attributes, and the labels that are split into several columns.
 MAIN_PREFIX = "main_"
 HOUSE_PREFIX = "sub_"
+PREFIXES = {"main": MAIN_PREFIX, "house": HOUSE_PREFIX}
 DESCRIPTION_KEY = "desc_Описание квартиры"
 ADDRESS, METRO, PRICE, DEADLINE = "Адрес", "Метро", "Цена", "Срок сдачи"
 
@@ -32,8 +33,7 @@ FLAT_COLUMNS = (
     "main_Srok_sdaci_perenos",
     "main_Srok_sdaci_izmenenia",
 )
-_CLEANED_KEYS = [DESCRIPTION_KEY, *(MAIN_PREFIX + each for each in (ADDRESS, METRO, PRICE, DEADLINE))]
-_RAW_COLUMNS = ("href", "main", "description", "house")
+_CLEANED_LABELS = (ADDRESS, METRO, PRICE, DEADLINE)
 
 
 def _or_blank(*values: Column) -> list[Column]:
@@ -52,7 +52,9 @@ def split_metro(fragments: Column) -> list[Column]:
 
 def split_price(fragments: Column) -> list[Column]:
     """Total price and price per square metre: the first and last line, without parentheses."""
-    lines = F.translate(F.array_join(fragments, "\n"), "\t\r()", "\n\n")
+    lines = F.array_join(fragments, "\n")
+    for old, new in {"(": "", ")": "", "\t": "\n", "\r": "\n"}.items():
+        lines = F.replace(lines, F.lit(old), F.lit(new))
     return _or_blank(F.substring_index(lines, "\n", 1), F.substring_index(lines, "\n", -1))
 
 
@@ -78,47 +80,70 @@ def _cleaned_columns(main: Callable[[str], Column], description: Column) -> dict
     return dict(zip(FLAT_COLUMNS, values, strict=True))
 
 
-def attribute_texts(join: Callable[[Column], Column] = one_line) -> Column:
-    """A typed record's main and house attributes as one map from prefixed label to text."""
-    main = F.transform_values("main", lambda _, fragments: join(fragments))
-    groups = [prefix_keys(main, MAIN_PREFIX), prefix_keys("house", HOUSE_PREFIX)]
-    return without_nulls(F.map_concat(*[F.coalesce(group, F.create_map()) for group in groups]))
+def attribute_rows(records: DataFrame, *keep: str) -> DataFrame:
+    """One row per attribute: its prefixed label as ``field``, its fragments joined by '|'."""
+
+    def rows(group: str, text: Column) -> DataFrame:
+        field = F.concat(F.lit(PREFIXES[group]), "key").alias("field")
+        entries = records.select(*keep, F.explode_outer(group)).where("value IS NOT NULL")
+        return entries.select(*keep, field, text.alias("value"))
+
+    return rows("main", F.array_join("value", "|")).union(rows("house", F.col("value")))
+
+
+def _typed_cleaned_columns() -> dict[str, Column]:
+    return _cleaned_columns(lambda label: F.col("main")[label], F.col("description"))
 
 
 def clean_flats(records: DataFrame) -> DataFrame:
     """Replace the raw attributes of typed records by ``FLAT_COLUMNS``."""
-    cleaned = _cleaned_columns(lambda label: F.col("main")[label], F.col("description"))
-    return records.withColumns(cleaned).drop(*_RAW_COLUMNS)
+    return records.withColumns(_typed_cleaned_columns()).drop("description", *PREFIXES)
+
+
+def widen_flats(flats: DataFrame, prefixes: dict[str, str]) -> DataFrame:
+    """Replace the maps named in ``prefixes`` by a text column with a Latin name per label."""
+    wide = latinize_columns(flatten_nested(flats, prefixes), stable=flats.columns)
+    lists = [name for name, data_type in wide.dtypes if data_type == "array<string>"]
+    return wide.withColumns(
+        {
+            name: F.array_join(name, ", ") if name.startswith(HOUSE_PREFIX) else one_line(name)
+            for name in lists
+        }
+    )
 
 
 def publish_flats(records: DataFrame) -> DataFrame:
     """The wide table of typed records: ``FLAT_COLUMNS`` and a column per other label."""
-    return _widen(clean_flats(records.withColumn("attributes", attribute_texts())))
+    others = F.map_filter("main", lambda key, items: items.isNotNull() & ~key.isin(*_CLEANED_LABELS))
+    cleaned = records.withColumns(_typed_cleaned_columns())
+    kept = cleaned.drop("href", "description", *PREFIXES).columns
+    flats = cleaned.select(*kept, others.alias("main"), without_nulls("house").alias("house"))
+    return widen_flats(flats, PREFIXES)
 
 
 def publish_flat_objects(objects: DataFrame) -> DataFrame:
     """The wide table of batch objects: ``FLAT_COLUMNS`` and a column per other key."""
     decoded = F.transform_values(as_members(F.col("object")), lambda _, value: json_fragments(value))
-    fields = F.col("fields")
-    columns = _cleaned_columns(lambda label: fields[MAIN_PREFIX + label], fields[DESCRIPTION_KEY])
-    columns["attributes"] = F.transform_values(fields, lambda _, fragments: one_line(fragments))
-    cleaned = objects.withColumn("fields", decoded).withColumns(columns).drop("object", "fields")
-    return _widen(stage(cleaned))
-
-
-def _widen(cleaned: DataFrame) -> DataFrame:
-    others = F.map_filter("attributes", lambda key, _: ~key.isin(_CLEANED_KEYS))
-    wide = widen_attributes(cleaned.withColumn("attributes", others), "attributes")
-    return latinize_columns(wide, stable=cleaned.columns)
+    flats = stage(objects.withColumn("object", decoded))
+    fields = F.col("object")
+    cleaned = _cleaned_columns(lambda label: fields[MAIN_PREFIX + label], fields[DESCRIPTION_KEY])
+    consumed = [DESCRIPTION_KEY, *(MAIN_PREFIX + label for label in _CLEANED_LABELS)]
+    others = F.map_filter(fields, lambda key, _: ~key.isin(consumed))
+    return widen_flats(flats.withColumns(cleaned | {"others": others}).drop("object"), {"others": ""})
 
 
 def flat_as_json() -> Column:
-    """A typed record as the text of its object in a batch file."""
-    main = F.transform_values("main", lambda _, fragments: fragments_as_json(fragments))
-    description = F.create_map(F.lit(DESCRIPTION_KEY), F.array_compact("description").cast("variant"))
-    house = F.col("house").cast("map<string,variant>")
-    merged = merge_maps(prefix_keys(main, MAIN_PREFIX), description, prefix_keys(house, HOUSE_PREFIX))
-    return F.to_json(without_nulls(merged))
+    """A typed record as the text of its batch object. Under two fragments make a plain string."""
+    main = F.transform_values("main", lambda _, fragments: F.array_compact(fragments))
+    several = F.map_filter(main, lambda _, items: F.array_size(items) > 1)
+    single = F.map_filter(main, lambda _, items: F.array_size(items) <= 1)
+    texts = F.transform_values(single, lambda _, items: F.array_join(items, ""))
+    return merged_json(
+        prefix_keys(texts, MAIN_PREFIX),
+        prefix_keys(several, MAIN_PREFIX),
+        F.struct(F.array_compact("description").alias(DESCRIPTION_KEY)),
+        prefix_keys(without_nulls("house"), HOUSE_PREFIX),
+    )
 
 
 def clean_flat_records(spark: SparkSession, data_dir: str) -> DataFrame:

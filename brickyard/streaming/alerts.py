@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from brickyard.analytics.calendar import item_history
 from brickyard.records.typed import ITEM, first_listed, price
 from brickyard.sources.stored import PartitionedTable
-from brickyard.streaming.deliveries import append_once, start
-from brickyard.workspace import checkpoint
+from brickyard.sources.tables import PLACE
+from brickyard.streaming.deliveries import append_once, for_each_delivery
 
 _ALERTS = """site string, url string, snapshot_date date, previous_date date, old_price bigint,
     new_price bigint, lowest_yet boolean, delivery int"""
-_MEMORY = "site string, url string, last_date date, last_price bigint, lowest_price bigint"
+_MEMORY = "site string, url string, last_date date, last_price bigint, lowest_price bigint, side int"
 
 
 def price_changes(offers: DataFrame, memory: DataFrame) -> DataFrame:
@@ -22,7 +22,6 @@ def price_changes(offers: DataFrame, memory: DataFrame) -> DataFrame:
     lowest_before = F.least(F.min("price").over(earlier), "lowest_price")
     return (
         offers.join(memory, list(ITEM), "left")
-        .where("last_date IS NULL OR snapshot_date > last_date")
         .select(
             *ITEM,
             "snapshot_date",
@@ -47,21 +46,20 @@ def _remember(offers: DataFrame, memory: DataFrame) -> DataFrame:
 def watch_prices(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert to ``<output>/alerts`` whenever a snapshot changes a flat's known price.
 
-    Alerts are stored before the prices are remembered. A replay therefore either writes the same
-    alerts over themselves, or finds the offers already remembered and writes none.
+    Known prices are kept in two copies. Each delivery reads one and rewrites the other, so a replay
+    starts from the same prices as the first attempt did.
     """
 
     def apply(delivery: DataFrame, number: int) -> None:
-        offers = checkpoint(first_listed(delivery, price=price()).dropna())
-
-        def alert_and_remember(memory: DataFrame) -> DataFrame:
-            append_once(price_changes(offers, memory), f"{output}/alerts", number)
-            return _remember(offers, memory)
-
-        prices = PartitionedTable(delivery.sparkSession, f"{output}/prices", _MEMORY, ["site"])
-        prices.merge(offers, alert_and_remember)
-
-    return start(records.drop("description", "house").writeStream.foreachBatch(apply), output, interval)
+        offers = first_listed(delivery, price=F.col("price")).dropna()
+        prices = PartitionedTable(delivery.sparkSession, f"{output}/prices", _MEMORY, ["side"])
+        side = number & 1
+        memory = prices.read([1 - side]).drop("side")
+        append_once(price_changes(offers, memory), f"{output}/alerts", number)
+        prices.replace(_remember(offers, memory).withColumn("side", F.lit(side)))
+
+    priced = records.select(*PLACE, "url", price().alias("price"))
+    return for_each_delivery(priced, apply, output, interval)
 
 
 def price_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -6,48 +6,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brickyard.extract.listings import FLAT_LINKS, detail_url, link_rows
 from brickyard.operators.elements import extract_fields
+from brickyard.operators.reshape import union_batches
+from brickyard.sources.stored import PartitionedTable
 from brickyard.sources.tables import CRAWL, DETAIL
-from brickyard.streaming.deliveries import start
+from brickyard.streaming.deliveries import append_once, for_each_delivery
 
-MAX_LAG_SECONDS = 600
+MAX_LAG_MICROS = 600_000_000
 
-_PAIRS = "listing_fetch_id bigint, pos int, detail_fetch_id bigint, url string, lag_micros bigint"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PAIRS = """listing_fetch_id bigint, pos int, detail_fetch_id bigint, url string, lag_micros bigint,
+    delivery int"""
+# An interval keeps the session's time zone, and its clock changes, out of the arithmetic.
+_MICROS = "bigint(CAST(fetched_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * 1000000)"
 
 
-def _timed(fetches: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Add the instant ``at`` of the fetch, whatever the session's time zone, and its time ``slot``."""
-    seconds = "CAST(fetched_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
-    timed = fetches.selectExpr(
-        "*", f"timestamp_seconds({seconds}) AS at", f"bigint(floor({seconds} / {MAX_LAG_SECONDS})) AS slot"
+def _sightings(listings: DataFrame, details: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each time ``at`` which a URL was linked, with the link's ``pos``, or fetched, without."""
+    numbered = listings.where("job = 'flats' AND page_num IS NOT NULL AND html IS NOT NULL")
+    pages = numbered.select(*CRAWL, "fetch_id", "fetched_at", "html")
+    links = link_rows(extract_fields(pages, {"links": FLAT_LINKS}).join(sites, "site"))
+    both = union_batches(
+        links.where("href IS NOT NULL").withColumn("url", detail_url()),
+        details.where("html IS NOT NULL"),
     )
-    return timed.withWatermark("at", max_lateness) if max_lateness else timed
+    return both.selectExpr(*DETAIL, "fetch_id", "pos", f"{_MICROS} AS at")
 
 
-def pair_links_with_fetches(
-    listings: DataFrame, details: DataFrame, sites: DataFrame, max_lateness: str | None = None
-) -> DataFrame:
-    """Each link with every answered fetch of its URL in the ten minutes after the listing's.
+def _pairs(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each link with every fetch of its URL in the ten minutes after it.
 
     A link is offered to its own time slot and the next. With the slot in the join key, a URL that
     is fetched all day is spread over many keys.
     """
-    numbered = listings.where("job = 'flats' AND page_num IS NOT NULL AND html IS NOT NULL")
-    pages = extract_fields(numbered.select(*CRAWL, "fetch_id", "fetched_at", "html"), {"links": FLAT_LINKS})
-    links = _timed(link_rows(pages.join(sites, "site")).withColumn("url", detail_url()), max_lateness)
-    links = links.withColumn("slot", F.expr("explode(array(slot, slot + 1))")).alias("link")
-    fetches = _timed(details.where("html IS NOT NULL").drop("html"), max_lateness).alias("detail")
-
-    same_key = [F.expr(f"link.{key} = detail.{key}") for key in (*DETAIL, "slot")]
-    deadline = f"link.at + INTERVAL {MAX_LAG_SECONDS} SECONDS"
-    in_time = F.expr(f"detail.at >= link.at AND detail.at <= {deadline}")
-    return links.join(fetches, [*same_key, in_time]).selectExpr(
-        "link.fetch_id AS listing_fetch_id",
-        "pos",
-        "detail.fetch_id AS detail_fetch_id",
-        "link.url",
-        "unix_micros(detail.at) - unix_micros(link.at) AS lag_micros",
+    slot = F.expr(f"at div {MAX_LAG_MICROS}")
+    links = links.where("pos IS NOT NULL").withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    fetches = fetches.where("pos IS NULL").withColumn("slot", slot)
+    return (
+        links.alias("link")
+        .join(fetches.alias("detail"), [*DETAIL, "slot"])
+        .selectExpr(
+            "link.fetch_id AS listing_fetch_id",
+            "link.pos",
+            "detail.fetch_id AS detail_fetch_id",
+            "url",
+            "detail.at - link.at AS lag_micros",
+        )
+        .where(F.col("lag_micros").between(0, MAX_LAG_MICROS))
     )
 
 
@@ -57,26 +60,22 @@ def watch_fetch_lag(
     sites: DataFrame,
     output: str,
     interval: str | None = None,
-    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Join the two streams and append the pairs to ``<output>/pairs``, each exactly once.
+    """Append each pair to ``<output>/pairs`` once, when the later of its two halves arrives."""
 
-    By default rows count however late they are, so the join's state is kept on disk and never
-    expires. A ``max_lateness`` such as '3 days' bounds it, at the price of ignoring later rows.
-    """
-    pairs = pair_links_with_fetches(listings, details, sites, max_lateness)
-    writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
-    settings = pairs.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return start(writer, output, interval)
-    # A query copies the session's settings when it starts, so other queries are not affected.
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
-        return start(writer, output, interval)
-    finally:
-        settings.unset(_STATE_STORE)
+    def apply(new: DataFrame, number: int) -> None:
+        days, first, last = new.agg(F.collect_set("snapshot_date"), F.min("at"), F.max("at")).first()
+        if not days:
+            return
+        stored = append_once(new, f"{output}/sightings", number, "snapshot_date").read(days)
+        in_reach = F.col("at").between(first - MAX_LAG_MICROS, last + MAX_LAG_MICROS)
+        earlier = stored.where(in_reach & (F.col("delivery") < number))
+        pairs = _pairs(new, stored.where(in_reach)).union(_pairs(earlier, new))
+        append_once(pairs, f"{output}/pairs", number)
+
+    return for_each_delivery(_sightings(listings, details, sites), apply, output, interval)
 
 
 def fetch_lags(spark: SparkSession, output: str) -> DataFrame:
     """The pairs that ``watch_fetch_lag`` has stored."""
-    return spark.read.schema(_PAIRS).parquet(f"{output}/pairs")
+    return PartitionedTable(spark, f"{output}/pairs", _PAIRS, ["delivery"]).read().drop("delivery")

@@ -1,8 +1,6 @@
 """Live reports on the fetcher and on the progress of crawls.
 
-Rows count however late they are, which rules out a watermark, and without one Spark's streaming
-state would grow forever. So each delivery leaves a compact tally in Parquet, filed by day, and the
-report is rebuilt for just the days that the delivery touched.
+Each delivery leaves a compact tally, filed by day, and the report is rebuilt for just those days.
 """
 
 from collections.abc import Callable
@@ -15,24 +13,21 @@ from brickyard.operators.reshape import union_batches
 from brickyard.sources.batches import WRITE_ORDER, parse_batches
 from brickyard.sources.stored import PartitionedTable, distinct_values
 from brickyard.sources.tables import CRAWL, PAGE
-from brickyard.streaming.deliveries import for_each_delivery
+from brickyard.streaming.deliveries import append_once, for_each_delivery
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _keep_report(
-    stream: DataFrame, tally: Step, summarize: Step, report: PartitionedTable, interval: str | None
-) -> StreamingQuery:
+def _refresher(
+    tally: Step, summarize: Step, report: PartitionedTable, output: str
+) -> Callable[[DataFrame, int], None]:
     (day,) = report.partitions
-    output = report.path.rpartition("/")[0]
 
-    def apply(delivery: DataFrame, number: int) -> None:
-        rows = tally(delivery).withColumn("delivery", F.lit(number))
-        tallies = PartitionedTable(rows.sparkSession, f"{output}/tallies", rows.schema, [day, "delivery"])
-        tallies.replace(rows)
+    def refresh(delivery: DataFrame, number: int) -> None:
+        tallies = append_once(tally(delivery), f"{output}/tallies", number, day)
         report.replace(summarize(tallies.read(distinct_values(delivery, day))))
 
-    return for_each_delivery(stream, apply, output, interval)
+    return refresh
 
 
 def _health_report(spark: SparkSession, output: str) -> PartitionedTable:
@@ -64,8 +59,8 @@ def watch_fetch_health(
         repeats = F.sum("fetches") - F.count_distinct("url")
         return tallies.groupBy(*window).agg(repeats.alias("repeats"), *sums)
 
-    report = _health_report(fetches.sparkSession, output)
-    return _keep_report(fetches, per_url, per_window, report, interval)
+    refresh = _refresher(per_url, per_window, _health_report(fetches.sparkSession, output), output)
+    return for_each_delivery(fetches, refresh, output, interval)
 
 
 def fetch_health(spark: SparkSession, output: str) -> DataFrame:
@@ -103,8 +98,8 @@ def watch_batch_progress(files: DataFrame, output: str, interval: str | None = N
             F.expr("max(batch.written_at) AS last_written_at"),
         )
 
-    report = _progress_report(files.sparkSession, output)
-    return _keep_report(entries, per_page, per_crawl, report, interval)
+    refresh = _refresher(per_page, per_crawl, _progress_report(files.sparkSession, output), output)
+    return for_each_delivery(entries, refresh, output, interval)
 
 
 def batch_progress(spark: SparkSession, output: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from brickyard.functions import measures
 from brickyard.functions.addresses import building
-from brickyard.functions.fragments import cell_fragments, fragments_as_json, json_fragments, one_line
+from brickyard.functions.fragments import cell_fragments, json_fragments, one_line
 from brickyard.functions.geo import metres_between
 from brickyard.functions.maps import merge_maps, zip_to_map
 from brickyard.functions.text import parse_int, parse_spaced_int, squash, strip, transliterate
-from brickyard.records.flats import split_deadline, split_metro, split_price
+from brickyard.functions.variants import member
+from brickyard.records.flats import flat_as_json, split_deadline, split_metro, split_price
 
 few_examples = settings(max_examples=8, deadline=None, database=None)
 
@@ -152,7 +153,8 @@ def test_printed_and_json_lists_decode_to_their_items(spark, lists):
 @few_examples
 @given(st.lists(st.lists(st.text(min_size=1)), min_size=5))
 def test_fragments_survive_json(spark, lists):
-    def there_and_back(items):
-        return json_fragments(F.parse_json(F.to_json(fragments_as_json(items))))
-
-    assert evaluate(spark, there_and_back, zip(lists), "array<string>") == lists
+    schema = "main map<string,array<string>>, description array<string>, house map<string,string>"
+    records = spark.createDataFrame([({"a": items}, items, None) for items in lists], schema)
+    written = F.parse_json(flat_as_json())
+    read = [json_fragments(member(written, key)) for key in ("main_a", "desc_Описание квартиры")]
+    assert records.select(*read).collect() == [(items, items) for items in lists]

@@ -81,7 +81,7 @@ def test_stable_columns_keep_their_names(spark):
 def test_flatten_nested_names_columns_by_path(spark):
     schema = "s struct<a:array<int>, m:map<string,struct<x:int>>>, top map<string,map<string,int>>"
     df = spark.createDataFrame([(([1], {"k.1": (2,)}), {"t": {"u": 3}}), (None, None)], schema)
-    flat = flatten_nested(df, unprefixed=["top"])
+    flat = flatten_nested(df, prefixes={"top": ""})
     assert flat.columns == ["s.a", "s.m.k.1.x", "t.u"]
     assert rows_of(flat) == [([1], 2, 3), (None, None, None)]
 

@@ -82,12 +82,11 @@ def test_flats_keep_their_newest_valid_version(spark, deliver, output):
     assert_same_rows(reasons, [("no_info_about",), ("timeout",)])
 
 
-@pytest.mark.parametrize("max_lateness", [None, "1 hour"])
-def test_links_pair_with_fetches_whichever_comes_first(spark, deliver, output, max_lateness):
+def test_links_pair_with_fetches_whichever_comes_first(spark, deliver, output):
     sites = frame(spark, "sites", [{"site": SITE, "root": ROOT}])
 
     def job(listings, details, output):
-        return lag.watch_fetch_lag(listings, details, sites, output, max_lateness=max_lateness)
+        return lag.watch_fetch_lag(listings, details, sites, output)
 
     early = [fetch("/1", "x", at) for at in (499.999999, 500, 1100, 1100.000001)]
     deliver(job, listing_pages=[listing("flats", 1, links_html("/2"))], flat_pages=early)
