@@ -21,11 +21,12 @@ _CLUES = """stack(3,
 def _described(records: DataFrame, name: Column, address: Column) -> DataFrame:
     """Each item's name and building. One that a crawl leaves out is taken from an earlier crawl."""
 
-    def last_given(text: Column) -> Column:
-        return F.max(F.when(F.trim(text) != "", F.struct("snapshot_date", text.alias("text"))))["text"]
+    def last_given(column: str) -> Column:
+        dated = F.when(F.trim(column) != "", F.struct("snapshot_date", column))
+        return F.max(dated)[column].alias(column)
 
     known = records.select(*ITEM, "snapshot_date", name.alias("name"), address.alias("address"))
-    items = known.groupBy(*ITEM).agg(*[last_given(known[each]).alias(each) for each in ("name", "address")])
+    items = known.groupBy(*ITEM).agg(last_given("name"), last_given("address"))
     return items.withColumns({"name": plain_words("name"), "building": building(F.col("address"))})
 
 
@@ -35,7 +36,8 @@ def resolve_addresses(flat_records: DataFrame, complex_records: DataFrame) -> Da
     A flat belongs to a complex if the strongest clue that fits any complex of its site fits that
     one alone, and ``matched_by`` names the clue. Otherwise the flat is 'ambiguous' or 'unmatched'.
     """
-    flats = _described(flat_records, main_text(COMPLEX_NAME), F.array_join(F.col("main")[ADDRESS], ", "))
+    flat_address = F.array_join(F.col("main")[ADDRESS], ", ")
+    flats = _described(flat_records, main_text(COMPLEX_NAME), flat_address)
     complexes = checkpoint(_described(complex_records, F.col("name"), F.col("address.address")))
     by_clue = (
         complexes.selectExpr(*ITEM, _CLUES)

@@ -30,7 +30,7 @@ WATCHED_FIELDS = {
 
 
 def complex_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each change of a complex's name, badges, sales status or builder since it was last seen."""
+    """Log each change of a complex's name, badges, sales status or builder between sightings."""
     values = F.array(*WATCHED_FIELDS.values())
     entries = first_listed(read_table(spark, data_dir, "complex_records"), new_value=values)
     earlier = {
@@ -67,7 +67,8 @@ def deadline_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def builder_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each builder across sites, from the latest state of each of its complexes."""
-    state = F.struct(F.lower(strip("builder.name")).alias("builder"), "white", "black", "people.score")
+    builder = F.lower(strip("builder.name")).alias("builder")
+    state = F.struct(builder, "white", "black", "people.score")
     dated = F.when(F.isnotnull("due"), F.col("snapshot_date"))
     return (
         first_listed(read_table(spark, data_dir, "complex_records"), state=state, due=due_date())
@@ -92,7 +93,8 @@ def builder_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _complex_dates(flats: DataFrame, complexes: DataFrame) -> DataFrame:
     """For each crawl, the ``complex_date`` of its site's latest complexes crawl up to that day."""
-    crawls = union_batches(flats.select(*CRAWL), complexes.selectExpr(*CRAWL, "snapshot_date AS day"))
+    complex_days = complexes.selectExpr(*CRAWL, "snapshot_date AS day")
+    crawls = union_batches(flats.select(*CRAWL), complex_days)
     up_to_now = Window.partitionBy("site").orderBy("snapshot_date")
     days = crawls.groupBy(*CRAWL).agg(F.max("day").alias("day"))
     return days.select(*CRAWL, F.max("day").over(up_to_now).alias("complex_date"))
@@ -126,7 +128,9 @@ def located_complexes(records: DataFrame) -> DataFrame:
     return located.where("lat IS NOT NULL")
 
 
-def nearby_complexes(spark: SparkSession, data_dir: str, k: int = 5, radius: int = 2000) -> DataFrame:
+def nearby_complexes(
+    spark: SparkSession, data_dir: str, k: int = 5, radius: int = 2000
+) -> DataFrame:
     """Each complex's ``k`` nearest neighbours within ``radius`` metres, as comparables."""
     points = located_complexes(read_table(spark, data_dir, "complex_records"))
     return nearest_neighbours(points, k, radius)
@@ -134,4 +138,5 @@ def nearby_complexes(spark: SparkSession, data_dir: str, k: int = 5, radius: int
 
 def complex_neighbourhoods(spark: SparkSession, data_dir: str, radius: int = 800) -> DataFrame:
     """Group complexes into development areas: chains of steps of at most ``radius`` metres."""
-    return contiguous_areas(located_complexes(read_table(spark, data_dir, "complex_records")), radius)
+    points = located_complexes(read_table(spark, data_dir, "complex_records"))
+    return contiguous_areas(points, radius)

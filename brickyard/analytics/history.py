@@ -82,11 +82,16 @@ def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "flat_records")
     spells = (
         records.groupBy(*ITEM)
-        .agg(F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("snapshot_date"))
+        .agg(
+            F.min("snapshot_date").alias("first_seen"),
+            F.max("snapshot_date").alias("snapshot_date"),
+        )
         .groupBy(*CRAWL, "first_seen")
         .agg(F.count("*").alias("flats"))
     )
     site = Window.partitionBy("site")
+    at_risk = F.expr("sum(removed + still_open)").over(site.orderBy(F.desc("days")))
+    survival = F.product(F.expr("1 - removed / at_risk")).over(site.orderBy("days"))
     return (
         lookup(spells, site_calendar(records), CRAWL, "inner")
         .groupBy("site", F.expr("datediff(coalesce(next_date, snapshot_date), first_seen) AS days"))
@@ -94,7 +99,7 @@ def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(IF(next_date IS NULL, 0, flats)) AS removed"),
             F.expr("sum(IF(next_date IS NULL, flats, 0)) AS still_open"),
         )
-        .withColumn("at_risk", F.expr("sum(removed + still_open)").over(site.orderBy(F.desc("days"))))
-        .withColumn("survival", F.product(F.expr("1 - removed / at_risk")).over(site.orderBy("days")))
+        .withColumn("at_risk", at_risk)
+        .withColumn("survival", survival)
         .select("site", "days", "at_risk", "removed", "still_open", "survival")
     )

@@ -13,7 +13,7 @@ from brickyard.operators.keyed import lookup
 from brickyard.plans.jobs import FLATS, listed_links, listed_pages, read_archive
 from brickyard.records.typed import AREA, BUILDING, COMPLEX_NAME, FLOOR, ITEM, main_text
 from brickyard.sources.archive import extract_current
-from brickyard.sources.tables import CRAWL, DETAIL, read_table
+from brickyard.sources.tables import DETAIL, read_table
 from brickyard.workspace import checkpoint
 
 # Two listings of one site that agree on all of these are taken for the same physical flat.
@@ -26,7 +26,8 @@ def relisted_flat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Each URL is tied to the least URL with the same fingerprint rather than to all of them.
     """
     parts = F.array(*map(main_text, FINGERPRINT_LABELS)).alias("fingerprint")
-    sightings = checkpoint(read_table(spark, data_dir, "flat_records").select(*ITEM, parts).distinct())
+    records = read_table(spark, data_dir, "flat_records")
+    sightings = checkpoint(records.select(*ITEM, parts).distinct())
     complete = sightings.where(F.forall("fingerprint", F.isnotnull))
     shared = (
         complete.groupBy("site", "fingerprint")
@@ -54,10 +55,13 @@ def flat_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         extract_current(details, DETAIL, partial(extract_fields, fields={"hrefs": SIMILAR_HREFS}))
         .join(listed.selectExpr(*DETAIL, "true AS listed").distinct(), list(DETAIL), "left")
         .join(sites, "site")
-        .select(F.struct(*DETAIL).alias("node"), "root", "hrefs", F.isnotnull("listed").alias("listed"))
+        .withColumn("listed", F.isnotnull("listed"))
+        .select(F.struct(*DETAIL).alias("node"), "root", "hrefs", "listed")
+    )
+    target = F.col("node").withField("url", detail_url())
+    links = pages.withColumn("href", F.explode("hrefs")).select(
+        F.col("node").alias("src"), "listed", target.alias("node")
     )
-    links = pages.select(F.col("node").alias("src"), "node.*", "root", "listed", F.explode("hrefs").alias("href"))
-    links = links.select("src", "listed", F.struct(*CRAWL, detail_url().alias("url")).alias("node"))
     to_missed = checkpoint(lookup(links, pages.where("NOT listed"), ["node"], "left_semi"))
     depths = shortest_depths(
         edges=to_missed.where("NOT listed").withColumnRenamed("node", "dst"),

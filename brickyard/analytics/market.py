@@ -31,7 +31,7 @@ def market_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: float = 4) -> DataFrame:
-    """Flag offers whose price per square metre is over ``factor`` times off their crawl's median."""
+    """Flag offers whose price per square metre is over ``factor`` times off the crawl's median."""
     offers = _unit_prices(read_table(spark, data_dir, "flat_records"), *DETAIL, "price")
     medians = exact_quantiles(offers, CRAWL, "price_per_m2", {"site_median": 0.5})
     unit_price, median = F.col("price_per_m2"), F.col("site_median")

@@ -50,8 +50,8 @@ def value_flats(flats: DataFrame, traits: list[str]) -> DataFrame:
     The log price per square metre is the site's median, plus a linear effect of the ``traits``,
     plus a premium of the flat's ``complex`` that is shrunk to zero where it has few known prices.
     """
-    flats = _with_site_level(checkpoint(flats.withColumn("level", F.expr("ln(known_price / area)"))))
-    flats = flats.withColumn("label", F.expr("level - site_level"))
+    flats = checkpoint(flats.withColumn("level", F.expr("ln(known_price / area)")))
+    flats = _with_site_level(flats).withColumn("label", F.expr("level - site_level"))
     flats = FeatureHasher(numFeatures=512, inputCols=traits, outputCol="features").transform(flats)
     is_training = F.abs("label") < _IMPLAUSIBLE
     if flats.where(is_training).isEmpty():
@@ -74,20 +74,25 @@ def flat_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "finish": main_text(typed.FINISH),
         "rooms": typed.rooms().cast("string"),
         "ground_floor": typed.floor() == 1,
-        "month": F.date_format("snapshot_date", "yyyy-MM"),
     }
     flats = last_known(
         read_table(spark, data_dir, "flat_records"),
         price=typed.price(),
         area=typed.area(),
-        complex=plain_words(main_text(typed.COMPLEX_NAME)),
+        complex=main_text(typed.COMPLEX_NAME),
         **traits,
     )
     role = F.when(F.isnull("price"), "unpriced").when(held_out(), "test").otherwise("train")
     flats = flats.where("area IS NOT NULL").withColumns(
-        {"role": role, "known_price": F.when(role == "train", flats.price), "size": F.log("area")}
+        {
+            "role": role,
+            "known_price": F.when(role == "train", flats.price),
+            "complex": plain_words("complex"),
+            "size": F.log("area"),
+            "month": F.date_format("snapshot_date", "yyyy-MM"),
+        }
     )
-    valued = value_flats(flats, [*traits, "size"])
+    valued = value_flats(flats, [*traits, "size", "month"])
     return valued.where("role != 'train'").select(*ITEM, "role", "price", "predicted")
 
 
@@ -118,7 +123,8 @@ def slip_examples(records: DataFrame) -> DataFrame:
 def estimate_risk(examples: DataFrame) -> DataFrame:
     """Add the ``risk`` of slipping, learning from the ``slip_examples`` that have a ``label``."""
     examples = checkpoint(examples)
-    means = examples.agg(*[F.avg(name).alias(name) for name in ("label", "rating", "score")]).first()
+    averages = [F.avg(name).alias(name) for name in ("label", "rating", "score")]
+    means = examples.agg(*averages).first()
     if means.label in (None, 0, 1):
         return examples.withColumn("risk", F.lit(0.5 if means.label is None else means.label))
 
@@ -133,8 +139,8 @@ def estimate_risk(examples: DataFrame) -> DataFrame:
     rated = rated.fillna({"rating": means.rating or 0.0, "score": means.score or 0.0})
 
     flags = ["white", "black", "paused", "slipped_before", "first_sighting"]
-    features = VectorAssembler(inputCols=["builder_odds", "rating", "score", *flags], outputCol="features")
-    rated = features.transform(checkpoint(rated))
+    inputs = ["builder_odds", "rating", "score", *flags]
+    rated = VectorAssembler(inputCols=inputs, outputCol="features").transform(checkpoint(rated))
     model = LogisticRegression(regParam=0.02, tol=1e-4).fit(rated.where("label IS NOT NULL"))
     return model.transform(rated).withColumn("risk", vector_to_array("probability")[1])
 
@@ -143,7 +149,8 @@ def deadline_slip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the held-out complexes, the chance of putting off completion by their next snapshot."""
     examples = slip_examples(read_table(spark, data_dir, "complex_records"))
     labelled = examples.withColumn("label", F.when(~held_out(), F.col("slipped").cast("double")))
-    return estimate_risk(labelled).where(held_out()).select(*ITEM, "snapshot_date", "slipped", "risk")
+    risks = estimate_risk(labelled).where(held_out())
+    return risks.select(*ITEM, "snapshot_date", "slipped", "risk")
 
 
 def segment(items: DataFrame, features: list[Column], k: int, starts: int = 4) -> DataFrame:
@@ -163,7 +170,8 @@ def segment(items: DataFrame, features: list[Column], k: int, starts: int = 4) -
     points = points.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int):
-        return KMeans(k=k, seed=seed, tol=0.01, weightCol="count", predictionCol="segment").fit(points)
+        k_means = KMeans(k=k, seed=seed, tol=0.01, weightCol="count", predictionCol="segment")
+        return k_means.fit(points)
 
     def rank(model) -> tuple[int, float]:
         return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost

@@ -36,12 +36,17 @@ def distinct_by_quarter(summaries: DataFrame) -> DataFrame:
     return (
         summaries.withColumn("quarter", F.trunc("snapshot_date", "quarter"))
         .cube("site", "quarter")
-        .agg(F.count("*").alias("crawls"), F.hll_sketch_estimate(F.hll_union_agg("urls")).alias("flats"))
+        .agg(
+            F.count("*").alias("crawls"),
+            F.hll_sketch_estimate(F.hll_union_agg("urls")).alias("flats"),
+        )
     )
 
 
-def approx_distinct_flats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a summary per crawl, and estimate from these the distinct flats per site and quarter."""
+def approx_distinct_flats(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store a summary per crawl, and from these estimate distinct flats per site and quarter."""
     summaries = url_summaries(spark, output or new_folder(spark, "summaries"))
     summaries.replace(summarize_urls(read_table(spark, data_dir, "flat_records")))
     return distinct_by_quarter(summaries.read())

@@ -3,7 +3,7 @@
 import argparse
 import datetime
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -86,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(command=_report)
 
     watch = commands.add_parser("watch", help="keep a table current while input files land")
-    watch.add_argument("name", choices=("complexes", "flats", "prices", "progress", "health", "lag"))
+    watch.add_argument(
+        "name", choices=("complexes", "flats", "prices", "progress", "health", "lag")
+    )
     watch.add_argument("--output", required=True)
     watch.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     watch.set_defaults(command=_watch)

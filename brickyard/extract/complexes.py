@@ -27,6 +27,7 @@ from brickyard.operators.elements import (
 from brickyard.sources.archive import extract_current
 from brickyard.sources.tables import CRAWL, DETAIL, read_documents
 
+# How the sites mark up the parameters block and the rated criteria, and part topic from grade.
 _PARAMETERS = "div#parameters-block"
 _CRITERIA = ("location", "project", "risks")
 _EM_DASH = "—"
@@ -134,7 +135,9 @@ EXTRACTORS = {
     "Парковка": Extractor("parking", WHOLE_TEXT),
 }
 
-_DEADLINE_SPANS = First('div[class="card-info deadline"]', First("div.title", Every("span", Text())))
+_DEADLINE_SPANS = First(
+    'div[class="card-info deadline"]', First("div.title", Every("span", Text()))
+)
 COMPLEX_FIELDS = {
     "deadline": Field(First(_PARAMETERS, _DEADLINE_SPANS), _deadline),
     "description": Field(
@@ -175,9 +178,9 @@ def count_outcomes(fetches: DataFrame, extractors: Mapping[str, Extractor]) -> D
     def outcomes(pages: DataFrame) -> DataFrame:
         found = [F.array_contains("labels", label) for label in extractors]
         filled = [F.isnotnull(extractor.column) for extractor in extractors.values()]
-        return apply_extractors(pages, extractors, reason=COMPLEX_FIELDS["reason"]).select(
-            *pages.drop("html").columns, "reason", F.array(*map(F.when, found, filled)).alias("filled")
-        )
+        checked = apply_extractors(pages, extractors, reason=COMPLEX_FIELDS["reason"])
+        results = F.array(*map(F.when, found, filled)).alias("filled")
+        return checked.select(*pages.drop("html").columns, "reason", results)
 
     by_label = F.map_from_arrays(F.lit(list(extractors)), "filled")
     return (
@@ -226,7 +229,8 @@ def complex_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experts' grade per topic on every fetched complex page."""
-    return _entries(_extracted(spark, data_dir, "expert"), "expert").toDF("fetch_id", "topic", "grade")
+    grades = _entries(_extracted(spark, data_dir, "expert"), "expert")
+    return grades.toDF("fetch_id", "topic", "grade")
 
 
 def criterion_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from brickyard.operators.elements import Attribute, Every, Field, First, Fragmen
 from brickyard.records.flats import HOUSE_PREFIX, MAIN_PREFIX
 from brickyard.sources.tables import read_documents
 
+# The blocks of a flat page, as the sites mark them up.
 _ABOUT = "div#info-about"
 _TEXT = "div#bottom-text"
 _HOUSE = 'div[class="card-info gkh_house_info"]'
@@ -17,7 +18,11 @@ FLAT_FIELDS = {
     "main": labelled_values(_ABOUT, "div.name", "div.value", Fragments()),
     "description": Field(First(_TEXT, Fragments())),
     "house": labelled_values(
-        _HOUSE, "div.field_header", "div.field_value", Text(), lambda texts: F.transform(texts, strip)
+        _HOUSE,
+        "div.field_header",
+        "div.field_value",
+        Text(),
+        lambda texts: F.transform(texts, strip),
     ),
     "reason": required_blocks(no_info_about=_ABOUT, no_bottom_text=_TEXT),
 }

@@ -42,6 +42,7 @@ def _linked_cards(cards: Column) -> Column:
     return F.array_compact(F.transform(cards, decode))
 
 
+# A complex's card and its two badges, as the sites mark them up.
 _CARD = Record(
     link=First("div.nwb-list-item__title", First("a", Record(text=Text(), href=Attribute("href")))),
     white=Count('span[class="badge badge-white-list button spl"]'),

@@ -34,6 +34,8 @@ def building(address: Column) -> Column:
     street, house, block = (F.regexp_extract(address, _STREET_AND_HOUSE, n) for n in (1, 2, 3))
     words = plain_words(street)
     kinds = F.map_from_arrays(F.lit(list(_KIND_OF)), F.lit(list(_KIND_OF.values())))
-    name = F.concat_ws(" ", F.regexp_replace(words, _KIND, ""), kinds[F.regexp_extract(words, _KIND, 1)])
-    number = F.concat_ws(" к", F.lower(F.regexp_replace(house, r"(?U)[\s-]", "")), F.nullif(block, F.lit("")))
-    return F.when(house != "", F.concat_ws(", ", plain_words(name), number))
+    kind = kinds[F.regexp_extract(words, _KIND, 1)]
+    name = plain_words(F.concat_ws(" ", F.regexp_replace(words, _KIND, ""), kind))
+    number = F.lower(F.regexp_replace(house, r"(?U)[\s-]", ""))
+    with_block = F.concat_ws(" к", number, F.nullif(block, F.lit("")))
+    return F.when(house != "", F.concat_ws(", ", name, with_block))

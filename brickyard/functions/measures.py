@@ -51,8 +51,9 @@ def integers_in(text: Column) -> Column:
 
 def quarter_start(text: Column) -> Column:
     """The first day of the quarter written exactly as '2 кв. 2026'."""
-    quarter, year = F.substring(text, 1, 1).try_cast("int"), F.substring(text, -4, 4)
-    return F.when(text.rlike(_QUARTER), F.make_date(year.try_cast("int"), quarter * 3 - 2, F.lit(1)))
+    year = F.substring(text, -4, 4).try_cast("int")
+    month = F.substring(text, 1, 1).try_cast("int") * 3 - 2
+    return F.when(text.rlike(_QUARTER), F.make_date(year, month, F.lit(1)))
 
 
 def position(text: Column) -> Column:

@@ -13,7 +13,7 @@ _DOUBLINGS = 12
 
 
 def _cut_lineage(df: DataFrame, step: int) -> DataFrame:
-    """Checkpoints keep the planner's size estimate, which each join multiplies. Staging resets it."""
+    """Checkpoints keep the planner's size estimate, which joins multiply. Staging resets it."""
     return stage(df) if step % 3 == 0 else checkpoint(df)
 
 
@@ -68,7 +68,8 @@ def name_components(members: DataFrame, edges: DataFrame, name: str) -> DataFram
     A member's ``node`` places it in the graph. Members may share a node, and nodes need no edges.
     """
     placed = lookup(members, connected_components(edges), ["node"])
-    placed = checkpoint(placed.withColumn("component", F.coalesce("component", "node")).drop("node"))
+    component = F.coalesce("component", "node")
+    placed = checkpoint(placed.withColumn("component", component).drop("node"))
     components = placed.groupBy("component").agg(
         F.min(name).alias("least_name"), F.count("*").alias("members")
     )

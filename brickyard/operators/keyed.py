@@ -49,6 +49,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, ["key_hash", *keys], how).drop("key_hash")
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out to all tasks before each row fans out into much more work.
+
+    Adaptive execution sizes tasks by their input, and would give these few rows to a single one.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow summary now, and mark it for broadcast only if it proves to be small."""
     df = checkpoint(df)

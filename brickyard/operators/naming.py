@@ -58,7 +58,8 @@ def name_keys(keys: DataFrame, scope: str) -> DataFrame:
 
     def name_family(members):
         members = members.sort_by("source_key").select([scope, "source_key"])
-        return members.append_column("column_name", [unique_names(members["source_key"].to_pylist())])
+        names = unique_names(members["source_key"].to_pylist())
+        return members.append_column("column_name", [names])
 
     return (
         keys.select(scope, "source_key")

@@ -6,19 +6,20 @@ wherever spots are dense.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions.geo import cartesian, metres_between
 from brickyard.operators.graph import name_components
-from brickyard.operators.keyed import first_places, lookup
+from brickyard.operators.keyed import first_places, lookup, spread
 from brickyard.operators.reshape import union_batches
 from brickyard.workspace import checkpoint
 
 _SPOT = ("site", "lat", "lon")
 _AXES = "xyz"
-_HALVINGS = 11
+_HALVINGS = 10
 # A pair of cells is settled spot by spot if one of them has at most this many spots.
 _FEW_SPOTS = 32
 _REFINEMENTS = 12
@@ -38,12 +39,25 @@ def _cell(side: str | float) -> Column:
     return F.expr(f"array({_per_axis(f'floor({{axis}} / ({side}))')})")
 
 
-def _cells_around(side: str | float) -> Column:
-    """One row for each of the eight cubes that cover all within half a side of the row's point."""
-    corners = [(x, y, z) for x in (0, 1) for y in (0, 1) for z in (0, 1)]
-    lowest = [f"floor({axis} / ({side}) - 0.5)" for axis in _AXES]
-    cubes = [", ".join(map("{} + {}".format, lowest, corner)) for corner in corners]
-    return F.expr(f"explode(array({', '.join(f'array({cube})' for cube in cubes)}))")
+def _cells_within(df: DataFrame, reach: str | float, side: str | float) -> DataFrame:
+    """Repeat each row for every ``cell`` of the given side that is within reach of its point."""
+    for axis in _AXES:
+        first, last = (f"floor(({axis} {sign} {reach}) / ({side}))" for sign in "-+")
+        df = df.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+    indexes = [f"cell_{axis}" for axis in _AXES]
+    return df.withColumn("cell", F.array(*indexes)).drop(*indexes)
+
+
+def _length(difference: str) -> str:
+    """The straight-line length of a vector, given its component along ``{axis}``."""
+    return f"sqrt({_per_axis(f'pow({difference}, 2)', ' + ')})"
+
+
+def _boxes(cells: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """Per cell, a ``box`` with the total weight of its spots and their bounds along each axis."""
+    bounds = _per_axis("min({axis}) AS low_{axis}, max({axis}) AS high_{axis}")
+    box = F.expr(f"struct(cell, sum({weight}) AS weight, {bounds}) AS box")
+    return cells.groupBy(*keys, "cell").agg(box)
 
 
 def _metres_to_other() -> Column:
@@ -53,33 +67,34 @@ def _metres_to_other() -> Column:
 def nearest_neighbours(points: DataFrame, k: int, radius: int) -> DataFrame:
     """Each point's ``k`` nearest others within ``radius``, by whole ``metres`` and then by url.
 
-    A spot searches no farther than it must: if its cube already holds ``k`` other points, the
-    cube's diagonal is far enough. So dense places are searched on a fine grid, and the number of
-    candidate pairs grows with the number of points, not with its square.
+    A spot searches no farther than it must: if its cube already holds ``k`` other points, the far
+    corner of their bounds is far enough. So dense places are searched on a fine grid, and the
+    number of candidate pairs grows with the number of points, not with its square.
     """
     points = checkpoint(points)
     spots = first_places(points, _SPOT, ["url"], k + 1).groupBy(*_SPOT)
-    spots = _located(checkpoint(spots.agg(F.collect_list("url").alias("urls"))))
+    spots = _located(checkpoint(spread(spots.agg(F.collect_list("url").alias("urls")), _SPOT)))
 
+    side = f"double({radius}) / shiftleft(1, level)"
+    levels = spots.selectExpr("*", f"explode(sequence(0, {_HALVINGS})) AS level")
+    cubes = levels.withColumn("cell", _cell(side))
+    full_cubes = _boxes(cubes, ["site", "level"], "size(urls)").where(f"box.weight > {k}")
     # One more metre covers the points that tie with the last neighbour once distances are whole.
-    levels = spots.selectExpr("*", f"explode(sequence(0, {_HALVINGS})) AS level").selectExpr(
-        "*", f"{radius} / shiftleft(1, level) AS diagonal", f"diagonal + {1 + _SLACK_M} AS reach"
-    )
-    grid = ("site", "level", "cell")
-    in_cubes = levels.withColumn("cell", _cell("diagonal / sqrt(3)"))
-    full_cubes = in_cubes.groupBy(*grid).agg(F.sum(F.size("urls")).alias("points"))
+    far_corner = _length("greatest({axis} - box.low_{axis}, box.high_{axis} - {axis})")
+    reach = F.expr(f"min(least({far_corner}, {radius})) + {1 + _SLACK_M} AS reach")
     searches = (
-        lookup(in_cubes, full_cubes.where(f"level = 0 OR points > {k}"), grid, "left_semi")
+        lookup(cubes, full_cubes, ["site", "level", "cell"])
+        .where("level = 0 OR box IS NOT NULL")
         .groupBy(*_SPOT, *_AXES)
-        .agg(F.max("level").alias("level"), F.min("reach").alias("reach"))
-        .withColumn("cell", _cells_around("2 * reach"))
-    )
-    others = levels.withColumn("cell", _cell("2 * reach")).select(
-        *grid, F.struct("lat", "lon", *_AXES, "urls").alias("other")
+        .agg(F.max("level").alias("level"), reach)
     )
+
+    other = F.struct("lat", "lon", *_AXES, "urls").alias("other")
+    others = levels.select("site", "level", _cell(f"2 * {side}").alias("cell"), other)
     candidates = (
-        searches.join(others, list(grid))
-        .where(f"{_per_axis('pow({axis} - other.{axis}, 2)', ' + ')} <= reach * reach")
+        _cells_within(spread(searches, _SPOT), "reach", f"2 * {side}")
+        .join(others, ["site", "level", "cell"])
+        .where(_length("{axis} - other.{axis}") + " <= reach")
         .select(*_SPOT, _metres_to_other().alias("metres"), "other.urls")
         .withColumn("neighbour_url", F.explode("urls"))
     )
@@ -105,25 +120,20 @@ def contiguous_areas(points: DataFrame, radius: int) -> DataFrame:
     """
     side = radius / math.sqrt(3)
     points = _located(checkpoint(points))
-    members = points.select("site", "url", F.struct("site", _cell(side).alias("cell")).alias("node"))
+    cube = F.struct("site", _cell(side).alias("cell"))
+    members = points.select("site", "url", cube.alias("node"))
     edges = _linked_cubes(points.select(*_SPOT, *_AXES).distinct(), side, radius)
     return name_components(members, edges, "url").selectExpr(
         "site", "url", "least_name AS area_url", "members AS area_size"
     )
 
 
-def _boxes(spots: DataFrame) -> DataFrame:
-    """Per cell, a ``box`` with the number of its spots and their bounds along each axis."""
-    bounds = _per_axis("min({axis}) AS low_{axis}, max({axis}) AS high_{axis}")
-    return spots.groupBy("site", "cell").agg(F.expr(f"struct(cell, count(*) AS spots, {bounds}) AS box"))
-
-
-def _nearby_boxes(boxes: DataFrame, side: float) -> DataFrame:
+def _nearby_boxes(boxes: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of boxes, including all that are at most two cubes apart on each axis."""
-    centres = boxes.selectExpr("site", "box", *[f"cell[{n}] + 0.5D AS {a}" for n, a in enumerate(_AXES)])
-    around = centres.select("site", F.col("box").alias("a"), _cells_around(4).alias("block"))
-    inside = centres.select("site", F.col("box").alias("b"), _cell(4).alias("block"))
-    return around.join(inside, ["site", "block"]).where("a.cell < b.cell").drop("block")
+    indexed = boxes.withColumns({axis: boxes.cell[place] for place, axis in enumerate(_AXES)})
+    around = _cells_within(indexed, 2, 4).selectExpr("site", "cell", "box AS a")
+    inside = indexed.withColumn("cell", _cell(4)).selectExpr("site", "cell", "box AS b")
+    return around.join(inside, ["site", "cell"]).where("a.cell < b.cell").drop("cell")
 
 
 def _linked_cubes(spots: DataFrame, side: float, radius: int) -> DataFrame:
@@ -133,19 +143,19 @@ def _linked_cubes(spots: DataFrame, side: float, radius: int) -> DataFrame:
     spot, and those with two crowded sides are cut into smaller cubes and tried again.
     """
     limit = radius + 0.5
-    gap = _per_axis("pow(greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0), 2)", " + ")
-    span = _per_axis("pow(greatest(a.high_{axis} - b.low_{axis}, b.high_{axis} - a.low_{axis}), 2)", " + ")
+    gap = _length("greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0)")
+    span = _length("greatest(a.high_{axis} - b.low_{axis}, b.high_{axis} - a.low_{axis})")
 
     cells = spots.withColumn("cell", _cell(side))
-    pairs = _nearby_boxes(_boxes(cells), side).selectExpr(
+    pairs = _nearby_boxes(_boxes(cells, ["site"])).selectExpr(
         "*", "struct(site, a.cell) AS src", "struct(site, b.cell) AS dst"
     )
     links = []
     for step in range(1, _REFINEMENTS + 1):
-        sparse = f"least(a.spots, b.spots) <= {_FEW_SPOTS} OR {step == _REFINEMENTS}"
-        verdict = f"""CASE WHEN sqrt({span}) < {limit - _SLACK_M} THEN 'linked'
+        sparse = f"least(a.weight, b.weight) <= {_FEW_SPOTS} OR {step == _REFINEMENTS}"
+        verdict = f"""CASE WHEN {span} < {limit - _SLACK_M} THEN 'linked'
                            WHEN {sparse} THEN 'compare' ELSE 'cut' END AS verdict"""
-        pairs = checkpoint(pairs.where(f"sqrt({gap}) < {limit + _SLACK_M}").selectExpr("*", verdict))
+        pairs = checkpoint(pairs.where(f"{gap} < {limit + _SLACK_M}").selectExpr("*", verdict))
         linked = pairs.where("verdict = 'linked'").select("src", "dst")
         links += [linked, _compare_spots(pairs.where("verdict = 'compare'"), cells, radius)]
 
@@ -154,7 +164,8 @@ def _linked_cubes(spots: DataFrame, side: float, radius: int) -> DataFrame:
             break
         pairs = pairs.join(linked, ["src", "dst"], "left_anti")
         cells = spots.withColumn("cell", _cell(f"double({side}) / {4**step}"))
-        parts = _boxes(cells).selectExpr("site", "transform(cell, n -> n >> 2) AS whole", "box")
+        parts = _boxes(cells, ["site"])
+        parts = parts.selectExpr("site", "transform(cell, n -> n >> 2) AS whole", "box")
         for end in "ab":
             pairs = pairs.withColumn("whole", F.col(f"{end}.cell")).join(parts, ["site", "whole"])
             pairs = pairs.drop(end, "whole").withColumnRenamed("box", end)

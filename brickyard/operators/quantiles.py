@@ -1,6 +1,6 @@
 """Exact quantiles of groups that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,62 +9,70 @@ from pyspark.sql import functions as F
 
 from brickyard.operators.keyed import broadcast_if_small, lookup
 
-# Values in one band of the histogram differ by less than 0.1 %.
-_BANDS_PER_LOG_UNIT = 1024
+# Bands per unit of the logarithm, coarsest first. Values in a coarse band differ by under 0.1 %,
+# and one of the finest has room for only a few thousand distinct doubles.
+_RESOLUTIONS = (2**10, 2**20, 2**30, 2**40)
+
+
+def _holds(place: Column) -> Column:
+    """Whether a place, counted from 0, falls on the ``rows`` that follow the ``before`` others."""
+    return (place >= F.col("before")) & (place < F.expr("before + rows"))
+
+
+def _placed(parts: DataFrame, order: str) -> DataFrame:
+    """Move ``before`` on from the start of each band to the start of each of the band's parts."""
+    so_far = F.sum("rows").over(Window.partitionBy("group", "band").orderBy(order))
+    return parts.withColumn("before", so_far + F.expr("before - rows"))
+
+
+def _wanted_parts(values: DataFrame, places: Iterable[Column]) -> DataFrame:
+    """A histogram of ``part``, cut down to the parts in which one of the places falls."""
+    parts = values.groupBy(*values.drop("value").columns).agg(
+        F.count("*").alias("rows"),
+        F.sum("value").alias("sum"),
+        (F.min("value") < F.max("value")).alias("varied"),
+    )
+    if "count" not in values.columns:
+        group = Window.partitionBy("group")
+        count = F.sum("rows").over(group)
+        parts = parts.withColumns({"count": count, "mean": F.sum("sum").over(group) / count})
+    wanted = [_holds(F.floor(place)) | _holds(F.ceil(place)) for place in places]
+    return _placed(parts, "part").where(reduce(or_, wanted))
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    max_band_rows: int = 1_000_000,
 ) -> DataFrame:
     """Per key: ``count``, ``mean`` and the named quantiles of a positive column.
 
     Quantiles interpolate linearly at place ``p * (count - 1)``, as Spark's ``percentile`` does. But
     that function gathers a group in memory. Here a histogram finds the narrow bands that hold the
-    wanted places, and a second pass ranks only those bands' distinct values. ``df`` is read twice.
+    wanted places, finer ones follow while a band is too full, and only the last bands' distinct
+    values are sorted. ``df`` is read once per histogram and once more.
     """
-    values = df.select(
-        F.struct(*keys).alias("group"),
-        F.floor(F.log(value) * _BANDS_PER_LOG_UNIT).alias("band"),
-        F.col(value).alias("value"),
-    )
     places = {name: (F.col("count") - 1) * fraction for name, fraction in fractions.items()}
-
-    def holds(place: Column) -> Column:
-        return (place >= F.col("before")) & (place < F.expr("before + rows"))
-
-    group = Window.partitionBy("group")
-    bands = (
-        values.groupBy("group", "band")
-        .agg(F.count("*").alias("rows"), F.sum("value").alias("total"))
-        .select(
-            "group",
-            "band",
-            "rows",
-            (F.sum("rows").over(group.orderBy("band")) - F.col("rows")).alias("before"),
-            F.sum("rows").over(group).alias("count"),
-            F.sum("total").over(group).alias("total"),
-        )
-        .where(reduce(or_, [holds(F.floor(at)) | holds(F.ceil(at)) for at in places.values()]))
-        .drop("rows")
-    )
-    in_band = F.sum("rows").over(Window.partitionBy("group", "band").orderBy("value"))
-    ranked = (
-        lookup(values, broadcast_if_small(bands), ["group", "band"], "inner")
-        .groupBy(*bands.columns, "value")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("before", in_band + F.expr("before - rows"))
-    )
+    values = df.select(F.struct(*keys).alias("group"), F.col(value).alias("value"))
+    values = values.selectExpr("*", "0L AS band", "0L AS before")
+    for resolution in _RESOLUTIONS:
+        values = values.withColumn("part", F.floor(F.log("value") * resolution))
+        parts = broadcast_if_small(_wanted_parts(values, places.values()))
+        values = lookup(values.select("group", "part", "value"), parts, ["group", "part"], "inner")
+        values = values.selectExpr("group", "part AS band", "before", "count", "mean", "value")
+        if parts.where(f"varied AND rows > {max_band_rows}").isEmpty():
+            break
 
     def quantile(place: Column) -> Column:
-        low = F.max(F.when(holds(F.floor(place)), F.col("value")))
-        high = F.max(F.when(holds(F.ceil(place)), F.col("value")))
+        low = F.max(F.when(_holds(F.floor(place)), F.col("value")))
+        high = F.max(F.when(_holds(F.ceil(place)), F.col("value")))
         return low + (high - low) * (place - F.floor(place))
 
     return (
-        ranked.groupBy("group", "count")
-        .agg(
-            F.expr("max(total) / count AS mean"),
-            *[quantile(place).alias(name) for name, place in places.items()],
-        )
+        _placed(values.groupBy(*values.columns).agg(F.count("*").alias("rows")), "value")
+        .groupBy("group", "count", "mean")
+        .agg(*[quantile(place).alias(name) for name, place in places.items()])
         .select("group.*", "count", "mean", *fractions)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brickyard.functions.maps import bind
 from brickyard.functions.variants import as_members, is_number
 from brickyard.operators.keyed import first_places
 from brickyard.workspace import stage
@@ -79,6 +80,10 @@ def _without_structs(nodes: Iterable[_Node]) -> list[_Node]:
 def _map_entries(node: _Node, keys: list[str], max_columns: int) -> list[_Node]:
     own = sorted(keys[:max_columns])
     entries = [node.child(key, node.data_type.valueType) for key in own]
+    if entries:
+        # Fused into one generated method, dozens of lookups are too much for the JIT compiler and
+        # run several times slower. One lambda among them makes Spark generate small methods.
+        entries[0] = entries[0]._replace(value=bind(node.value, lambda found: found[own[0]]))
     if len(keys) > max_columns:
         rest = F.to_json(F.map_filter(node.value, lambda key, _: ~key.isin(own)))
         overflow = node.child(OVERFLOW_KEY, T.StringType())
@@ -115,7 +120,9 @@ def with_leaves(df: DataFrame, document: Column, keep: Sequence[Column | str]) -
             ),
         )
 
-    opened = F.flatten(F.transform("leaves", lambda leaf: F.coalesce(children(leaf), F.array(leaf))))
+    opened = F.flatten(
+        F.transform("leaves", lambda leaf: F.coalesce(children(leaf), F.array(leaf)))
+    )
     nested = F.exists("leaves", lambda leaf: as_members(leaf.value).isNotNull())
     root = F.struct(F.lit(None).cast("string").alias("path"), document.alias("value"))
     df = df.select(*keep, F.array(root).alias("leaves"))

@@ -20,7 +20,7 @@ from brickyard.workspace import checkpoint, new_folder
 def _check_fetches(
     fetches: DataFrame, keys: Sequence[str], fields: dict[str, Field], reason=None
 ) -> DataFrame:
-    """The current pages with their ``reason``. Only failing pages carry ``html`` into the shuffle."""
+    """The current pages with their ``reason``. Only failing ones take ``html`` to the shuffle."""
 
     def check(pages: DataFrame) -> DataFrame:
         checked = extract_fields(pages.withColumn("page", F.col("html")), fields)

@@ -105,13 +105,17 @@ def write_flat_batches(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def write_complex_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_complex_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the stored complexes as nested batch files and sum up each file as it reads back."""
     records = read_table(spark, data_dir, "complex_records")
     files = save_as_batches(COMPLEXES, records, output or new_folder(spark, "batches"))
     scores = F.transform("objects", lambda each: as_number(member(each, *OVERALL_SCORE)))
     score_sum = F.aggregate(
-        scores, F.lit(None).cast("double"), lambda total, score: F.coalesce(total + score, total, score)
+        scores,
+        F.lit(None).cast("double"),
+        lambda total, score: F.coalesce(total + score, total, score),
     )
     return files.select(
         *PAGE,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brickyard.records.complexes import publish_complexes
 from brickyard.records.flats import FLAT_COLUMNS, clean_flats
 from brickyard.sources.delimited import read_delimited, write_delimited
-from brickyard.sources.stored import quarantine
+from brickyard.sources.stored import distinct_values, quarantine
 from brickyard.sources.tables import CRAWL, PLACE, read_sites, read_table
 from brickyard.workspace import new_folder
 
@@ -18,9 +18,12 @@ def resolve_sites(records: DataFrame, sites: DataFrame, output: str) -> DataFram
     return records.join(sites, "site")
 
 
-def _stamped(records: DataFrame) -> DataFrame:
-    stamp = F.date_format("snapshot_date", "yyyyMMdd")
-    return records.dropDuplicates(PLACE).withColumn("stamp", stamp).drop("snapshot_date")
+def _with_stamp(records: DataFrame) -> DataFrame:
+    return records.withColumn("stamp", F.date_format("snapshot_date", "yyyyMMdd"))
+
+
+def _distinct_by_stamp(records: DataFrame) -> DataFrame:
+    return _with_stamp(records.dropDuplicates(PLACE)).drop("snapshot_date")
 
 
 def _export(rows: DataFrame, path: str, folders: list[str], separator: str) -> DataFrame:
@@ -30,16 +33,23 @@ def _export(rows: DataFrame, path: str, folders: list[str], separator: str) -> D
 
 def export_flats(records: DataFrame, sites: DataFrame, output: str) -> DataFrame:
     """Write cleaned flats as CSV to ``<output>/flats/host=…/stamp=…`` and read all days back."""
-    flats = _stamped(clean_flats(resolve_sites(records, sites, output)))
+    flats = _distinct_by_stamp(clean_flats(resolve_sites(records, sites, output)))
     host = F.substring_index("root", "/", -1).alias("host")
     rows = flats.select("site", host, "stamp", "page_num", "pos", "url", *FLAT_COLUMNS)
     return _export(rows, f"{output}/flats", ["host", "stamp"], ",")
 
 
 def export_complexes(records: DataFrame, sites: DataFrame, output: str) -> DataFrame:
-    """Write flattened complexes as TSV to ``<output>/complexes/site=…/stamp=…``; read them back."""
-    rows = _stamped(publish_complexes(resolve_sites(records, sites, output).drop("root")))
-    return _export(rows, f"{output}/complexes", ["site", "stamp"], "\t")
+    """Write flattened complexes as TSV to ``<output>/complexes/site=…/stamp=…``.
+
+    The columns depend on the labels in ``records``, so only the folders written are read back.
+    """
+    known = resolve_sites(records, sites, output).drop("root")
+    rows = _distinct_by_stamp(publish_complexes(known))
+    folder = F.concat("site", "stamp")
+    written = distinct_values(_with_stamp(records).withColumn("folder", folder), "folder")
+    exported = _export(rows, f"{output}/complexes", ["site", "stamp"], "\t")
+    return exported.where(folder.isin(written))
 
 
 def flats_daily_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,7 +58,9 @@ def flats_daily_export(spark: SparkSession, data_dir: str, output: str | None =
     return export_flats(records, sites, output or new_folder(spark, "export"))
 
 
-def complexes_daily_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def complexes_daily_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Deliver the stored complexes of all known sites as TSV files, one set per city and day."""
     records, sites = read_table(spark, data_dir, "complex_records"), read_sites(spark, data_dir)
     return export_complexes(records, sites, output or new_folder(spark, "export")).select(

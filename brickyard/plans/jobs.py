@@ -94,7 +94,7 @@ def by_job(setting: Callable[[Job], object]) -> Column:
 
 
 def listed_pages(job: Job, listings: DataFrame, sites: DataFrame) -> DataFrame:
-    """The current numbered listing pages with ``root``, ``links`` and any ``reason`` to skip them."""
+    """The current numbered listings with ``root``, ``links`` and any ``reason`` to skip them."""
     extract = partial(extract_fields, fields=job.listing_fields)
     pages = extract_current(listings.where("page_num IS NOT NULL"), PAGE, extract)
     problem = F.col("reason") if "reason" in job.listing_fields else None

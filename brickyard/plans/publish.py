@@ -35,14 +35,18 @@ def extract_records(job: Job, pages: DataFrame, details: DataFrame, output: str)
     return records
 
 
-def publish_pages(job: Job, archive: Archive, output: str, suffix: str, prefix: str = "") -> DataFrame:
+def publish_pages(
+    job: Job, archive: Archive, output: str, suffix: str, prefix: str = ""
+) -> DataFrame:
     """Replace a table by the records of all archived crawls, and read it back."""
     pages = listed_pages(job, archive.listings, archive.sites)
     records = extract_records(job, pages, archive.details, output)
     return save_table(job.publish_records(records), prefix or job.name, suffix, output)
 
 
-def publish_batches(job: Job, files: DataFrame, output: str, suffix: str, prefix: str = "") -> DataFrame:
+def publish_batches(
+    job: Job, files: DataFrame, output: str, suffix: str, prefix: str = ""
+) -> DataFrame:
     """Replace a table by the records in each page's current batch, and read it back.
 
     ``files`` comes from ``read_batch_table`` or ``read_batch_folder``.

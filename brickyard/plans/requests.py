@@ -59,7 +59,8 @@ def _deliver(job: Job, runs: DataFrame, archive: Archive, output: str) -> DataFr
     named = runs.select(*CRAWL, "request_id", _folder_name(F.col("output_name")).alias("output"))
     records = records.join(named, list(CRAWL))
     rows = union_batches(job.publish_records(records), named)
-    store = PartitionedTable(rows.sparkSession, f"{output}/runs/{job.name}", rows.schema, ["output"])
+    path = f"{output}/runs/{job.name}"
+    store = PartitionedTable(rows.sparkSession, path, rows.schema, ["output"])
     store.replace(rows.hint("rebalance", "output"))
     return records.selectExpr("request_id", "1L AS records")
 
@@ -76,7 +77,8 @@ def run_requests(
     runs = broadcast_if_small(accepted_runs(checked))
 
     def deliver(name: str) -> DataFrame:
-        return _deliver(JOBS[name], runs.where(F.col("job") == name), archive_of(JOBS[name]), output)
+        job = JOBS[name]
+        return _deliver(job, runs.where(F.col("job") == name), archive_of(job), output)
 
     counts = side_by_side(requests.sparkSession, deliver, distinct_values(runs, "job"))
     delivered = (

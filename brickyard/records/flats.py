@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.functions.fragments import json_fragments, one_line
-from brickyard.functions.maps import merge_maps, prefix_keys, without_nulls
+from brickyard.functions.maps import prefix_keys, without_nulls
 from brickyard.functions.variants import as_members, merged_json
 from brickyard.operators.naming import latinize_columns
 from brickyard.operators.reshape import flatten_nested
@@ -114,7 +114,9 @@ def widen_flats(flats: DataFrame, prefixes: dict[str, str]) -> DataFrame:
 
 def publish_flats(records: DataFrame) -> DataFrame:
     """The wide table of typed records: ``FLAT_COLUMNS`` and a column per other label."""
-    others = F.map_filter("main", lambda key, items: items.isNotNull() & ~key.isin(*_CLEANED_LABELS))
+    others = F.map_filter(
+        "main", lambda key, items: items.isNotNull() & ~key.isin(*_CLEANED_LABELS)
+    )
     cleaned = records.withColumns(_typed_cleaned_columns())
     kept = cleaned.drop("href", "description", *PREFIXES).columns
     flats = cleaned.select(*kept, others.alias("main"), without_nulls("house").alias("house"))
@@ -123,13 +125,13 @@ def publish_flats(records: DataFrame) -> DataFrame:
 
 def publish_flat_objects(objects: DataFrame) -> DataFrame:
     """The wide table of batch objects: ``FLAT_COLUMNS`` and a column per other key."""
-    decoded = F.transform_values(as_members(F.col("object")), lambda _, value: json_fragments(value))
-    flats = stage(objects.withColumn("object", decoded))
     fields = F.col("object")
+    decoded = F.transform_values(as_members(fields), lambda _, value: json_fragments(value))
+    flats = stage(objects.withColumn("object", decoded))
     cleaned = _cleaned_columns(lambda label: fields[MAIN_PREFIX + label], fields[DESCRIPTION_KEY])
     consumed = [DESCRIPTION_KEY, *(MAIN_PREFIX + label for label in _CLEANED_LABELS)]
     others = F.map_filter(fields, lambda key, _: ~key.isin(consumed))
-    return widen_flats(flats.withColumns(cleaned | {"others": others}).drop("object"), {"others": ""})
+    return widen_flats(flats.withColumns(cleaned | {"rest": others}).drop("object"), {"rest": ""})
 
 
 def flat_as_json() -> Column:

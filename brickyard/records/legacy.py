@@ -23,7 +23,9 @@ def csv_cells_to_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates(CSV_ROW)
         .unpivot(CSV_ROW, CSV_FIELDS, "field", "cell")
         .withColumn("items", cell_fragments(F.col("cell")))
-        .selectExpr(*CSV_ROW, "field", "array_size(items) AS fragments", "array_join(items, '|') AS value")
+        .selectExpr(
+            *CSV_ROW, "field", "array_size(items) AS fragments", "array_join(items, '|') AS value"
+        )
     )
 
 

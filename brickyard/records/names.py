@@ -37,16 +37,18 @@ def _source_keys(records: DataFrame, job: str, patterns: dict[str, list[str]]) -
 
 def published_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every column that the records' labels give rise to, with its unique Latin name."""
-    flats = _source_keys(read_table(spark, data_dir, "flat_records"), "flats", _FLAT_KEYS)
-    complexes = _source_keys(read_table(spark, data_dir, "complex_records"), "complexes", _COMPLEX_KEYS)
-    return name_keys(flats.unionByName(complexes), "job")
+    flats = read_table(spark, data_dir, "flat_records")
+    complexes = read_table(spark, data_dir, "complex_records")
+    keys = _source_keys(flats, "flats", _FLAT_KEYS)
+    return name_keys(keys.union(_source_keys(complexes, "complexes", _COMPLEX_KEYS)), "job")
 
 
 def transliterate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell complex, builder and station names in Latin, and count those that come out alike."""
+    kinds = "stack(3, 'complex', name, 'builder', builder.name, 'station', metro) AS (kind, name)"
     names = (
         read_table(spark, data_dir, "complex_records")
-        .selectExpr("stack(3, 'complex', name, 'builder', builder.name, 'station', metro) AS (kind, name)")
+        .selectExpr(kinds)
         .where("name IS NOT NULL")
         .distinct()
         .withColumn("latin", transliterate("name"))

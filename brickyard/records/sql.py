@@ -50,13 +50,15 @@ SELECT *,
        nullif(try_cast(regexp_extract(translate({fragments_sql("Цена")}[1], ' ' || chr(160), ''),
                                       '^([0-9]{{1,12}})руб', 1) AS BIGINT), 0) AS price,
        nullif(try_cast(replace(regexp_extract({fragments_sql("Площадь")}[1],
-                                              '^[0-9]+([.,][0-9]+)?'), ',', '.') AS DOUBLE), 0) AS area
+                                              '^[0-9]+([.,][0-9]+)?'), ',', '.') AS DOUBLE), 0)
+           AS area
 FROM flat_records {_FIRST_LISTED}
 """
 
 FLAT_OFFERS_SQL = f"""
 WITH offers AS (
-    SELECT *, try_cast(regexp_extract({fragments_sql("Комнат")}[1], '^[0-9]+') AS INT) AS room_count,
+    SELECT *, try_cast(regexp_extract({fragments_sql("Комнат")}[1], '^[0-9]+') AS INT)
+               AS room_count,
            try_cast(regexp_extract({fragments_sql("Этаж")}[1], '^[0-9]+') AS INT) AS storey
     FROM ({OFFERS_SQL}))
 SELECT site, snapshot_date, url, price, area, price / area AS price_per_m2,

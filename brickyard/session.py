@@ -31,5 +31,7 @@ def build_session(
 def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
     """Run independent Spark work at once, so that one piece fills the cores another leaves idle."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), each) for each in arguments]
+        started = [
+            pool.submit(inheritable_thread_target(spark)(action), each) for each in arguments
+        ]
         return [each.result() for each in started]

@@ -37,7 +37,7 @@ def extract_current(
 
 
 def page_versions(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per page: its fetches, timeouts and distinct versions, and the current fetch with its hash."""
+    """Per page: fetches, timeouts and distinct versions, and the current fetch with its hash."""
     versions = fetches.groupBy(*keys, F.sha2("html", 256).alias("sha256")).agg(
         F.count("*").alias("fetches"), F.max(F.struct(*FETCH_ORDER)).alias("last")
     )
@@ -59,9 +59,8 @@ def current_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     The chosen pages are written to ``<output>/pages``, partitioned by source table and day.
     """
     output = output or new_folder(spark, "current-pages")
-    fetches = union_batches(
-        *[read_table(spark, data_dir, name).withColumn("source", F.lit(name)) for name in ARCHIVE_TABLES]
-    )
+    tables = {name: read_table(spark, data_dir, name) for name in ARCHIVE_TABLES}
+    fetches = union_batches(*[df.withColumn("source", F.lit(name)) for name, df in tables.items()])
     pages = checkpoint(page_versions(fetches, ["source", *DETAIL]))
     chosen = broadcast_if_small(pages.select("source", "fetch_id"))
     current = fetches.join(chosen, ["source", "fetch_id"], "left_semi")

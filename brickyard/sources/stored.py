@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brickyard.workspace import exists, touch
+from brickyard.workspace import exists, locate
 
 SUFFIX_PATTERN = "[A-Za-z0-9_]+"
 
+# Marks a copy of merged rows that is complete but may not have reached its table yet.
+_SAVED = "_SAVED"
+
 
 def save_table(df: DataFrame, prefix: str, suffix: str, folder: str | None = None) -> DataFrame:
     """Replace the catalog table ``<prefix>_<suffix>``, schema included, and read it back.
@@ -73,18 +76,19 @@ class PartitionedTable:
         Swapping partitions is not atomic, so the new rows are first saved beside the table. If the
         application dies during the swap, the next merge finishes it from that copy.
         """
-        self._finish_swap()
+        filesystem, markers = locate(self.spark, f"{self.path}.pending/*/{_SAVED}")
+        for marker in [status.getPath() for status in filesystem.globStatus(markers) or []]:
+            self._swap_in(marker.getParent().toString())
+            filesystem.rename(marker, marker.suffix("_AND_SWAPPED"))
+
         stored = self.read(distinct_values(changes, self.partitions[0]))
-        merged = combine(stored).hint("rebalance", *self.partitions)
-        merged.write.mode("overwrite").parquet(self._pending)
-        self._finish_swap()
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}.pending"
-
-    def _finish_swap(self) -> None:
-        saved, swapped = f"{self._pending}/_SUCCESS", f"{self._pending}/_SWAPPED"
-        if exists(self.spark, saved) and not exists(self.spark, swapped):
-            self.replace(self.spark.read.schema(self.schema).parquet(self._pending))
-            touch(self.spark, swapped)
+        copy = f"{self.path}.pending/{uuid.uuid4().hex}"
+        combine(stored).hint("rebalance", *self.partitions).write.parquet(copy)
+        _, marker = locate(self.spark, f"{copy}/{_SAVED}")
+        filesystem.createNewFile(marker)
+        self._swap_in(copy)
+        filesystem.delete(marker, False)
+        filesystem.delete(marker.getParent(), True)
+
+    def _swap_in(self, copy: str) -> None:
+        self.replace(self.spark.read.schema(self.schema).parquet(copy))

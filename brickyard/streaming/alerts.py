@@ -8,11 +8,12 @@ from brickyard.analytics.calendar import item_history
 from brickyard.records.typed import ITEM, first_listed, price
 from brickyard.sources.stored import PartitionedTable
 from brickyard.sources.tables import PLACE
-from brickyard.streaming.deliveries import append_once, for_each_delivery
+from brickyard.streaming.deliveries import append_once, for_each_delivery, read_appended
 
 _ALERTS = """site string, url string, snapshot_date date, previous_date date, old_price bigint,
-    new_price bigint, lowest_yet boolean, delivery int"""
-_MEMORY = "site string, url string, last_date date, last_price bigint, lowest_price bigint, side int"
+    new_price bigint, lowest_yet boolean"""
+_MEMORY = """site string, url string, last_date date, last_price bigint, lowest_price bigint,
+    side int"""
 
 
 def price_changes(offers: DataFrame, memory: DataFrame) -> DataFrame:
@@ -64,4 +65,4 @@ def watch_prices(records: DataFrame, output: str, interval: str | None = None) -
 
 def price_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that ``watch_prices`` has raised."""
-    return PartitionedTable(spark, f"{output}/alerts", _ALERTS, ["delivery"]).read().drop("delivery")
+    return read_appended(spark, f"{output}/alerts", _ALERTS)

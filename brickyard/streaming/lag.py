@@ -7,14 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from brickyard.extract.listings import FLAT_LINKS, detail_url, link_rows
 from brickyard.operators.elements import extract_fields
 from brickyard.operators.reshape import union_batches
-from brickyard.sources.stored import PartitionedTable
 from brickyard.sources.tables import CRAWL, DETAIL
-from brickyard.streaming.deliveries import append_once, for_each_delivery
+from brickyard.streaming.deliveries import append_once, for_each_delivery, read_appended
 
 MAX_LAG_MICROS = 600_000_000
 
-_PAIRS = """listing_fetch_id bigint, pos int, detail_fetch_id bigint, url string, lag_micros bigint,
-    delivery int"""
+_PAIRS = "listing_fetch_id bigint, pos int, detail_fetch_id bigint, url string, lag_micros bigint"
 # An interval keeps the session's time zone, and its clock changes, out of the arithmetic.
 _MICROS = "bigint(CAST(fetched_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * 1000000)"
 
@@ -64,7 +62,8 @@ def watch_fetch_lag(
     """Append each pair to ``<output>/pairs`` once, when the later of its two halves arrives."""
 
     def apply(new: DataFrame, number: int) -> None:
-        days, first, last = new.agg(F.collect_set("snapshot_date"), F.min("at"), F.max("at")).first()
+        extent = new.agg(F.collect_set("snapshot_date"), F.min("at"), F.max("at"))
+        days, first, last = extent.first()
         if not days:
             return
         stored = append_once(new, f"{output}/sightings", number, "snapshot_date").read(days)
@@ -78,4 +77,4 @@ def watch_fetch_lag(
 
 def fetch_lags(spark: SparkSession, output: str) -> DataFrame:
     """The pairs that ``watch_fetch_lag`` has stored."""
-    return PartitionedTable(spark, f"{output}/pairs", _PAIRS, ["delivery"]).read().drop("delivery")
+    return read_appended(spark, f"{output}/pairs", _PAIRS)

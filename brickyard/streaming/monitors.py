@@ -74,7 +74,9 @@ def _progress_report(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/report", schema, ["snapshot_date"])
 
 
-def watch_batch_progress(files: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def watch_batch_progress(
+    files: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each crawl's counts of files, pages and records. A rewrite replaces its page's count."""
     sums = [F.sum(name).alias(name) for name in ("files", "bad_files")]
     entries = parse_batches(files).selectExpr(

@@ -41,32 +41,28 @@ def stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
     df.write.parquet(folder)
-    filesystem, path = _locate(spark, folder)
+    filesystem, path = locate(spark, folder)
     filesystem.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     return filesystem.exists(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    filesystem, path = _locate(spark, location)
-    filesystem.createNewFile(path)
-
-
 def size_in_bytes(spark: SparkSession, location: str) -> int:
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     return filesystem.getContentSummary(path).getLength()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI, resolved the way Spark's readers resolve it."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -21,11 +21,14 @@ from tests.builders import (
 )
 
 ODD_SITES = ["", "007", "Тверь", "a b+c%20/=d", "town"]
-ODD_TEXTS = ["", "\\N", "null", " a ", 'a"b', "a\\", "a,b", "a\tb", "a\rb", "a\r\nb", "#x", "😀", "[1]"]
+ODD_TEXTS = [
+    "", "\\N", "null", " a ", 'a"b', "a\\", "a,b", "a\tb", "a\rb", "a\r\nb", "#x", "😀", "[1]"
+]
 
 
 def _stars(kind: str, caption: str, *stars: str) -> str:
-    return f'<div class="{kind}">{caption}{"".join(f"<div class={s!r}></div>" for s in stars)}</div>'
+    row = "".join(f"<div class={star!r}></div>" for star in stars)
+    return f'<div class="{kind}">{caption}{row}</div>'
 
 
 def _rating(risks: str = "Риски", votes: str = '<div class="count">3&nbsp;оценки</div>') -> str:
@@ -76,7 +79,8 @@ def _listing_pages():
 
 def _flat_pages():
     def similar(*hrefs: str) -> str:
-        return f'<div class="similar">{"".join(f"<a href={href!r}>x</a>" for href in hrefs)}<a></div>'
+        anchors = "".join(f"<a href={href!r}>x</a>" for href in hrefs)
+        return f'<div class="similar">{anchors}<a></div>'
 
     main = [
         ("Цена", "ignored"),
@@ -88,7 +92,9 @@ def _flat_pages():
         (" Этаж", '<div class="value">nested</div>'),
         ("", ""),
     ]
-    house = pairs_html([("Тип", "a"), ("Тип", "\xa0b\n c "), ("Пусто", "")], "field_header", "field_value")
+    house = pairs_html(
+        [("Тип", "a"), ("Тип", "\xa0b\n c "), ("Пусто", "")], "field_header", "field_value"
+    )
     house = f'<div class="card-info gkh_house_info">{house}<div class="field_header">x</div></div>'
     return [
         fetch("/1", flat_html({"Цена": "old"})),
@@ -98,7 +104,9 @@ def _flat_pages():
         fetch("/3", flat_html(), at=1),
         fetch("/3", "", at=2),
         fetch("/4", '<div id="info-about">' + similar("/z")),
-        fetch("/q?a=1&b=2", "<DIV ID=info-about></DIV><div id='bottom-text'>cut &amp", at=600.000001),
+        fetch(
+            "/q?a=1&b=2", "<DIV ID=info-about></DIV><div id='bottom-text'>cut &amp", at=600.000001
+        ),
         fetch("/timeout", None),
         fetch("/timeout", None),
         fetch("/x", similar("/y")),
@@ -143,20 +151,62 @@ def _complex_pages():
 
 def _batch_files():
     flats = [
-        {"main_Адрес": '["a", "b"]', "main_Цена": ["1", "(2)"], "main_адрес": "", "sub_Класс жилья": ""},
-        {"main_Адрес": 5, "main_Метро": ["a", None], "main_Цена": ["a", 1], "x": {"y": "z"}, "n": None},
-        {"desc_Описание квартиры": [], "main_Срок сдачи": [""], "sub_Класс жилья": ["a"], "site": "x"},
+        {
+            "main_Адрес": '["a", "b"]',
+            "main_Цена": ["1", "(2)"],
+            "main_адрес": "",
+            "sub_Класс жилья": "",
+        },
+        {
+            "main_Адрес": 5,
+            "main_Метро": ["a", None],
+            "main_Цена": ["a", 1],
+            "x": {"y": "z"},
+            "n": None,
+        },
+        {
+            "desc_Описание квартиры": [],
+            "main_Срок сдачи": [""],
+            "sub_Класс жилья": ["a"],
+            "site": "x",
+        },
         {},
         {},
     ]
     deep = {"a": {"b": {"c": {"d": {"e": {"f": {"g": {"h": {"i": {"j": 1e-7}}}}}}}}}}
     complexes = [
-        {"Ссылка": 5, "Адрес": "flat", "Адрес.GPS": "dotted", "Народный рейтинг": {"Агрегированый рейтинг": "4"}},
+        {
+            "Ссылка": 5,
+            "Адрес": "flat",
+            "Адрес.GPS": "dotted",
+            "Народный рейтинг": {"Агрегированый рейтинг": "4"},
+        },
         {"Адрес": {"GPS": ""}, "Адрес.GPS": "12", "Народный рейтинг": {"Агрегированый рейтинг": 4}},
-        {"empty": {}, "list": [{"a": 1}], "yes": True, "no": None, "big": 10**25, "": {"": "x"}, "pos": 1},
+        {
+            "empty": {},
+            "list": [{"a": 1}],
+            "yes": True,
+            "no": None,
+            "big": 10**25,
+            "": {"": "x"},
+            "pos": 1,
+        },
         deep,
     ]
-    broken = [None, "", "[{}", "[] x", "[]]", "[],[]", "{}", "null", "[null]", "[{}, 1]", "[[]]", "[{'a': 1}]"]
+    broken = [
+        None,
+        "",
+        "[{}",
+        "[] x",
+        "[]]",
+        "[],[]",
+        "{}",
+        "null",
+        "[null]",
+        "[{}, 1]",
+        "[[]]",
+        "[{'a': 1}]",
+    ]
     return [
         batch_file("flats", "batches_load_4.txt", '[{"main_Адрес": "older"}]'),
         batch_file("flats", "batches_load_004 (2).bak", json.dumps(flats)),
@@ -195,7 +245,9 @@ def _run_requests():
 
 def _flat_records():
     def same_flat(url: str, on: int, floor: str | None) -> dict:
-        return flat(url, on, {"Жилой комплекс": ["ЖК a"], "Корпус": [""], "Этаж": [floor], "Площадь": ["1"]})
+        return flat(
+            url, on, {"Жилой комплекс": ["ЖК a"], "Корпус": [""], "Этаж": [floor], "Площадь": ["1"]}
+        )
 
     prices = ["1\xa0000руб", "от 5 руб.", "0 руб.", "1234567890123 руб.", "007 руб.", "5,5 руб."]
     sizes = ["0", "0999", "1000", ",5", "3.25.1", "12345678901", "Студия", " 4"]
@@ -210,12 +262,27 @@ def _flat_records():
         flat("/empty", 100, {"Цена": [], "Этаж": [], "Срок сдачи": []}, description=[], house={}),
         flat("/names", 100, dict.fromkeys(["Шум", "щум", "Sum_2", "sum", "a.b`c", "№", ""], ["x"])),
         flat("/house", 100, {"Этаж": ["1", "2"]}, house={"Класс жилья": "a\nb", "Объём, м³": ""}),
-        *[flat(f"/p{text}", 1, {"Цена": [text], "Площадь": ["2,5"], "Метро": ["Парк"]}) for text in prices],
-        *[flat(f"/s{text}", 1, dict.fromkeys(["Площадь", "Комнат", "Этаж"], [text])) for text in sizes],
-        *[flat(text, 2, {"Метро": [text, text], "Адрес": [text]}, description=[text]) for text in ODD_TEXTS],
-        *[offer("/moves", on, price) for on, price in ((1, 5), (2, 5), (3, None), (4, None), (100, 4))],
+        *[
+            flat(f"/p{text}", 1, {"Цена": [text], "Площадь": ["2,5"], "Метро": ["Парк"]})
+            for text in prices
+        ],
+        *[
+            flat(f"/s{text}", 1, dict.fromkeys(["Площадь", "Комнат", "Этаж"], [text]))
+            for text in sizes
+        ],
+        *[
+            flat(text, 2, {"Метро": [text, text], "Адрес": [text]}, description=[text])
+            for text in ODD_TEXTS
+        ],
+        *[
+            offer("/moves", on, price)
+            for on, price in ((1, 5), (2, 5), (3, None), (4, None), (100, 4))
+        ],
         *[offer("/returns", on, price) for on, price in ((1, 5), (3, 5), (4, 700), (100, 6))],
-        *[same_flat(*each) for each in (("/r1", 1, "1"), ("/r2", 2, "1"), ("/r2", 3, "2"), ("/r0", 4, "2"))],
+        *[
+            same_flat(*each)
+            for each in (("/r1", 1, "1"), ("/r2", 2, "1"), ("/r2", 3, "2"), ("/r0", 4, "2"))
+        ],
         *[same_flat(url, 1, None) for url in ("/r8", "/r9")],
         *[offer("/moves", 2, 8, site=site) for site in (*ODD_SITES, "Nowhere")],
     ]
@@ -228,15 +295,23 @@ def _complex_records():
     def at(gps: str) -> dict:
         return {"address": None, "gps": gps}
 
-    places = ["0,179.999", "0 , -179.999", "90, 0", "90, 77", "89.999,-100", "91, 0", "1, 2\n", "1,5, 2"]
+    places = [
+        "0,179.999", "0 , -179.999", "90, 0", "90, 77", "89.999,-100", "91, 0", "1, 2\n", "1,5, 2"
+    ]
     statuses = ["4 кв. 2025", "Сдан", "1 кв. 2026", "2 кв. 1900", "5 кв. 2020", "1 кв. 1899"]
-    people = {"votes": "1 2\xa03 оценки", "score": 0.0, "max": 5, "criteria": {"Место": None, "Ёж": {}}}
+    people = {
+        "votes": "1 2\xa03 оценки", "score": 0.0, "max": 5, "criteria": {"Место": None, "Ёж": {}}
+    }
     copied = complex_("/copy", name="ЖК a", people=people, expert={"a": None, "ёж": "", "еж": "x"})
     return [
         copied,
         copied,
-        complex_("/also", name="ЖК a", builder={"name": " ДОМ\xa0", "rating": ""}, white="W", expert={}),
-        complex_("/sizes", floors="от 9 до 1234567890, 017", apartments="1234567890", ceiling_height="0"),
+        complex_(
+            "/also", name="ЖК a", builder={"name": " ДОМ\xa0", "rating": ""}, white="W", expert={}
+        ),
+        complex_(
+            "/sizes", floors="от 9 до 1234567890, 017", apartments="1234567890", ceiling_height="0"
+        ),
         complex_("/big", floors="9-25", apartments="1 240", ceiling_height="2,75 м", deadline={}),
         complex_("/two", deadline={"А": None} | due("1 кв. 2030", "Б") | due("2 кв. 2031")),
         *[complex_(f"/g{gps}", address=at(gps)) for gps in places],
@@ -246,9 +321,15 @@ def _complex_records():
             complex_("/late", on, deadline=due(status), builder={"name": "дом" if on > 2 else None})
             for on, status in enumerate(statuses, 2)
         ],
-        *[complex_(f"/t{text}", 3, description=text, floors=text, sales_status=text) for text in ODD_TEXTS],
+        *[
+            complex_(f"/t{text}", 3, description=text, floors=text, sales_status=text)
+            for text in ODD_TEXTS
+        ],
         *[complex_("/t", on, sales_status=None, black="B") for on in (1, 4)],
-        *[complex_("/same1", 3, site=site, address=at("55.5, 37.5")) for site in (*ODD_SITES, "Nowhere")],
+        *[
+            complex_("/same1", 3, site=site, address=at("55.5, 37.5"))
+            for site in (*ODD_SITES, "Nowhere")
+        ],
     ]
 
 

@@ -40,7 +40,9 @@ def batch_file(job: str, name: str, content: str | None, at: float = 0, **column
     return _row(job=job, **file, **columns)
 
 
-def request(job: str | None, limit: str | None, suffix: str | None, at: float = 0, **columns) -> dict:
+def request(
+    job: str | None, limit: str | None, suffix: str | None, at: float = 0, **columns
+) -> dict:
     call = {"job": job, "page_limit": limit, "table_suffix": suffix, "requested_at": moment(at)}
     return _row(request_id=next(_ids), **call, **columns)
 

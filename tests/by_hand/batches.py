@@ -7,7 +7,9 @@ from itertools import count
 
 from tests.by_hand.dom import length, piped
 
-LATIN = dict(zip("абвгдеёжзийклмнопрстуфхцчшщъыьэюя", "abvgdeejzijklmnoprstufhccss_y_eua", strict=True))
+LATIN = dict(
+    zip("абвгдеёжзийклмнопрстуфхцчшщъыьэюя", "abvgdeejzijklmnoprstufhccss_y_eua", strict=True)
+)
 COMPLEX_PATHS = (
     "Наименование комплекса",
     "Ссылка",
@@ -191,7 +193,9 @@ def flat_history_union(data):
 
 
 def published_column_names(data):
-    keys = {"flats": {key for row in data.flat_records for key in _attributes(row)}, "complexes": set()}
+    keys = {
+        "flats": {key for row in data.flat_records for key in _attributes(row)}, "complexes": set()
+    }
     for row in data.complex_records:
         keys["complexes"] |= {f"Экспертный рейтинг.{topic}" for topic in _present(row.expert)}
         for heading in _present(row.deadline):

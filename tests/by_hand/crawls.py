@@ -107,7 +107,8 @@ def complexes_resume_run(data):
 def _outcomes(data):
     """Each request with its outcome, newest first."""
     taken = set()
-    for call in sorted(data.run_requests, key=lambda r: (r.requested_at, r.request_id), reverse=True):
+    calls = sorted(data.run_requests, key=lambda call: (call.requested_at, call.request_id))
+    for call in reversed(calls):
         crawl = call.job, call.site, call.snapshot_date
         if call.job not in LISTING_PATHS:
             yield call, "bad_job"
@@ -132,7 +133,8 @@ def requested_runs(data):
         name = records = None
         if outcome == "run":
             crawl = [row for row in tables[call.job] if row[:2] == (call.site, call.snapshot_date)]
-            name, records = f"{call.job}_{call.table_suffix}", sum(_admits(call, r[2]) for r in crawl)
+            name = f"{call.job}_{call.table_suffix}"
+            records = sum(_admits(call, row[2]) for row in crawl)
         yield call.request_id, outcome, name, records
 
 
@@ -224,7 +226,9 @@ def rejected_pages(data):
             if not pages.parameters_block(fetch.html):
                 yield "complex_pages", fetch, "no_parameters"
 
-    return [(table, f.fetch_id, f.site, f.snapshot_date, f.url, why) for table, f, why in problems()]
+    return [
+        (table, f.fetch_id, f.site, f.snapshot_date, f.url, why) for table, f, why in problems()
+    ]
 
 
 def run_counts(data):
@@ -240,7 +244,9 @@ def run_counts(data):
 
 def flat_link_depth(data):
     flats = {page: f for page, f in _details(data, "flats").items() if f.site in data.roots}
-    reached = {_target(data, f, href) for f in _numbered(data, "flats").values() for href in _hrefs(f)}
+    reached = {
+        _target(data, f, href) for f in _numbered(data, "flats").values() for href in _hrefs(f)
+    }
     depths = {}
     for depth in count():
         fresh = (reached & flats.keys()) - depths.keys()

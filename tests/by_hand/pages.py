@@ -87,7 +87,9 @@ def grades(html):
 
 def criteria(html):
     rating = parameter(html, "Народный рейтинг")
-    blocks = [rating.first("div", classes=f"criterion {x}") for x in ("location", "project", "risks")]
+    blocks = [
+        rating.first("div", classes=f"criterion {x}") for x in ("location", "project", "risks")
+    ]
     scores = {squash(block.first("div", "criterion_label").text): stars(block) for block in blocks}
     return {} if None in scores else scores
 
@@ -156,7 +158,8 @@ def listing_totals(data):
 def pager_last_page(data):
     for fetch in _listings(data, "complexes"):
         last = pager(fetch.html)
-        yield fetch.fetch_id, last, None if None in (last, fetch.page_num) else fetch.page_num > last
+        past_end = None if None in (last, fetch.page_num) else fetch.page_num > last
+        yield fetch.fetch_id, last, past_end
 
 
 def flat_links(data):
@@ -197,7 +200,9 @@ def complex_parameters(data):
 
 
 def expert_ratings(data):
-    return [(f.fetch_id, *each) for f in data.complex_pages for each in (grades(f.html) or {}).items()]
+    return [
+        (f.fetch_id, *each) for f in data.complex_pages for each in (grades(f.html) or {}).items()
+    ]
 
 
 def criterion_ratings(data):
@@ -227,7 +232,8 @@ def complex_description(data):
 
 def extractor_outcomes(data):
     counts = {}
-    for (site, day, _), fetch in current(data.complex_pages, "site", "snapshot_date", "url").items():
+    pages = current(data.complex_pages, "site", "snapshot_date", "url")
+    for (site, day, _), fetch in pages.items():
         if not parameters_block(fetch.html):
             continue
         results = {

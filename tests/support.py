@@ -47,7 +47,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def assert_same_rows(df, expected) -> None:
     """Compare as bags of rows: floats to nine digits, all else exactly."""
-    actual, expected = sorted(rows_of(df), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    actual = sorted(rows_of(df), key=_sort_key)
+    expected = sorted(map(tuple, expected), key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         for a, b in zip(got, wanted, strict=True):
             same = math.isclose(a, b, abs_tol=1e-12) if type(a) is type(b) is float else a == b

@@ -77,7 +77,7 @@ def test_null_and_empty_pages():
 
 
 def test_absurd_entities_do_not_raise():
-    assert read(Text(), "&#" + "9" * 5000 + ";&#xD800;&bogus;") == ["��&bogus;"]
+    assert read(Text(), "&#" + "9" * 5000 + ";&#xD800;&bogus;") == ["\ufffd\ufffd&bogus;"]
 
 
 def test_deep_nesting_and_stray_end_tags_take_linear_time():
@@ -102,4 +102,4 @@ def test_long_pages_are_read_whole_and_other_columns_pass_through(spark):
 
 def test_invalid_utf8_is_replaced(spark):
     pages = spark.range(1).selectExpr("string(X'3C703E61FF3CFF3E62') AS html")
-    assert select_elements(pages, {"p": First("p", Fragments())}).first().p == ["a�<�>b"]
+    assert select_elements(pages, {"p": First("p", Fragments())}).first().p == ["a\ufffd<\ufffd>b"]

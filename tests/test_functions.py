@@ -114,7 +114,7 @@ def test_one_line_deletes_line_feeds_and_nothing_else(spark):
 
 
 def test_strip_agrees_with_python_on_every_space(spark):
-    spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace()] + ["​", "﻿"]
+    spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace()] + ["\u200b", "\ufeff"]
     texts = [text for c in spaces for text in (c, c * 3, f"{c}{c}a{c}b{c}{c}", f"a{c}")]
     texts.append("a" + " " * 500_000 + "b ")
     assert evaluate(spark, strip, zip(texts), "string") == [text.strip() for text in texts]

@@ -108,7 +108,8 @@ def test_variant_columns_get_the_narrowest_type(spark):
     assert rows_of(settled) == [(1, 1.0, "1", None, "[1]"), (None, 0.5, "a", None, "true")]
 
 
-def test_exact_quantiles_agree_with_numpy(spark):
+@pytest.mark.parametrize("max_band_rows", [1_000_000, 10])
+def test_exact_quantiles_agree_with_numpy(spark, max_band_rows):
     rng = random.Random(2)
     groups = {
         "one": [3.0],
@@ -119,7 +120,9 @@ def test_exact_quantiles_agree_with_numpy(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
     fractions = {"least": 0.0, "p10": 0.1, "median": 0.5, "most": 1.0}
-    result = exact_quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", fractions)
+    result = exact_quantiles(
+        spark.createDataFrame(rows, "k string, v double"), ["k"], "v", fractions, max_band_rows
+    )
     expected = [
         (key, len(v), float(np.mean(v)), *np.quantile(v, list(fractions.values())).tolist())
         for key, v in groups.items()
@@ -188,11 +191,17 @@ def as_points(spark, positions):
 def test_nearest_neighbours_at_every_density(spark):
     rng = random.Random(4)
     spreads = (0, 1e-7, 1e-5, 1e-4, 3e-3, 0.03, 0.4)
-    places, points = as_points(spark, [p for s in spreads for p in scatter(rng, 120, 55.0, 37.0, s)])
+    places, points = as_points(
+        spark, [p for s in spreads for p in scatter(rng, 120, 55.0, 37.0, s)]
+    )
     expected = []
     for url, here in places.items():
-        nearest = sorted((metres(here, there), other) for other, there in places.items() if other != url)
-        expected += [("s", url, n, other, m) for n, (m, other) in enumerate(nearest[:5], 1) if m <= 2000]
+        nearest = sorted(
+            (metres(here, there), other) for other, there in places.items() if other != url
+        )
+        expected += [
+            ("s", url, n, other, m) for n, (m, other) in enumerate(nearest[:5], 1) if m <= 2000
+        ]
     assert_same_rows(nearest_neighbours(points, 5, 2000), expected)
 
 
@@ -204,8 +213,12 @@ def test_areas_of_crowded_streets_that_barely_touch_or_barely_miss(spark):
         for along in (rng.uniform(0, 0.002) for _ in range(250)):
             positions += [(along, start + along), (along + shift, start + along - shift)]
     places, points = as_points(spark, positions + positions[:9])
-    links = [(a, b) for a in places for b in places if a < b and metres(places[a], places[b]) <= 800]
+    links = [
+        (a, b) for a in places for b in places if a < b and metres(places[a], places[b]) <= 800
+    ]
     least = least_in_component(places, links)
     sizes = Counter(least.values())
     assert sorted(sizes.values())[-3:] == [250, 250, 500]
-    assert_same_rows(contiguous_areas(points, 800), [("s", u, a, sizes[a]) for u, a in least.items()])
+    assert_same_rows(
+        contiguous_areas(points, 800), [("s", u, a, sizes[a]) for u, a in least.items()]
+    )

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from brickyard import cli, workspace
 from brickyard.operators.keyed import latest
-from brickyard.plans import audit, batch_files, exports, frontier, publish, requests, resume, snapshots
+from brickyard.plans import (
+    audit,
+    batch_files,
+    exports,
+    frontier,
+    publish,
+    requests,
+    resume,
+    snapshots,
+)
 from brickyard.plans.jobs import COMPLEXES, FLATS
 from brickyard.records.complexes import publish_complexes
 from brickyard.sources import archive
@@ -95,7 +104,8 @@ def test_flats_table_publishes_every_label_and_quarantines_bad_links(spark, craw
 def test_cards_past_the_pager_are_quarantined(spark, crawl, output):
     publish.complexes_table(spark, crawl, output, "t")
     assert rows_of(spark.table("complexes_t").select("page_num", "Parkovka")) == [(1, "Есть")]
-    assert rows_of(quarantined(spark, output, "complexes_links").select("reason")) == [("past_end",)]
+    reasons = quarantined(spark, output, "complexes_links").select("reason")
+    assert rows_of(reasons) == [("past_end",)]
 
 
 def test_save_table_replaces_rows_and_schema(spark, output):
@@ -138,7 +148,9 @@ def test_runs_without_a_known_end_are_reported(spark, crawl, output):
 
 def test_a_very_long_listing_is_planned_whole(spark):
     schema = "job string, site string, snapshot_date date, root string, last_page bigint"
-    pages = frontier.plan_pages(spark.createDataFrame([("flats", SITE, day(1), ROOT, 50_000)], schema))
+    pages = frontier.plan_pages(
+        spark.createDataFrame([("flats", SITE, day(1), ROOT, 50_000)], schema)
+    )
     assert pages.selectExpr("count(*)", "count(DISTINCT url)").first() == (50_001, 50_001)
 
 
@@ -159,7 +171,7 @@ def test_compacted_archive_is_read_by_source_and_day(spark, tmp_path, output):
 def test_loose_pages_keep_their_bytes(spark, tmp_path, output):
     folder = tmp_path / "saved/job=flats/site=St. A%2Fb/snapshot_date=2024-01-01"
     folder.mkdir(parents=True)
-    (folder / "7.html").write_bytes("﻿я\r\n".encode())
+    (folder / "7.html").write_bytes("\ufeffя\r\n".encode())
     imported = archive.import_loose_pages(spark, str(tmp_path / "saved"), output).drop("sha256")
     assert rows_of(imported) == [(7, "flats", "St. A/b", day(1), 7, 4)]
 
@@ -190,7 +202,9 @@ def test_complexes_publish_alike_from_records_and_from_their_batches(spark, outp
 
 def test_writing_a_page_again_replaces_only_that_page(spark, tmp_path):
     def write(*rows):
-        return batch_files.save_as_batches(COMPLEXES, frame(spark, "complex_records", rows), str(tmp_path))
+        return batch_files.save_as_batches(
+            COMPLEXES, frame(spark, "complex_records", rows), str(tmp_path)
+        )
 
     write(complex_("/a"), complex_("/b"), complex_("/c", page_num=2))
     assert_same_rows(write(complex_("/д")).select("page_num", "records"), [(1, 1), (2, 1)])
@@ -211,6 +225,13 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, crawl, tmp_path):
     assert rows_of(quarantined(spark, str(tmp_path), "crawls").select("site")) == [("Nowhere",)]
 
 
+def test_days_with_other_labels_do_not_disturb_a_complexes_export(spark, crawl, output):
+    for row in (complex_("/a", 1, expert={"вид": "да"}), complex_("/b", 2, floors="9")):
+        records = frame(spark, "complex_records", [row])
+        exported = exports.export_complexes(records, read_sites(spark, crawl), output)
+    assert rows_of(exported.select("Ssylka", "Etajej")) == [("/b", "9")]
+
+
 def test_merging_a_day_again_changes_nothing(spark, output):
     register = snapshots.flat_register(spark, output)
     first = [offer("/stays", 1, 5), offer("/goes", 1, 5), offer("/far", 1, 5, site="Other")]

@@ -74,7 +74,9 @@ def test_flats_keep_their_newest_valid_version(spark, deliver, output):
         return fetch(path, flat_html({"Цена": price}), at)
 
     deliver(upserts.upsert_flats, flat_pages=[page("/1", "new", 5), page("/2", "old", 5)])
-    later = [page("/1", "late", 1), fetch("/1", "", 9), fetch("/1", None, 9), page("/2", "a<br>b", 6)]
+    later = [
+        page("/1", "late", 1), fetch("/1", "", 9), fetch("/1", None, 9), page("/2", "a<br>b", 6)
+    ]
     deliver(upserts.upsert_flats, crash=True, flat_pages=later)
     prices = upserts.newest_flats(spark, output).select("url", "price_text")
     assert_same_rows(prices, [(f"{ROOT}/1", "new"), (f"{ROOT}/2", "a|b")])
@@ -91,7 +93,9 @@ def test_links_pair_with_fetches_whichever_comes_first(spark, deliver, output):
     early = [fetch("/1", "x", at) for at in (499.999999, 500, 1100, 1100.000001)]
     deliver(job, listing_pages=[listing("flats", 1, links_html("/2"))], flat_pages=early)
     links = [listing("flats", page, links_html("/1", "/1"), at=500) for page in (0, None)]
-    deliver(job, crash=True, listing_pages=links, flat_pages=[fetch("/2", "", 7), fetch("/2", None, 8)])
+    deliver(
+        job, crash=True, listing_pages=links, flat_pages=[fetch("/2", "", 7), fetch("/2", None, 8)]
+    )
     assert_same_rows(
         lag.fetch_lags(spark, output).select("pos", "lag_micros"),
         [(0, 0), (1, 0), (0, 600_000_000), (1, 600_000_000), (0, 7_000_000)],
@@ -105,8 +109,15 @@ def test_fetch_health_counts_late_rows_in_any_time_zone(spark, deliver, output,
         return monitors.watch_fetch_health([listings, details], output)
 
     next_year = datetime.timedelta(366).total_seconds()
-    deliver(job, listing_pages=[], flat_pages=[fetch("/1", "я", 1), fetch("/1", "", next_year + 600)])
-    deliver(job, crash=True, listing_pages=[listing("flats", 0, "a")], flat_pages=[fetch("/1", None, 599)])
+    deliver(
+        job, listing_pages=[], flat_pages=[fetch("/1", "я", 1), fetch("/1", "", next_year + 600)]
+    )
+    deliver(
+        job,
+        crash=True,
+        listing_pages=[listing("flats", 0, "a")],
+        flat_pages=[fetch("/1", None, 599)],
+    )
     assert_same_rows(
         monitors.fetch_health(spark, output),
         [(SITE, moment(0), 3, 1, 1, 3), (SITE, moment(next_year + 600), 1, 0, 0, 0)],
@@ -115,7 +126,9 @@ def test_fetch_health_counts_late_rows_in_any_time_zone(spark, deliver, output,
 
 def test_a_rewrite_replaces_its_pages_count(spark, deliver, output):
     stray = batch_file("other", "run.lock", "[]", snapshot_date=day(2))
-    deliver(monitors.watch_batch_progress, batch_files=[batch(1, "a", "b", at=2), batch(5, at=1), stray])
+    deliver(
+        monitors.watch_batch_progress, batch_files=[batch(1, "a", "b", at=2), batch(5, at=1), stray]
+    )
     later = [batch(1, "c", at=3), batch(5, "older"), batch_file("complexes", "9", None, at=9)]
     deliver(monitors.watch_batch_progress, crash=True, batch_files=later)
     assert_same_rows(
@@ -135,7 +148,11 @@ def test_prices_are_remembered_and_no_alert_is_raised_twice(spark, deliver, outp
     deliver(alerts.watch_prices, crash=True, flat_records=offers((4, 9), (5, 5), (6, 4)))
     assert_same_rows(
         alerts.price_alerts(spark, output).drop("site", "url"),
-        [(day(2), day(1), 5, 9, False), (day(5), day(4), 9, 5, False), (day(6), day(5), 5, 4, True)],
+        [
+            (day(2), day(1), 5, 9, False),
+            (day(5), day(4), 9, 5, False),
+            (day(6), day(5), 5, 4, True),
+        ],
     )
 
 
