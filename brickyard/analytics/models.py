@@ -124,7 +124,7 @@ def estimate_risk(examples: DataFrame) -> DataFrame:
     """Add the ``risk`` of slipping, learning from the ``slip_examples`` that have a ``label``."""
     examples = checkpoint(examples)
     averages = [F.avg(name).alias(name) for name in ("label", "rating", "score")]
-    means = examples.agg(*averages).first()
+    means = examples.where("label IS NOT NULL").agg(*averages).first()
     if means.label in (None, 0, 1):
         return examples.withColumn("risk", F.lit(0.5 if means.label is None else means.label))
 
@@ -153,7 +153,7 @@ def deadline_slip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks.select(*ITEM, "snapshot_date", "slipped", "risk")
 
 
-def segment(items: DataFrame, features: list[Column], k: int, starts: int = 4) -> DataFrame:
+def segment(items: DataFrame, features: list[Column], k: int, starts: int = 5) -> DataFrame:
     """Add a ``segment`` from k-means on the standardized features: the best of several starts."""
     items = checkpoint(items)
     stats = items.agg(*[F.array(F.avg(f), F.stddev_pop(f), F.min(f), F.max(f)) for f in features])
@@ -171,7 +171,8 @@ def segment(items: DataFrame, features: list[Column], k: int, starts: int = 4) -
 
     def fit(seed: int):
         k_means = KMeans(k=k, seed=seed, tol=0.01, weightCol="count", predictionCol="segment")
-        return k_means.fit(points)
+        # Only a random start is sure to begin with k centres when there are barely k points.
+        return k_means.setInitMode("k-means||" if seed else "random").fit(points)
 
     def rank(model) -> tuple[int, float]:
         return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost

@@ -1,5 +1,7 @@
 """Numbers and dates hidden in display text. Text that holds none gives null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,20 +20,18 @@ def _unspaced(text: Column) -> Column:
 
 def roubles(text: Column) -> Column:
     """The positive price that opens '5 200 000 руб.'. 'от 5 000 руб.' is no firm price."""
-    price = _found(_unspaced(text), r"\A([0-9]{1,12})руб").cast("bigint")
-    return F.when(price > 0, price)
+    return F.nullifzero(_found(_unspaced(text), r"\A([0-9]{1,12})руб").cast("bigint"))
 
 
 def leading_decimal(text: Column) -> Column:
     """The number that opens '2,75 м', written with a decimal comma or point."""
     number = _found(text, r"\A([0-9]+(?:[.,][0-9]+)?)")
-    return F.replace(number, F.lit(","), F.lit(".")).cast("double")
+    return F.nullif(F.replace(number, F.lit(","), F.lit(".")).cast("double"), F.lit(math.inf))
 
 
 def square_metres(text: Column) -> Column:
     """The positive area that opens '40,5 м²'."""
-    area = leading_decimal(text)
-    return F.when((area > 0) & (area < float("inf")), area)
+    return F.nullifzero(leading_decimal(text))
 
 
 def leading_small_int(text: Column) -> Column:

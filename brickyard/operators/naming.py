@@ -3,8 +3,11 @@
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +59,20 @@ def name_keys(keys: DataFrame, scope: str) -> DataFrame:
     legal = F.regexp_replace(transliterate("source_key"), _ILLEGAL_RUN, "_")
     family = F.regexp_replace(ascii_lower(legal), r"(?:_[0-9]+)++\z", "")
 
-    def name_family(members):
-        members = members.sort_by("source_key").select([scope, "source_key"])
-        names = unique_names(members["source_key"].to_pylist())
-        return members.append_column("column_name", [names])
+    def name_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        families = (list(members) for _, members in groupby(rows, itemgetter(scope, "family")))
+        named = (
+            {scope: row[scope], "source_key": row["source_key"], "column_name": name}
+            for members in families
+            for row, name in zip(members, unique_names(m["source_key"] for m in members))
+        )
+        return (pa.RecordBatch.from_pylist(part) for part in batched(named, 10_000))
 
     return (
-        keys.select(scope, "source_key")
+        keys.select(scope, "source_key", family.alias("family"))
         .distinct()
-        .withColumn("family", family)
-        .groupBy(scope, "family")
-        .applyInArrow(name_family, f"{scope} string, source_key string, column_name string")
+        .repartition(scope, "family")
+        .sortWithinPartitions(scope, "family", "source_key")
+        .mapInArrow(name_families, f"{scope} string, source_key string, column_name string")
     )

@@ -19,10 +19,12 @@ from brickyard.workspace import checkpoint
 
 _SPOT = ("site", "lat", "lon")
 _AXES = "xyz"
+# The finest grid of the neighbour search has cubes of the radius halved this many times.
 _HALVINGS = 10
 # A pair of cells is settled spot by spot if one of them has at most this many spots.
 _FEW_SPOTS = 32
 _REFINEMENTS = 12
+# Covers floating-point error, and the excess of an arc over its chord up to several kilometres.
 _SLACK_M = 0.001
 
 

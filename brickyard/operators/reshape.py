@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brickyard.functions.maps import bind
+from brickyard.functions.maps import bind, zip_to_map
 from brickyard.functions.variants import as_members, is_number
 from brickyard.operators.keyed import first_places
 from brickyard.workspace import stage
@@ -134,14 +134,25 @@ def with_leaves(df: DataFrame, document: Column, keep: Sequence[Column | str]) -
             return df.drop("nested")
 
 
-def settle_types(df: DataFrame) -> DataFrame:
-    """Cast each variant column to bigint, double or string: the first that fits all its values."""
-    types = ("bigint", "double", "string")
-    names = [name for name, data_type in df.dtypes if data_type == "variant"]
-    if not names:
-        return df
-    kind = F.schema_of_variant("col")
-    needed = F.when(kind == "BIGINT", 0).when(is_number(F.col("col")), 1).when(kind != "VOID", 2)
-    widest = df.select(F.posexplode(F.array(*names))).groupBy("pos").agg(F.max(needed)).dropna()
-    chosen = {names[place]: types[rank] for place, rank in widest.collect()}
-    return df.withColumns({name: df[name].cast(chosen.get(name, "string")) for name in names})
+def widen_leaves(
+    df: DataFrame, skipped: Sequence[str] = (), max_columns: int = MAX_COLUMNS_PER_MAP
+) -> DataFrame:
+    """Replace ``leaves`` by a column per path: bigint or double if all values fit, else string."""
+    types, kind = ("bigint", "double", "string"), F.schema_of_variant("value")
+    needed = F.when(kind == "BIGINT", 0).when(is_number(F.col("value")), 1).when(kind != "VOID", 2)
+    commonest = (
+        df.select(F.inline("leaves"))
+        .where(~F.col("path").isin(list(skipped)))
+        .groupBy("path")
+        .agg(F.coalesce(F.max(needed), F.lit(2)).alias("type"), F.count("*").alias("records"))
+        .orderBy(F.desc("records"), "path")
+        .take(max_columns + 1)
+    )
+    type_of = {row.path: types[row.type] for row in commonest}
+    by_path = df.withColumn("leaves", zip_to_map(F.col("leaves.path"), F.col("leaves.value")))
+    leaves = _Node("leaves", "", F.col("leaves"), by_path.schema["leaves"].dataType)
+    columns = [
+        node.value.cast(type_of.get(node.name, "string")).alias(node.name)
+        for node in _map_entries(leaves, list(type_of), max_columns)
+    ]
+    return by_path.select(*df.drop("leaves").columns, *columns)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.extract.listings import FLAT_LINKS, FLAT_TOTAL, PAGER_END, link_rows
@@ -13,12 +13,12 @@ from brickyard.operators.validation import Checked, first_reason, split_valid
 from brickyard.plans.jobs import FLATS, JOBS, Archive, Job, join_details, listed_pages, read_archive
 from brickyard.sources.archive import extract_current, read_listings
 from brickyard.sources.stored import quarantine
-from brickyard.sources.tables import CRAWL, DETAIL, PAGE, read_documents, read_table
+from brickyard.sources.tables import CRAWL, DETAIL, PAGE, PLACE, read_documents, read_table
 from brickyard.workspace import checkpoint, new_folder
 
 
 def _check_fetches(
-    fetches: DataFrame, keys: Sequence[str], fields: dict[str, Field], reason=None
+    fetches: DataFrame, keys: Sequence[str], fields: dict[str, Field], reason: Column | None = None
 ) -> DataFrame:
     """The current pages with their ``reason``. Only failing ones take ``html`` to the shuffle."""
 
@@ -56,11 +56,26 @@ def rejected_pages(spark: SparkSession, data_dir: str, output: str | None = None
     return quarantine(rejected, output or new_folder(spark, "audit"), "pages").drop("html")
 
 
+def _checked_links(job: Job, pages: DataFrame, details: DataFrame) -> Checked:
+    check = partial(extract_fields, fields={"reason": job.detail_problem})
+    return split_valid(join_details(pages, details, check))
+
+
+def lost_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the links on current listing pages that give no record, each with the reason."""
+
+    def lost(job: Job) -> DataFrame:
+        sites, listings, details = read_archive(spark, data_dir, job)
+        links = _checked_links(job, listed_pages(job, listings, sites), details).rejected
+        return links.select(F.lit(job.name).alias("job"), *PLACE, "href", "reason")
+
+    return union_batches(*map(lost, JOBS.values()))
+
+
 def page_counts(job: Job, archive: Archive) -> DataFrame:
     """Rows of ``pages``, ``links`` and ``records`` that add up to each listing page's counts."""
     pages = checkpoint(listed_pages(job, archive.listings, archive.sites).where("root IS NOT NULL"))
-    check = partial(extract_fields, fields={"reason": job.detail_problem})
-    records = split_valid(join_details(pages, archive.details, check)).valid
+    records = _checked_links(job, pages, archive.details).valid
     return union_batches(
         pages.selectExpr(*PAGE, "1 AS pages", "size(links) AS links", "0 AS records"),
         records.selectExpr(*PAGE, "1 AS records"),

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.functions.maps import without_nulls, zip_to_map
+from brickyard.functions.maps import without_nulls
 from brickyard.functions.variants import as_number, as_text, member, merged_json
 from brickyard.operators.naming import latin_name, latinize_columns
-from brickyard.operators.reshape import flatten_nested, settle_types, widen_attributes, with_leaves
+from brickyard.operators.reshape import flatten_nested, widen_leaves, with_leaves
 
 # Each typed column's key in a batch file. The keys are spelt as in the files, slips included.
 SOURCE_KEYS = {
@@ -104,9 +104,5 @@ def publish_complex_objects(objects: DataFrame) -> DataFrame:
         for name, (path, data_type) in zip(COMPLEX_COLUMNS, _STANDING_PATHS.items(), strict=True)
     ]
     flattened = with_leaves(objects, F.col("object"), [*objects.drop("object").columns, *standing])
-    others = F.map_filter(
-        zip_to_map(F.col("leaves.path"), F.col("leaves.value")),
-        lambda path, _: ~path.isin(*_STANDING_KEYS),
-    )
-    wide = widen_attributes(flattened.withColumn("leaves", others), "leaves")
-    return settle_types(latinize_columns(wide, stable=flattened.columns))
+    wide = widen_leaves(flattened, skipped=list(_STANDING_KEYS))
+    return latinize_columns(wide, stable=flattened.columns)

@@ -53,6 +53,7 @@ _FUNCTIONS = (
     frontier.resume_points,
     frontier.complex_walk_stops,
     audit.rejected_pages,
+    audit.lost_links,
     audit.run_counts,
     audit.crawl_completeness,
     # Extraction from pages

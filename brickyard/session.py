@@ -12,8 +12,20 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every Column triples the time to build a plan.
+    # Recording the Python call site of every Column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine the tables are modest and compress tenfold, so Spark's smallest partitions would
+# leave cores idle. Listing a local folder is also quicker than starting a job to do it.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    "spark.driver.memory": "4g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
@@ -23,7 +35,7 @@ def build_session(
     """Start a session: on this machine if ``local_cores`` is given, else where it was submitted."""
     builder = SparkSession.builder.appName("brickyard")
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 

@@ -25,8 +25,12 @@ def save_table(df: DataFrame, prefix: str, suffix: str, folder: str | None = Non
     if not re.fullmatch(SUFFIX_PATTERN, suffix):
         raise ValueError(f"A table suffix is made of letters, digits and underscores: {suffix!r}")
     name = f"{prefix}_{suffix}"
-    location = {"path": f"{folder}/{name}"} if folder else {}
-    df.write.format("parquet").mode("overwrite").options(**location).saveAsTable(name)
+    writer = df.write.format("parquet").mode("overwrite")
+    if folder:
+        # The catalog would take a relative path as lying inside the warehouse.
+        _, path = locate(df.sparkSession, f"{folder}/{name}")
+        writer = writer.option("path", path.toString())
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -74,8 +78,13 @@ class PartitionedTable:
         """Rewrite the partitions that ``changes`` touches as ``combine(their stored rows)``.
 
         Swapping partitions is not atomic, so the new rows are first saved beside the table. If the
-        application dies during the swap, the next merge finishes it from that copy.
+        application dies during the swap, the next merge finishes it from that copy. ``combine``
+        must therefore leave rows that already hold the changes as they are.
         """
+        if not exists(self.spark, self.path):
+            self.replace(combine(self.read()).hint("rebalance", *self.partitions))
+            return
+
         filesystem, markers = locate(self.spark, f"{self.path}.pending/*/{_SAVED}")
         for marker in [status.getPath() for status in filesystem.globStatus(markers) or []]:
             self._swap_in(marker.getParent().toString())

@@ -41,6 +41,7 @@ SCHEMAS = {
 }
 
 _MAX_BROADCAST_BYTES = 4 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,7 +60,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
+    if size_in_bytes(spark, table_path(data_dir, name)) >= cores * _SMALLEST_SPLIT_BYTES:
         return documents
     return documents.repartition(cores, documents.columns[0])
 
@@ -72,6 +73,7 @@ def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read the files that land in a table's folder as a stream, with the table's schema."""
+    """Read a table's files as a stream with its schema, including files that land later."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
-    return reader.parquet(table_path(data_dir, name))
+    # Given as a pattern, the table may also be a single file, or not exist yet.
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))

@@ -56,13 +56,13 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """``location`` as an absolute URI, resolved the way Spark's readers resolve it."""
-    filesystem, path = locate(spark, location)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
+def as_uri(spark: SparkSession, location: str) -> str:
+    _, path = locate(spark, location)
+    return path.toUri().toASCIIString()
 
 
 def locate(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location."""
+    """The Hadoop file system of a location and its absolute path, as Spark's readers find them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(path)

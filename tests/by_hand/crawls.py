@@ -231,6 +231,31 @@ def rejected_pages(data):
     ]
 
 
+def _link_problem(data, listing, href, details):
+    if listing.site not in data.roots:
+        return "unknown_site"
+    if not _counts(listing):
+        return "no_pager" if pages.pager(listing.html) is None else "past_end"
+    if href is None:
+        return "no_href"
+    if not (fetch := details.get(_target(data, listing, href))):
+        return "no_page"
+    if listing.job == "flats":
+        return pages.flat_problem(fetch.html)
+    return None if pages.parameters_block(fetch.html) else "no_parameters"
+
+
+def lost_links(data):
+    for job in LISTING_PATHS:
+        details = _details(data, job)
+        for page, listing in _listings(data, job).items():
+            cards = [(card[0], card[2]) for card in pages.cards(listing.html)]
+            for pos, href in enumerate(_hrefs(listing)) if job == "flats" else cards:
+                problem = page[2] is not None and _link_problem(data, listing, href, details)
+                if problem:
+                    yield job, *page, pos, href, problem
+
+
 def run_counts(data):
     totals = defaultdict(Counter)
     for job in LISTING_PATHS:

@@ -15,7 +15,8 @@ SAMPLES = os.environ.get("TEST_SAMPLES", "sf0.01,awkward").split(",")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
+        # The optimizing compiler never pays for itself on tables this small.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -94,6 +94,7 @@ WORKED_BY_HAND = {
     frontier.complex_walk_stops: plain_crawls.complex_walk_stops,
     audit.crawl_completeness: plain_crawls.crawl_completeness,
     audit.rejected_pages: plain_crawls.rejected_pages,
+    audit.lost_links: plain_crawls.lost_links,
     audit.run_counts: plain_crawls.run_counts,
     links.flat_link_depth: plain_crawls.flat_link_depth,
 }

@@ -14,7 +14,7 @@ from brickyard.operators.keyed import broadcast_if_small, first_places, latest,
 from brickyard.operators.naming import latinize_columns, name_keys, unique_names
 from brickyard.operators.proximity import contiguous_areas, nearest_neighbours
 from brickyard.operators.quantiles import exact_quantiles
-from brickyard.operators.reshape import flatten_nested, settle_types, widen_attributes
+from brickyard.operators.reshape import flatten_nested, widen_attributes, widen_leaves, with_leaves
 from tests.by_hand.batches import column_names
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -95,17 +95,21 @@ def test_labels_beyond_the_column_limit_are_kept_as_json(spark):
     assert second == (4, None)
 
 
-def test_widen_attributes_takes_given_keys(spark):
+def test_widen_attributes_finds_keys_or_takes_given_ones(spark):
     df = spark.createDataFrame([(1, {"a": "x", "b": "y"})], "id int, m map<string,string>")
+    assert widen_attributes(df, "m").columns == ["id", "a", "b"]
     assert widen_attributes(df, "m", ["b", "c"]).first().asDict() == {"id": 1, "b": "y", "c": None}
 
 
-def test_variant_columns_get_the_narrowest_type(spark):
-    rows = [("1", "1", "1", "null", "[1]"), ("null", "0.5", '"a"', None, "true")]
-    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
-    settled = settle_types(df.withColumns({name: F.parse_json(name) for name in df.columns}))
+def test_leaves_get_the_narrowest_type(spark):
+    documents = [
+        {"a": 1, "b": 1, "c": 1, "d": None, "e": [1]},
+        {"a": None, "b": 0.5, "c": "a", "e": True},
+    ]
+    df = spark.createDataFrame([(json.dumps(each),) for each in documents], "text string")
+    settled = widen_leaves(with_leaves(df, F.parse_json("text"), []))
     assert [kind for _, kind in settled.dtypes] == ["bigint", "double", *["string"] * 3]
-    assert rows_of(settled) == [(1, 1.0, "1", None, "[1]"), (None, 0.5, "a", None, "true")]
+    assert_same_rows(settled, [(1, 1.0, "1", None, "[1]"), (None, 0.5, "a", None, "true")])
 
 
 @pytest.mark.parametrize("max_band_rows", [1_000_000, 10])

@@ -34,9 +34,9 @@ def test_pages_are_parsed_once_and_html_is_never_shuffled(spark, small, name, ca
     assert final_plan(entries).count("MapInArrow") == 2
 
 
-def test_a_table_with_enough_splits_is_parsed_where_it_is_read(spark, small, configure, capsys):
+def test_a_table_with_enough_splits_is_parsed_where_it_is_read(spark, small, monkeypatch, capsys):
     assert shuffled_columns(flat_description(spark, small), capsys)
-    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    monkeypatch.setattr("brickyard.sources.tables._SMALLEST_SPLIT_BYTES", 1000)
     assert not shuffled_columns(flat_description(spark, small), capsys)
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -115,6 +116,11 @@ def test_save_table_replaces_rows_and_schema(spark, output):
         save_table(spark.range(1), "t", "../a", output)
 
 
+def test_a_relative_table_folder_is_not_put_in_the_warehouse(spark, tmp_path):
+    save_table(spark.range(1), "t", "relative", os.path.relpath(tmp_path))
+    assert list((tmp_path / "t_relative").glob("*.parquet"))
+
+
 def test_a_second_restart_writes_no_batch_and_adds_no_row(spark, crawl, tmp_path):
     output = tmp_path / "out"
     first = rows_of(resume.flats_resume_run(spark, crawl, str(output)))

@@ -21,6 +21,7 @@ from tests.builders import (
     listing,
     moment,
     offer,
+    write_tables,
 )
 from tests.support import assert_same_rows
 
@@ -157,6 +158,6 @@ def test_prices_are_remembered_and_no_alert_is_raised_twice(spark, deliver, outp
 
 
 def test_watching_from_the_command_line(spark, tmp_path, output):
-    land(tmp_path, "batch_files", [batch(1, "a")])
+    write_tables(tmp_path, batch_files=[batch(1, "a")])
     assert cli.main(["--data", str(tmp_path), "watch", "complexes", "--output", output]) == 0
     assert upserts.current_complexes(spark, output).count() == 1
