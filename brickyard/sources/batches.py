@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brickyard.operators.keyed import latest, lookup
 from brickyard.operators.validation import first_reason
-from brickyard.sources.files import keyed_path, path_value, read_files, write_files
+from brickyard.sources.files import can_write_files, keyed_path, path_value, read_files, write_files
 from brickyard.sources.tables import CRAWL, PAGE, read_documents
 from brickyard.workspace import checkpoint
 
@@ -37,16 +37,26 @@ def read_batch_folder(spark: SparkSession, folder: str, job: str) -> DataFrame:
     )
 
 
-def write_batches(objects: DataFrame, folder: str, job: str, pages: DataFrame | None = None) -> int:
-    """Write each page's ``text`` objects as one JSON array in ``pos`` order; count the files.
+def write_batches(
+    objects: DataFrame, folder: str, job: str, pages: DataFrame | None = None
+) -> None:
+    """Write each page's ``text`` objects as one JSON array in ``pos`` order.
 
-    Those of ``pages`` that have no objects get ``[]``. Only the pages written are replaced.
+    Those of ``pages`` that have no objects get ``[]``. Only the pages written are replaced. On
+    storage that only Hadoop reaches, each batch is the one file in a folder that bears its name.
     """
+    spark, folder = objects.sparkSession, f"{folder}/job={job}"
     if pages is not None:
         objects = objects.unionByName(pages.select(*PAGE), allowMissingColumns=True)
-    path = keyed_path(*CRAWL, file_name=F.format_string(FILE_NAMES[job], "page_num"))
-    parts = objects.select(path.alias("path"), "pos", "text")
-    return write_files(parts, f"{folder}/job={job}", "[", ",\n", "]")
+    file_name = F.format_string(FILE_NAMES[job], "page_num")
+    if can_write_files(spark, folder):
+        parts = objects.withColumn("path", keyed_path(*CRAWL, file_name=file_name))
+        write_files(parts, folder, "[", ",\n", "]")
+        return
+    members = "coalesce(listagg(text, ',') WITHIN GROUP (ORDER BY pos), '')"
+    batches = objects.groupBy(*CRAWL, file_name.alias("file_name"))
+    writer = batches.agg(F.expr(f"concat('[', {members}, ']') AS value")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*CRAWL, "file_name").text(folder)
 
 
 def parse_batches(files: DataFrame) -> DataFrame:

@@ -218,6 +218,22 @@ def test_writing_a_page_again_replaces_only_that_page(spark, tmp_path):
     assert '"Ссылка":"/д"' in path.read_text("utf-8")
 
 
+def test_batches_are_written_to_storage_that_only_hadoop_reaches(spark, tmp_path):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.remote.link./out", tmp_path.as_uri())
+
+    def write(rows, empty_pages=()):
+        tables = [frame(spark, "complex_records", each) for each in (rows, empty_pages)]
+        return batch_files.save_as_batches(COMPLEXES, tables[0], "viewfs://remote/out", tables[1])
+
+    write([complex_("/old"), complex_("/z", site="", pos=2), complex_("/a", site="", pos=10)])
+    files = write([complex_("/new")], [complex_("/x"), complex_("/x", site="a+b/%", page_num=7)])
+    assert_same_rows(
+        files.selectExpr("site", "page_num", "variant_get(get(objects, 0), '$.Ссылка', 'string')"),
+        [(SITE, 1, "/new"), ("", 1, "/z"), ("a+b/%", 7, None)],
+    )
+
+
 def test_exporting_a_day_again_replaces_only_that_day(spark, crawl, tmp_path):
     def export(*rows):
         records = frame(spark, "flat_records", rows)
