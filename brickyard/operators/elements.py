@@ -38,7 +38,7 @@ _SELECTOR = re.compile(
     r"(?P<tag>\w+)(?:\.(?P<token>[\w-]+)|#(?P<id>[\w-]+)"
     r'|\[(?P<name>[\w-]+)(?:="(?P<whole>.*)"|\*="(?P<part>.*)")?\])?'
 )
-_BYTES_PER_INDEX = 1 << 20
+_BYTES_PER_INDEX = 4 << 20
 
 
 class Capture(ABC):

@@ -108,8 +108,8 @@ def _commonest_keys(df: DataFrame, maps: list[Column], limit: int) -> list[list[
 def with_leaves(df: DataFrame, document: Column, keep: Sequence[Column | str]) -> DataFrame:
     """Select ``keep`` and ``leaves``: each dotted path through a JSON object with its value.
 
-    Objects are opened to any depth and everything else is a leaf. The result is staged, and a
-    further pass is made only while some record is nested deeper than the passes so far reached.
+    Objects are opened to any depth and everything else is a leaf. The result is staged. Only the
+    records nested deeper than one pass reaches get another, and each pass goes deeper.
     """
 
     def children(leaf: Column) -> Column:
@@ -126,12 +126,14 @@ def with_leaves(df: DataFrame, document: Column, keep: Sequence[Column | str]) -
     nested = F.exists("leaves", lambda leaf: as_members(leaf.value).isNotNull())
     root = F.struct(F.lit(None).cast("string").alias("path"), document.alias("value"))
     df = df.select(*keep, F.array(root).alias("leaves"))
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
+    finished = []
+    while not finished or df.count():
+        for _ in range(_LEVELS_PER_PASS * (len(finished) + 1)):
             df = df.withColumn("leaves", opened)
         df = stage(df.withColumn("nested", nested))
-        if not df.where("nested").count():
-            return df.drop("nested")
+        finished.append(df.where("NOT nested"))
+        df = df.where("nested")
+    return union_batches(*finished).drop("nested")
 
 
 def widen_leaves(

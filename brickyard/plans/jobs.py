@@ -18,11 +18,11 @@ from brickyard.extract.listings import (
     link_rows,
 )
 from brickyard.operators.elements import Field, extract_fields
-from brickyard.operators.keyed import broadcast_if_small, lookup
+from brickyard.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from brickyard.operators.validation import first_reason
 from brickyard.records import complexes, flats
 from brickyard.sources.archive import extract_current, read_listings
-from brickyard.sources.tables import DETAIL, PAGE, PLACE, read_documents, read_sites
+from brickyard.sources.tables import CRAWL, DETAIL, PAGE, PLACE, read_documents, read_sites
 
 
 @dataclass(frozen=True)
@@ -108,9 +108,15 @@ def listed_links(pages: DataFrame) -> DataFrame:
 
 
 def linked_fetches(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """Only the detail fetches that ``pages`` link to, so that a partial run parses no others."""
-    wanted = broadcast_if_small(listed_links(pages).select(*DETAIL).distinct())
-    return details.join(wanted, list(DETAIL), "left_semi")
+    """Narrow the detail fetches to what ``pages`` need, so that a partial run parses fewer.
+
+    If there are too many links to broadcast, whole crawls are kept: that spares a shuffle of HTML.
+    """
+    links = listed_links(pages)
+    if links.count() <= MAX_BROADCAST_ROWS:
+        return details.join(F.broadcast(links.select(*DETAIL)), list(DETAIL), "left_semi")
+    crawls = broadcast_if_small(pages.select(*CRAWL).distinct())
+    return details.join(crawls, list(CRAWL), "left_semi")
 
 
 def join_details(

@@ -81,6 +81,8 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.stack[-1].children.append(None)
 
+    handle_decl = handle_comment
+
     def handle_data(self, data):
         parent = self.stack[-1]
         if parent.tag in ("script", "style"):

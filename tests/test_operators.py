@@ -101,6 +101,12 @@ def test_widen_attributes_finds_keys_or_takes_given_ones(spark):
     assert widen_attributes(df, "m", ["b", "c"]).first().asDict() == {"id": 1, "b": "y", "c": None}
 
 
+def test_one_very_deep_record_is_opened_to_the_bottom(spark):
+    df = spark.createDataFrame([('{"a":' * 100 + "1" + "}" * 100,), ('{"b":2}',)], "text string")
+    paths = with_leaves(df, F.parse_json("text"), []).select("leaves.path")
+    assert_same_rows(paths, [([".".join("a" * 100)],), (["b"],)])
+
+
 def test_leaves_get_the_narrowest_type(spark):
     documents = [
         {"a": 1, "b": 1, "c": 1, "d": None, "e": [1]},

@@ -135,6 +135,11 @@ def test_a_second_restart_writes_no_batch_and_adds_no_row(spark, crawl, tmp_path
     assert file_times(output / "batches") == written
 
 
+def test_a_run_with_too_many_links_to_broadcast_is_still_whole(spark, crawl, output, monkeypatch):
+    monkeypatch.setattr("brickyard.plans.jobs.MAX_BROADCAST_ROWS", 1)
+    assert requests.requested_runs(spark, crawl, output).first().records == 3
+
+
 def test_running_again_replaces_only_that_output(spark, crawl, output):
     def run(limit, suffix, on=1):
         return requests.run_job(spark, crawl, "flats", SITE, day(on), limit, suffix, output).first()
