@@ -106,5 +106,7 @@ def write_tables(folder: Path, **tables) -> str:
 
 def land(folder: Path, name: str, rows) -> None:
     """Add one more file to a table that is read as a stream."""
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(name, rows), folder / f"{name}.parquet" / f"{next(_ids)}.parquet")
+    draft = folder / f"{name}.parquet" / ".draft"
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(name, rows), draft)
+    draft.rename(draft.with_name(f"{next(_ids)}.parquet"))

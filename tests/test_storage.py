@@ -25,6 +25,7 @@ from brickyard.plans.jobs import COMPLEXES, FLATS
 from brickyard.records.complexes import publish_complexes
 from brickyard.sources import archive
 from brickyard.sources.batches import read_batch_folder
+from brickyard.sources.files import read_files, write_files
 from brickyard.sources.stored import PartitionedTable, save_table
 from brickyard.sources.tables import PAGE, PLACE, read_sites, read_table
 from tests.builders import (
@@ -116,6 +117,12 @@ def test_save_table_replaces_rows_and_schema(spark, output):
         save_table(spark.range(1), "t", "../a", output)
 
 
+def test_a_prefix_may_name_a_database(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS housing")
+    save_table(spark.range(2), "housing.flats", "town_20240101")
+    assert spark.table("housing.flats_town_20240101").count() == 2
+
+
 def test_a_relative_table_folder_is_not_put_in_the_warehouse(spark, tmp_path):
     save_table(spark.range(1), "t", "relative", os.path.relpath(tmp_path))
     assert list((tmp_path / "t_relative").glob("*.parquet"))
@@ -223,6 +230,27 @@ def test_writing_a_page_again_replaces_only_that_page(spark, tmp_path):
     assert '"Ссылка":"/д"' in path.read_text("utf-8")
 
 
+def test_a_task_that_dies_in_mid_file_leaves_the_old_file_whole(spark, output, monkeypatch):
+    def write(text):
+        parts = spark.range(3).selectExpr("'a/b.txt' AS path", "id AS pos", f"'{text}' AS text")
+        write_files(parts, output)
+
+    def dying_groups(rows, key):
+        def first_row_only():
+            yield next(rows)
+            raise OSError("executor lost")
+
+        yield "a/b.txt", first_row_only()
+
+    write("x")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
+        patch.setattr("brickyard.sources.files.groupby", dying_groups)
+        write("y")
+    assert rows_of(read_files(spark, output).select("text")) == [("xxx",)]
+    write("y")
+    assert rows_of(read_files(spark, output).select("text")) == [("yyy",)]
+
+
 def test_batches_are_written_to_storage_that_only_hadoop_reaches(spark, tmp_path):
     mounts = spark._jsc.hadoopConfiguration()
     mounts.set("fs.viewfs.mounttable.remote.link./out", tmp_path.as_uri())

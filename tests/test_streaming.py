@@ -157,6 +157,18 @@ def test_prices_are_remembered_and_no_alert_is_raised_twice(spark, deliver, outp
     )
 
 
+def test_a_live_query_picks_up_a_table_that_does_not_exist_yet(spark, tmp_path, output):
+    files = read_stream(spark, str(tmp_path), "batch_files")
+    query = monitors.watch_batch_progress(files, output, interval="200 milliseconds")
+    try:
+        for page in (1, 2):
+            land(tmp_path, "batch_files", [batch(page, "a")])
+            query.processAllAvailable()
+            assert monitors.batch_progress(spark, output).first().pages == page
+    finally:
+        query.stop()
+
+
 def test_watching_from_the_command_line(spark, tmp_path, output):
     write_tables(tmp_path, batch_files=[batch(1, "a")])
     assert cli.main(["--data", str(tmp_path), "watch", "complexes", "--output", output]) == 0
