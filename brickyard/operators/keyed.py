@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A Bloom filter has at most this many 64-bit words, however many keys it stands for.
+_FILTER_WORDS = 1 << 21
+
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` per key. Each task shuffles one row per key."""
@@ -49,6 +52,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, ["key_hash", *keys], how).drop("key_hash")
 
 
+def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may be in ``table`` and those that aren't.
+
+    The keys of ``table`` are folded into a Bloom filter of bounded size, which is broadcast. Only
+    the first part needs an exact join, so wide rows that match nothing stay where they were read.
+    About one stranger in a hundred passes at ten million keys; more keys only let more through.
+    """
+    word, bits = _filter_place(keys)
+    summary = table.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    unset = F.bitwise_not("filter_bits").bitwiseAND(bits)
+    passes = (word == F.col("filter_word")) & (unset == 0)
+    return tuple(rows.join(F.broadcast(summary), passes, how) for how in ("semi", "anti"))
+
+
+def _filter_place(keys: Sequence[str]) -> tuple[Column, Column]:
+    """The word of a Bloom filter that stands for a key, and three bits in that word."""
+    key_hash = F.xxhash64(*keys)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(key_hash, shift))
+        for shift in (40, 46, 52)
+    )
+    return key_hash.bitwiseAND(_FILTER_WORDS - 1), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def _six_bits(value: Column, shift: int) -> Column:
+    return F.shiftright(value, shift).bitwiseAND(63).cast("int")
+
+
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows out to all tasks before each row fans out into much more work.
 

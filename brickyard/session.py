@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -40,6 +41,22 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, then give the caller's own values back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
     """Run independent Spark work at once, so that one piece fills the cores another leaves idle."""
     with ThreadPoolExecutor() as pool:

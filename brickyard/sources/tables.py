@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.workspace import size_in_bytes
+from brickyard.workspace import is_smaller
 
 # A crawl is one site on one day. These are the keys of a crawl, of one of its listing pages, of a
 # place on such a page, and of a detail page.
@@ -53,22 +53,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of HTML or JSON texts so that every core takes part in parsing it.
+    """Read a table of HTML or JSON texts so that every core takes part in parsing it."""
+    documents = read_table(spark, data_dir, name)
+    return fill_cores(documents, table_path(data_dir, name), documents.columns[0])
+
 
-    Such text compresses so well that a modest table has fewer splits than the cluster has cores.
+def fill_cores(texts: DataFrame, location: str, key: str) -> DataFrame:
+    """Deal the ``texts`` read from ``location`` out by ``key``, if they would leave cores idle.
+
+    Text compresses so well that a modest table has fewer splits than the cluster has cores.
     Only then is it shuffled; a large table is parsed where it is read.
     """
-    documents = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, table_path(data_dir, name)) >= cores * _SMALLEST_SPLIT_BYTES:
-        return documents
-    return documents.repartition(cores, documents.columns[0])
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    is_modest = is_smaller(texts.sparkSession, location, cores * _SMALLEST_SPLIT_BYTES)
+    return texts.repartition(cores, key) if is_modest else texts
 
 
 def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known sites with their root addresses, marked for broadcast if the table is small."""
     sites = read_table(spark, data_dir, "sites")
-    is_small = size_in_bytes(spark, table_path(data_dir, "sites")) <= _MAX_BROADCAST_BYTES
+    is_small = is_smaller(spark, table_path(data_dir, "sites"), _MAX_BROADCAST_BYTES)
     return F.broadcast(sites) if is_small else sites
 
 

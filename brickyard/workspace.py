@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Every file and folder counts as this much at least, so that many small ones end a listing too.
+_LEAST_ENTRY_BYTES = 64 << 10
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -51,9 +54,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
+def is_smaller(spark: SparkSession, location: str, limit: int) -> bool:
+    """Whether a file or folder holds under ``limit`` bytes. Listing stops at the limit."""
     filesystem, path = locate(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    waiting = [path]
+    while waiting:
+        entries = filesystem.listStatusIterator(waiting.pop())
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isDirectory():
+                waiting.append(entry.getPath())
+            limit -= max(entry.getLen(), _LEAST_ENTRY_BYTES)
+            if limit <= 0:
+                return False
+    return True
 
 
 def as_uri(spark: SparkSession, location: str) -> str:
