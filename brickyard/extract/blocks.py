@@ -3,16 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from brickyard.functions.maps import zip_to_map
 from brickyard.operators.elements import (
     Capture,
     Count,
-    Every,
     Field,
     First,
+    Labelled,
     Record,
-    Text,
     extract_fields,
 )
 from brickyard.operators.validation import first_reason
@@ -35,8 +34,8 @@ def labelled_values(
 ) -> Field:
     """A map from unstripped labels to values, paired by position inside the first ``block``."""
     return Field(
-        First(block, Record(labels=Every(label, Text()), values=Every(value, capture))),
-        lambda found: zip_to_map(found["labels"], decode_values(found["values"])),
+        First(block, Labelled(label, value, capture)),
+        lambda pairs: F.map_from_arrays(pairs["label"], decode_values(pairs["value"])),
     )
 
 

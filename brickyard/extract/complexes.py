@@ -4,26 +4,30 @@ Each labelled parameter has an extractor. A field is all or nothing: if a needed
 that field is null and the others are unaffected.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.extract.blocks import labelled_values, per_fetch, required_blocks
+from brickyard.extract.blocks import per_fetch, required_blocks
 from brickyard.functions.maps import bind, zip_to_map
 from brickyard.functions.measures import star_score
 from brickyard.functions.text import squash, strip
 from brickyard.operators.elements import (
     Attribute,
+    Capture,
     Count,
     Every,
     Field,
     First,
+    Labelled,
     Record,
     Text,
     extract_fields,
 )
+from brickyard.session import session_settings
 from brickyard.sources.archive import extract_current
 from brickyard.sources.tables import CRAWL, DETAIL, read_documents
 
@@ -34,7 +38,11 @@ _EM_DASH = "—"
 
 
 class Extractor(NamedTuple):
-    """Fills ``column`` by applying ``field`` to the value of one labelled parameter."""
+    """Fills ``column`` by applying ``field`` to the value of one labelled parameter.
+
+    A failed cast, a missing item or a division by zero in it gives null, and fails no job. It
+    must not raise on purpose, as ``raise_error`` does.
+    """
 
     column: str
     field: Field
@@ -151,20 +159,29 @@ COMPLEX_FIELDS = {
 def apply_extractors(
     pages: DataFrame, extractors: Mapping[str, Extractor], **page_fields: Field
 ) -> DataFrame:
-    """Replace ``html`` by a column per extractor and page field, and the page's ``labels``."""
-    captures = dict.fromkeys(extractor.field.capture for extractor in extractors.values())
-    slots = {capture: f"slot_{number}" for number, capture in enumerate(captures)}
-    value = Record(**{slot: capture for capture, slot in slots.items()})
-    parameters = labelled_values(_PARAMETERS, "div.name", "div.value", value)
+    """Replace ``html`` by a column per extractor and page field, and the ``labels`` found."""
+    labels_of = defaultdict(list)
+    for label, extractor in extractors.items():
+        labels_of[extractor.field.capture].append(label)
+    slots = {capture: f"slot_{number}" for number, capture in enumerate(labels_of)}
+    parameters = {slots[each]: _parameters(each, labels) for each, labels in labels_of.items()}
+
+    def captured(label: str, capture: Capture) -> Column:
+        pairs = F.col(slots[capture])
+        return F.get(pairs, F.array_position(pairs["label"], label).cast("int") - 1)["value"]
+
     columns = {
-        column: field.decode(F.col("parameters")[label][slots[field.capture]])
+        column: field.decode(captured(label, field.capture))
         for label, (column, field) in extractors.items()
     }
-    return (
-        extract_fields(pages, {"parameters": parameters, **page_fields})
-        .withColumns({**columns, "labels": F.map_keys("parameters")})
-        .drop("parameters")
-    )
+    columns["labels"] = F.concat(*[F.col(slot)["label"] for slot in parameters])
+    found = extract_fields(pages, parameters | page_fields)
+    with session_settings(pages.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return found.withColumns(columns).drop(*parameters)
+
+
+def _parameters(capture: Capture, labels: Sequence[str] = ()) -> Field:
+    return Field(First(_PARAMETERS, Labelled("div.name", "div.value", capture, labels)))
 
 
 def extract_complexes(pages: DataFrame) -> DataFrame:
@@ -217,14 +234,8 @@ def extractor_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complex_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled parameter of every fetched complex page, also those with no extractor."""
-
-    def numbered(texts: Column) -> Column:
-        return F.transform(texts, lambda text, pos: F.struct(pos.alias("pos"), text.alias("text")))
-
-    field = labelled_values(_PARAMETERS, "div.name", "div.value", Text(), numbered)
-    return _entries(per_fetch(_fetches(spark, data_dir), parameters=field), "parameters").select(
-        "fetch_id", F.col("key").alias("label"), "value.pos", squash("value.text").alias("value")
-    )
+    pages = per_fetch(_fetches(spark, data_dir), parameters=_parameters(Text()))
+    return pages.select("fetch_id", F.inline("parameters")).withColumn("value", squash("value"))
 
 
 def expert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

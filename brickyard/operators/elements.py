@@ -14,7 +14,7 @@ and ``tag[name*="part"]``. They match descendants at any depth, in document orde
 import re
 import sys
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -165,6 +165,33 @@ class Count(_Search):
         return pa.array(stops - starts, pa.int32())
 
 
+class Labelled(Capture):
+    """The values that pair with a label by position: ``label``, ``pos`` and a captured ``value``.
+
+    The last of a repeated label wins. Pairing comes first, so that nothing else is ever captured.
+    """
+
+    def __init__(self, label: str, value: str, capture: Capture, only: Collection[str] = ()):
+        self.searches, self.capture, self.only = (Count(label), Count(value)), capture, list(only)
+        pair = T.StructType().add("label", "string").add("pos", "integer")
+        self.data_type = T.ArrayType(pair.add("value", capture.data_type))
+
+    def read(self, index, elements):
+        found = [search._search(index, elements) for search in self.searches]
+        counts = np.minimum(*(stops - starts for _, starts, stops in found))
+        pos, offsets = expand_ranges(np.zeros_like(counts), counts)
+        owner = np.repeat(np.arange(len(elements)), counts)
+        labels, values = (matches[starts[owner] + pos] for matches, starts, _ in found)
+        texts = Text().read(index, labels)
+        keys = owner * len(texts) + texts.dictionary_encode().indices.to_numpy()
+        last = np.sort(len(keys) - 1 - np.unique(keys[::-1], return_index=True)[1])
+        if self.only:
+            last = last[pc.is_in(texts.take(last), pa.array(self.only)).to_numpy(False)]
+        pairs = texts.take(last), pos[last].astype(np.int32), self.capture.read(index, values[last])
+        pairs = pa.StructArray.from_arrays(pairs, ["label", "pos", "value"])
+        return pa.ListArray.from_arrays(np.searchsorted(last, offsets), pairs)
+
+
 class Field(NamedTuple):
     """A capture and the Spark expression that turns what it caught into a value."""
 

@@ -4,9 +4,9 @@ The pages are cut into one sequence of tags, each followed by a run of text. An
 place of its start tag, and it holds everything up to the place in ``ends``. Searching inside
 elements is then a binary search, done for the whole batch at once.
 
-Broken markup is repaired by these rules: void elements hold nothing; a new ``p`` or ``li`` closes
-an open one; an end tag closes back to its match and is ignored without one; the end of the page
-closes everything. Comments, scripts and styles hold neither elements nor text.
+Broken markup is repaired by these rules: void and self-closed elements, scripts too, hold nothing;
+a new ``p`` or ``li`` closes an open one; an end tag closes back to its match and is ignored without
+one; the end of the page closes everything. Comments, scripts and styles hold no elements or text.
 """
 
 import html
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 _MARKUP = re.compile(
     rb"""<(?:
-        (script|style)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
+        (script|style)(?=[\s/>]) (?!(?:[^>]*[\s"'])?/>) .*? (?:</\1\s*>|\Z)
       | !-- .*? (?:-->|\Z)
       | (?P<slash>/?) (?P<name>[a-z\xff][^\s/>]*+)
         (?P<rest> [^>=]*+ (?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+ ) (?:>|(?P<cut>\Z))
@@ -141,9 +141,10 @@ class PageIndex:
                 name = tag["name"].lower()
                 if not tag["slash"]:
                     self._start_tags[name].append(tag_id)
-                if name not in _VOID and not _SELF_CLOSED.fullmatch(tag["rest"][-2:]):
+                is_empty = _SELF_CLOSED.fullmatch(tag["rest"][-2:])
+                if name not in _VOID and (not is_empty or name in _CLOSED_BY_SIBLING):
                     code = names.setdefault(name, len(names) + 1)
-                    tag_codes[tag_id] = -code if tag["slash"] else code
+                    tag_codes[tag_id] = -code if tag["slash"] or is_empty else code
         self.roots = np.flatnonzero(self._tag_ids == self._tag_ids[0])[:-1]
         self.ends = _match_ends(tag_codes[self._tag_ids])
 

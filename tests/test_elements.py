@@ -12,6 +12,7 @@ from brickyard.operators.elements import (
     Every,
     First,
     Fragments,
+    Labelled,
     Record,
     Text,
     read_pages,
@@ -21,6 +22,7 @@ from tests.by_hand.dom import parse
 
 PIECES = [
     *"<div> </div> <DIV> </DIV> <p> </p> <li> </li> <b> </b> </a> <br> </br> <br/> <b/>".split(),
+    *["<p/>", "<LI />", '<script src="x"/>', "<style/>"],
     '<div class="x  y">',
     "<div class=x>",
     "<div CLASS='y x' id=k>",
@@ -87,6 +89,23 @@ def test_deep_nesting_and_stray_end_tags_take_linear_time():
     ]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(markup, max_size=4))
+def test_labels_pair_with_values_as_in_a_dict(pages):
+    for pairs, root in zip(read(Labelled("p", "div", Text()), *pages), map(parse, pages), strict=True):
+        labels, values = ([each.text for each in root.every(tag)] for tag in ("p", "div"))
+        expected = dict(zip(labels, enumerate(values), strict=False))
+        assert len(pairs) == len(expected)
+        assert {pair["label"]: (pair["pos"], pair["value"]) for pair in pairs} == expected
+
+
+@pytest.mark.parametrize("label_each, runs", [("", 200_000), ("<b>x</b>", 1)])
+def test_only_the_winning_one_of_nested_values_is_captured(label_each, runs):
+    page = "<b>x</b>" + f"{label_each}<div>y" * 200_000
+    ((pair,),) = read(Labelled("b", "div", Fragments()), page)
+    assert pair["value"] == ["y"] * runs
+
+
 def test_unsupported_selectors_are_refused():
     with pytest.raises(ValueError, match="Unsupported selector"):
         Count("div > p")

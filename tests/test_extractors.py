@@ -39,6 +39,12 @@ def test_a_failing_extractor_voids_only_its_own_field(fetches):
     )
 
 
+def test_a_plain_cast_that_fails_does_not_fail_the_job(spark, fetches):
+    strict = {"Лифтов": Extractor("lifts", Field(Text(), lambda text: text.cast("int")))}
+    assert_same_rows(apply_extractors(fetches, strict).select("lifts"), [(4,), (None,), (None,)])
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_outcomes_are_counted_for_any_table_of_extractors(fetches):
     outcomes = count_outcomes(fetches, OWN_EXTRACTORS).drop("site", "snapshot_date")
     assert_same_rows(outcomes, [("Класс", 2, 0, 1), ("Лифтов", 1, 1, 1)])
