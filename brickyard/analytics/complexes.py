@@ -1,23 +1,27 @@
 """Complexes over time and in space, their builders, and their flats."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyard.analytics.calendar import item_history
+from brickyard.analytics.calendar import item_history, site_calendar
 from brickyard.functions.measures import position
 from brickyard.functions.text import strip
 from brickyard.operators.keyed import broadcast_if_small, lookup
 from brickyard.operators.proximity import contiguous_areas, nearest_neighbours
+from brickyard.operators.quantiles import exact_quantiles
 from brickyard.operators.reshape import union_batches
 from brickyard.records.typed import (
     COMPLEX_NAME,
     ITEM,
+    area,
     due_date,
     first_listed,
     last_known,
     main_text,
+    price,
 )
 from brickyard.sources.tables import CRAWL, DETAIL, read_table
+from brickyard.workspace import checkpoint
 
 # The fields whose changes are logged, and where a record keeps each.
 WATCHED_FIELDS = {
@@ -100,25 +104,64 @@ def _complex_dates(flats: DataFrame, complexes: DataFrame) -> DataFrame:
     return days.select(*CRAWL, F.max("day").over(up_to_now).alias("complex_date"))
 
 
-def flats_with_complex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each offer what was known about its complex on that day.
+def attach_complexes(flats: DataFrame, complexes: DataFrame, **columns: Column) -> DataFrame:
+    """Each offer with its ``columns`` and what was known about its complex on that day.
 
     Flats name their complex only in words. Where several ``candidates`` bear the name, the one with
     the least url is shown.
     """
-    flats = read_table(spark, data_dir, "flat_records")
-    complexes = read_table(spark, data_dir, "complex_records")
     facts = F.expr("struct(url AS complex_url, builder.name AS builder_name, black, sales_status)")
     by_name = (
         first_listed(complexes, name=F.col("name"), facts=facts)
         .groupBy("site", F.col("snapshot_date").alias("complex_date"), "name")
         .agg(F.count("*").alias("candidates"), F.min_by("facts", "url").alias("facts"))
     )
-    offers = first_listed(flats, name=main_text(COMPLEX_NAME))
+    offers = first_listed(flats, name=main_text(COMPLEX_NAME), **columns)
     dated = lookup(offers, broadcast_if_small(_complex_dates(flats, complexes)), CRAWL)
     return lookup(dated, by_name, ["site", "complex_date", "name"]).selectExpr(
-        *DETAIL, "complex_date", "coalesce(candidates, 0) AS candidates", "facts.*"
+        *DETAIL, *columns, "complex_date", "coalesce(candidates, 0) AS candidates", "facts.*"
+    )
+
+
+def flats_with_complex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach to each offer its complex's builder, black list badge and sales status on that day."""
+    flats = read_table(spark, data_dir, "flat_records")
+    return attach_complexes(flats, read_table(spark, data_dir, "complex_records"))
+
+
+def complex_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how fast each complex sells: its stock, new and vanished flats and price per snapshot.
+
+    A flat is added or removed only if its site gained or lost it, not if it changed its complex.
+    ``absorption`` is the share of the complex's previous stock that was removed.
+    """
+    flats = read_table(spark, data_dir, "flat_records")
+    complexes = read_table(spark, data_dir, "complex_records")
+    offers = attach_complexes(flats, complexes, price_per_m2=price() / area())
+    offers = checkpoint(offers.select(*DETAIL, "complex_url", "price_per_m2"))
+    keys = [*CRAWL, "complex_url"]
+    day = F.col("snapshot_date")
+    was_offered = F.lag(day).over(item_history()).eqNullSafe(F.col("previous_date"))
+    stays = F.lead(day).over(item_history()).eqNullSafe(F.col("next_date"))
+    # Each offer counts on its own day, and as previous stock on the site's next day.
+    days = """stack(2, snapshot_date, previous_date IS NOT NULL, true, NOT was_offered,
+                       next_date, true, false, NOT stays)
+              AS (snapshot_date, has_previous, is_stock, moved)"""
+    movements = (
+        lookup(offers, site_calendar(flats), CRAWL, "inner")
+        .withColumns({"was_offered": was_offered, "stays": stays})
+        .selectExpr("site", "complex_url", days)
+        .dropna(subset=keys)
+        .groupBy(*keys, "has_previous")
+        .agg(
+            F.expr("count_if(is_stock) AS offers"),
+            F.expr("IF(has_previous, count_if(is_stock AND moved), NULL) AS added"),
+            F.expr("IF(has_previous, count_if(NOT is_stock AND moved), NULL) AS removed"),
+            F.expr("avg(int(moved)) FILTER (WHERE NOT is_stock) AS absorption"),
+        )
     )
+    medians = exact_quantiles(offers.dropna(), keys, "price_per_m2", {"median_per_m2": 0.5})
+    return movements.join(medians, keys, "left").drop("has_previous", "count", "mean")
 
 
 def located_complexes(records: DataFrame) -> DataFrame:

@@ -174,6 +174,32 @@ WINDOW offer AS (PARTITION BY o.site, o.snapshot_date, o.url)
 QUALIFY e.url IS NOT DISTINCT FROM min(e.url) OVER offer
 """
 
+COMPLEX_ABSORPTION_SQL = f"""
+WITH {_FLATS},
+stock AS (
+    SELECT site, snapshot_date, url, complex_url, price / area AS price_per_m2
+    FROM offers JOIN ({FLATS_WITH_COMPLEX_SQL}) USING (site, snapshot_date, url)
+    WHERE complex_url IS NOT NULL),
+today AS (
+    SELECT s.site, s.snapshot_date, complex_url, count(*) AS offers,
+           count(*) - count(o.url) AS added, median(price_per_m2) AS median_per_m2
+    FROM stock s JOIN calendar USING (site, snapshot_date)
+    LEFT JOIN offers o ON (o.site, o.snapshot_date, o.url) = (s.site, previous_date, s.url)
+    GROUP BY ALL),
+earlier AS (
+    SELECT s.site, next_date AS snapshot_date, complex_url, count(*) AS had,
+           count(*) - count(o.url) AS removed
+    FROM stock s JOIN calendar USING (site, snapshot_date)
+    LEFT JOIN offers o ON (o.site, o.snapshot_date, o.url) = (s.site, next_date, s.url)
+    GROUP BY ALL)
+SELECT site, snapshot_date, complex_url, coalesce(offers, 0) AS offers,
+       IF(previous_date IS NULL, NULL, coalesce(added, 0)) AS added,
+       IF(previous_date IS NULL, NULL, coalesce(removed, 0)) AS removed,
+       removed / had AS absorption, median_per_m2
+FROM today FULL JOIN earlier USING (site, snapshot_date, complex_url)
+JOIN calendar USING (site, snapshot_date)
+"""
+
 COMPLEX_CHANGE_LOG_SQL = f"""
 WITH cells AS (
     SELECT site, url, snapshot_date,
