@@ -4,7 +4,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, groupby, tee
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions.text import TRANSLITERATION, ascii_lower, transliterate
+from brickyard.operators.keyed import lookup
+from brickyard.operators.reshape import Layout, widen_attributes
+from brickyard.workspace import checkpoint
 
 # Tasks carry this code with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,17 +29,16 @@ def latin_name(key: str) -> str:
     return re.sub(_ILLEGAL_RUN, "_", key.translate(_TO_LATIN)) or "_"
 
 
-def unique_names(keys: Iterable[str]) -> list[str]:
+def unique_names(keys: Iterable[str]) -> Iterator[str]:
     """Name keys in turn. A name that is taken, ignoring case, gets the first free of _2, _3, ..."""
-    taken, names, suffixes = set(), [], defaultdict(lambda: 1)
+    taken, suffixes = set(), defaultdict(lambda: 1)
     for key in keys:
         name = wanted = latin_name(key)
         while name.lower() in taken:
             suffixes[wanted.lower()] += 1
             name = f"{wanted}_{suffixes[wanted.lower()]}"
         taken.add(name.lower())
-        names.append(name)
-    return names
+        yield name
 
 
 def latinize_columns(df: DataFrame, stable: Sequence[str] = ()) -> DataFrame:
@@ -50,29 +52,47 @@ def latinize_columns(df: DataFrame, stable: Sequence[str] = ()) -> DataFrame:
     return df.toDF(*[names[place] for place in range(len(keys))])
 
 
+def publish_cells(records: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """Replace the map ``cells`` by a column per key. The other columns get their names first."""
+    wide = widen_attributes(records, "cells", layout)
+    return wide.toDF(*unique_names(wide.columns))
+
+
 def name_keys(keys: DataFrame, scope: str) -> DataFrame:
     """Add ``column_name`` to the distinct ``source_key`` values of each ``scope``.
 
-    Only names that are equal but for case and numeric suffixes compete, so each such family is
-    named on its own.
+    A key can lose its name only if several keys want that name, or the same without some numeric
+    suffixes. Just those keys are named in turn, each such family by itself.
     """
-    legal = F.regexp_replace(transliterate("source_key"), _ILLEGAL_RUN, "_")
-    family = F.regexp_replace(ascii_lower(legal), r"(?:_[0-9]+)++\z", "")
+    legal = F.regexp_replace(transliterate("source_key"), rf"{_ILLEGAL_RUN}|\A\z", "_")
+    keys = checkpoint(keys.select(scope, "source_key", legal.alias("column_name")).distinct())
+    wanted = ascii_lower("column_name")
+    contested = keys.groupBy(scope, wanted.alias("stem")).count().where("count > 1")
+    suffixes = F.regexp_count(F.regexp_extract(wanted, r"(?:_[0-9]+)++\z", 0), F.lit("_"))
+    parts = F.regexp_count(wanted, F.lit("_")) + 1
+    stems = keys.withColumn("parts", F.explode(F.sequence(parts - suffixes, parts))).withColumn(
+        "stem", F.call_function("substring_index", wanted, F.lit("_"), F.col("parts"))
+    )
+    placed = (
+        lookup(stems, contested, [scope, "stem"])
+        .groupBy(*keys.columns)
+        .agg(F.expr("min(stem) FILTER (WHERE count > 1) AS family"))
+    )
 
-    def name_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def named_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        families = (list(members) for _, members in groupby(rows, itemgetter(scope, "family")))
-        named = (
-            {scope: row[scope], "source_key": row["source_key"], "column_name": name}
-            for members in families
-            for row, name in zip(members, unique_names(m["source_key"] for m in members))
-        )
-        return (pa.RecordBatch.from_pylist(part) for part in batched(named, 10_000))
+        for (place, _), members in groupby(rows, itemgetter(scope, "family")):
+            listed, to_name = tee(member["source_key"] for member in members)
+            for key, name in zip(listed, unique_names(to_name), strict=True):
+                yield {scope: place, "source_key": key, "column_name": name}
+
+    def name_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(pa.RecordBatch.from_pylist, batched(named_rows(batches), 10_000))
 
     return (
-        keys.select(scope, "source_key", family.alias("family"))
-        .distinct()
+        placed.where("family IS NOT NULL")
         .repartition(scope, "family")
         .sortWithinPartitions(scope, "family", "source_key")
         .mapInArrow(name_families, f"{scope} string, source_key string, column_name string")
+        .union(placed.where("family IS NULL").drop("family"))
     )

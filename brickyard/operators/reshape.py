@@ -1,8 +1,10 @@
 """Turning nested records with open sets of labels into flat, wide tables."""
 
+import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +13,13 @@ from pyspark.sql import types as T
 
 from brickyard.functions.maps import bind, zip_to_map
 from brickyard.functions.variants import as_members, is_number
-from brickyard.operators.keyed import first_places
 from brickyard.workspace import stage
 
-# Broken pages can yield any number of labels. A map's commonest keys become columns, and the rest
-# stay together in one more column, as JSON.
-MAX_COLUMNS_PER_MAP = 900
-OVERFLOW_KEY = "other_labels"
+# The keys of a map that are to become columns, each with its column's type.
+Layout = dict[str, str]
+
+# The types of columns made from JSON values. Each can hold all values of those before it.
+CELL_TYPES = ("bigint", "double", "string")
 
 _LEVELS_PER_PASS = 4
 
@@ -25,11 +27,11 @@ _LEVELS_PER_PASS = 4
 class _Node(NamedTuple):
     name: str
     prefix: str
-    value: Column
+    sql: str
     data_type: T.DataType
 
-    def child(self, key: str, data_type: T.DataType) -> "_Node":
-        return _Node(self.prefix + key, f"{self.prefix}{key}.", self.value[key], data_type)
+    def child(self, key: str, sql: str, data_type: T.DataType) -> "_Node":
+        return _Node(self.prefix + key, f"{self.prefix}{key}.", sql, data_type)
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -37,72 +39,103 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
-def widen_attributes(df: DataFrame, column: str, keys: Sequence[str] | None = None) -> DataFrame:
-    """Replace a map by one column per key: the given keys, or else all that occur."""
-    if keys is None:
-        return flatten_nested(df, prefixes={column: ""})
-    return df.select("*", *[df[column][key].alias(key) for key in keys]).drop(column)
+def widen_attributes(df: DataFrame, column: str, layout: Layout | None = None) -> DataFrame:
+    """Replace a map by one column per key: those of ``layout``, or else all that occur."""
+    layout = find_layout(df, column) if layout is None else layout
+    kept = [name for name in df.columns if name != column]
+    places = [f"kept_{place}" for place in range(len(kept))]
+    return (
+        df.select(*map(_quoted, kept), _values_in_order(F.col(_quoted(column)), layout))
+        .toDF(*places, "cells")
+        .selectExpr(*places, *[f"CAST(cells[{n}] AS {t})" for n, t in enumerate(layout.values())])
+        .toDF(*kept, *layout)
+    )
+
+
+def find_layout(df: DataFrame, column: str) -> Layout:
+    """All keys that a map has, in order. JSON values get the narrowest type that holds them all."""
+    return find_layouts(df, column, F.lit(0))[0]
+
+
+def find_layouts(df: DataFrame, column: str, table: Column) -> dict[Hashable, Layout]:
+    """The layout of a map for each value of ``table``, in one pass over ``df``."""
+    value_type = df.schema[column].dataType.valueType
+    entries = df.select(table.alias("table"), F.explode(_quoted(column)))
+    if isinstance(value_type, T.VariantType):
+        data_type = widest_type(type_rank(F.col("value")))
+    else:
+        data_type = F.lit(value_type.simpleString())
+    layouts = defaultdict(dict)
+    for name, key, found in sorted(entries.groupBy("table", "key").agg(data_type).collect()):
+        layouts[name][key] = found
+    return layouts
+
+
+def type_rank(value: Column) -> Column:
+    """The place of the first of ``CELL_TYPES`` that holds a JSON value; null for a JSON null."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind == "BIGINT", 0).when(is_number(value), 1).when(kind != "VOID", 2)
+
 
+def widest_type(rank: Column) -> Column:
+    return F.lit(list(CELL_TYPES))[F.coalesce(F.max(rank), F.lit(len(CELL_TYPES) - 1))]
 
-def flatten_nested(
-    df: DataFrame, prefixes: Mapping[str, str] | None = None, max_columns: int = MAX_COLUMNS_PER_MAP
-) -> DataFrame:
+
+def flatten_nested(df: DataFrame, prefixes: Mapping[str, str] | None = None) -> DataFrame:
     """Replace structs and maps by columns named by their dotted paths. Arrays stay values.
 
     ``prefixes`` gives, for some columns, the text to use instead of their own name and the dot.
     Finding the keys of maps takes a pass over ``df``, so stage it first if it is costly to compute.
     """
     prefixes = {name: f"{name}." for name in df.columns} | dict(prefixes or {})
-    nodes = _without_structs(
-        _Node(field.name, prefixes[field.name], df[field.name], field.dataType)
-        for field in df.schema
-    )
-    while maps := [node for node in nodes if isinstance(node.data_type, T.MapType)]:
-        keys = iter(_commonest_keys(df, [node.value for node in maps], max_columns + 1))
+    unused = (f"column_{number}" for number in count())
+    nodes = [_Node(f.name, prefixes[f.name], next(unused), f.dataType) for f in df.schema]
+    df, nodes = df.toDF(*[node.sql for node in nodes]), _without_structs(nodes)
+    while maps := [node.sql for node in nodes if isinstance(node.data_type, T.MapType)]:
+        keys = dict(zip(maps, _distinct_keys(df, maps), strict=True))
+        arrays = dict(zip(maps, unused, strict=False))
+        df = df.withColumns({arrays[sql]: _values_in_order(F.expr(sql), keys[sql]) for sql in maps})
         expanded = []
         for node in nodes:
-            is_map = isinstance(node.data_type, T.MapType)
-            expanded += _map_entries(node, next(keys), max_columns) if is_map else [node]
+            if node.sql not in keys:
+                expanded.append(node)
+            for place, key in enumerate(keys.get(node.sql, ())):
+                sql = f"{arrays[node.sql]}[{place}]"
+                expanded.append(node.child(key, sql, node.data_type.valueType))
         nodes = _without_structs(expanded)
-    return df.select(*[node.value.alias(node.name) for node in nodes])
+    return df.selectExpr(*[node.sql for node in nodes]).toDF(*[node.name for node in nodes])
 
 
 def _without_structs(nodes: Iterable[_Node]) -> list[_Node]:
     flat = []
     for node in nodes:
         if isinstance(node.data_type, T.StructType):
-            flat += _without_structs(node.child(f.name, f.dataType) for f in node.data_type)
+            flat += _without_structs(
+                node.child(field.name, f"{node.sql}.{_quoted(field.name)}", field.dataType)
+                for field in node.data_type
+            )
         else:
             flat.append(node)
     return flat
 
 
-def _map_entries(node: _Node, keys: list[str], max_columns: int) -> list[_Node]:
-    own = sorted(keys[:max_columns])
-    entries = [node.child(key, node.data_type.valueType) for key in own]
-    if entries:
-        # Fused into one generated method, dozens of lookups are too much for the JIT compiler and
-        # run several times slower. One lambda among them makes Spark generate small methods.
-        entries[0] = entries[0]._replace(value=bind(node.value, lambda found: found[own[0]]))
-    if len(keys) > max_columns:
-        rest = F.to_json(F.map_filter(node.value, lambda key, _: ~key.isin(own)))
-        overflow = node.child(OVERFLOW_KEY, T.StringType())
-        entries.append(overflow._replace(value=F.nullif(rest, F.lit("{}"))))
-    return entries
-
-
-def _commonest_keys(df: DataFrame, maps: list[Column], limit: int) -> list[list[str]]:
-    counts = (
-        df.select(F.posexplode(F.array(*map(F.map_keys, maps))).alias("map", "keys"))
-        .select("map", F.explode("keys").alias("key"))
-        .groupBy("map", "key")
-        .agg((-F.count("*")).alias("rarity"))
-    )
-    keys = defaultdict(list)
-    ranked = first_places(counts, ["map"], ["rarity", "key"], limit).collect()
-    for row in sorted(ranked, key=lambda row: row.place):
-        keys[row.map].append(row.key)
-    return [keys[place] for place in range(len(maps))]
+def _distinct_keys(df: DataFrame, maps: list[str]) -> list[list[str]]:
+    listed = F.posexplode(F.array(*[F.map_keys(F.expr(sql)) for sql in maps])).alias("map", "keys")
+    found = df.select(listed).select("map", F.explode("keys")).distinct()
+    keys = [[] for _ in maps]
+    for place, key in sorted(found.collect()):
+        keys[place].append(key)
+    return keys
+
+
+def _values_in_order(mapping: Column, keys: Iterable[str]) -> Column:
+    """A map's value for each key, in one pass. A lookup per column would search it every time."""
+    wanted = F.from_json(F.lit(json.dumps(dict.fromkeys(keys, 0))), "map<string,int>")
+    return F.map_values(F.map_zip_with(wanted, mapping, lambda key, _, value: value))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def with_leaves(df: DataFrame, document: Column, keep: Sequence[Column | str]) -> DataFrame:
@@ -136,25 +169,6 @@ def with_leaves(df: DataFrame, document: Column, keep: Sequence[Column | str]) -
     return union_batches(*finished).drop("nested")
 
 
-def widen_leaves(
-    df: DataFrame, skipped: Sequence[str] = (), max_columns: int = MAX_COLUMNS_PER_MAP
-) -> DataFrame:
-    """Replace ``leaves`` by a column per path: bigint or double if all values fit, else string."""
-    types, kind = ("bigint", "double", "string"), F.schema_of_variant("value")
-    needed = F.when(kind == "BIGINT", 0).when(is_number(F.col("value")), 1).when(kind != "VOID", 2)
-    commonest = (
-        df.select(F.inline("leaves"))
-        .where(~F.col("path").isin(list(skipped)))
-        .groupBy("path")
-        .agg(F.coalesce(F.max(needed), F.lit(2)).alias("type"), F.count("*").alias("records"))
-        .orderBy(F.desc("records"), "path")
-        .take(max_columns + 1)
-    )
-    type_of = {row.path: types[row.type] for row in commonest}
-    by_path = df.withColumn("leaves", zip_to_map(F.col("leaves.path"), F.col("leaves.value")))
-    leaves = _Node("leaves", "", F.col("leaves"), by_path.schema["leaves"].dataType)
-    columns = [
-        node.value.cast(type_of.get(node.name, "string")).alias(node.name)
-        for node in _map_entries(leaves, list(type_of), max_columns)
-    ]
-    return by_path.select(*df.drop("leaves").columns, *columns)
+def leaves_by_path(leaves: Column) -> Column:
+    """The leaves as a map. Of two whose paths are spelt alike, the last counts."""
+    return bind(leaves, lambda found: zip_to_map(found["path"], found["value"]))

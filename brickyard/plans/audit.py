@@ -8,28 +8,27 @@ from pyspark.sql import functions as F
 
 from brickyard.extract.listings import FLAT_LINKS, FLAT_TOTAL, PAGER_END, link_rows
 from brickyard.operators.elements import Field, extract_fields
+from brickyard.operators.keyed import lookup, screen
 from brickyard.operators.reshape import union_batches
 from brickyard.operators.validation import Checked, first_reason, split_valid
 from brickyard.plans.jobs import FLATS, JOBS, Archive, Job, join_details, listed_pages, read_archive
-from brickyard.sources.archive import extract_current, read_listings
+from brickyard.sources.archive import extract_current, read_fetches, read_listings
 from brickyard.sources.stored import quarantine
 from brickyard.sources.tables import CRAWL, DETAIL, PAGE, PLACE, read_documents, read_table
-from brickyard.workspace import checkpoint, new_folder
+from brickyard.workspace import checkpoint
 
 
 def _check_fetches(
     fetches: DataFrame, keys: Sequence[str], fields: dict[str, Field], reason: Column | None = None
 ) -> DataFrame:
-    """The current pages with their ``reason``. Only failing ones take ``html`` to the shuffle."""
+    """The current pages with their ``reason``."""
 
     def check(pages: DataFrame) -> DataFrame:
-        checked = extract_fields(pages.withColumn("page", F.col("html")), fields)
-        if reason is not None:
-            checked = checked.withColumn("reason", reason)
-        return checked.withColumn("html", F.expr("IF(reason IS NULL, NULL, page)")).drop("page")
+        checked = extract_fields(pages, fields)
+        return checked if reason is None else checked.withColumn("reason", reason)
 
     pages = extract_current(fetches, keys, check, keep=[] if "url" in keys else ["url"])
-    return pages.select("fetch_id", *DETAIL, "reason", "html")
+    return pages.select("fetch_id", *DETAIL, "reason")
 
 
 def check_archive(spark: SparkSession, data_dir: str) -> Checked:
@@ -52,8 +51,11 @@ def check_archive(spark: SparkSession, data_dir: str) -> Checked:
 
 def rejected_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the current pages that lack a required block, and list them with the reason."""
-    rejected = check_archive(spark, data_dir).rejected
-    return quarantine(rejected, output or new_folder(spark, "audit"), "pages").drop("html")
+    rejected = checkpoint(check_archive(spark, data_dir).rejected)
+    # The HTML is fetched afterwards, so that only that of failing pages is ever moved.
+    fetch = ["source", "fetch_id"]
+    suspects, _ = screen(read_fetches(spark, data_dir).select(*fetch, "html"), rejected, fetch)
+    return quarantine(lookup(rejected, suspects, fetch, "inner"), output, "pages").drop("html")
 
 
 def _checked_links(job: Job, pages: DataFrame, details: DataFrame) -> Checked:

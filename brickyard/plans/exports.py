@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.operators.keyed import broadcast_if_small
 from brickyard.records.complexes import publish_complexes
 from brickyard.records.flats import FLAT_COLUMNS, clean_flats
 from brickyard.sources.delimited import read_delimited, write_delimited
-from brickyard.sources.stored import distinct_values, quarantine
+from brickyard.sources.stored import quarantine
 from brickyard.sources.tables import CRAWL, PLACE, read_sites, read_table
 from brickyard.workspace import new_folder
 
 
 def resolve_sites(records: DataFrame, sites: DataFrame, output: str) -> DataFrame:
-    """The records of known sites, with ``root``. Crawls of other sites go to the quarantine."""
-    unknown = records.select(*CRAWL).distinct().join(sites, "site", "left_anti")
-    quarantine(unknown.withColumn("reason", F.lit("unknown_site")), output, "crawls")
-    return records.join(sites, "site")
+    """The records' crawls of known sites, with ``root``. Other crawls go to the quarantine."""
+    crawls = broadcast_if_small(records.select(*CRAWL).distinct().join(sites, "site", "left"))
+    unknown = crawls.where("root IS NULL").selectExpr(*CRAWL, "'unknown_site' AS reason")
+    quarantine(unknown, output, "crawls")
+    return crawls.where("root IS NOT NULL")
 
 
 def _with_stamp(records: DataFrame) -> DataFrame:
@@ -26,14 +28,17 @@ def _distinct_by_stamp(records: DataFrame) -> DataFrame:
     return _with_stamp(records.dropDuplicates(PLACE)).drop("snapshot_date")
 
 
-def _export(rows: DataFrame, path: str, folders: list[str], separator: str) -> DataFrame:
+def _export(
+    rows: DataFrame, path: str, folders: list[str], separator: str, only: DataFrame | None = None
+) -> DataFrame:
     write_delimited(rows, path, folders, separator)
-    return read_delimited(rows.sparkSession, path, rows.schema, folders, separator)
+    return read_delimited(rows.sparkSession, path, rows.schema, folders, separator, only)
 
 
 def export_flats(records: DataFrame, sites: DataFrame, output: str) -> DataFrame:
     """Write cleaned flats as CSV to ``<output>/flats/host=…/stamp=…`` and read all days back."""
-    flats = _distinct_by_stamp(clean_flats(resolve_sites(records, sites, output)))
+    known = records.join(resolve_sites(records, sites, output), list(CRAWL))
+    flats = _distinct_by_stamp(clean_flats(known))
     host = F.substring_index("root", "/", -1).alias("host")
     rows = flats.select("site", host, "stamp", "page_num", "pos", "url", *FLAT_COLUMNS)
     return _export(rows, f"{output}/flats", ["host", "stamp"], ",")
@@ -44,12 +49,12 @@ def export_complexes(records: DataFrame, sites: DataFrame, output: str) -> DataF
 
     The columns depend on the labels in ``records``, so only the folders written are read back.
     """
-    known = resolve_sites(records, sites, output).drop("root")
-    rows = _distinct_by_stamp(publish_complexes(known))
-    folder = F.concat("site", "stamp")
-    written = distinct_values(_with_stamp(records).withColumn("folder", folder), "folder")
-    exported = _export(rows, f"{output}/complexes", ["site", "stamp"], "\t")
-    return exported.where(folder.isin(written))
+    crawls = resolve_sites(records, sites, output)
+    rows = _distinct_by_stamp(publish_complexes(records.join(crawls, list(CRAWL), "left_semi")))
+    written = _with_stamp(crawls)
+    first, last = written.agg(F.min("stamp"), F.max("stamp")).first()
+    exported = _export(rows, f"{output}/complexes", ["site", "stamp"], "\t", written)
+    return exported.where(F.col("stamp").between(first, last))
 
 
 def flats_daily_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ from brickyard.extract.listings import (
     link_rows,
 )
 from brickyard.operators.elements import Field, extract_fields
-from brickyard.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
+from brickyard.operators.keyed import lookup, screen
+from brickyard.operators.naming import publish_cells
 from brickyard.operators.validation import first_reason
 from brickyard.records import complexes, flats
 from brickyard.sources.archive import extract_current, read_listings
@@ -38,9 +39,13 @@ class Job:
     extract_details: Callable[[DataFrame], DataFrame]
     as_json: Callable[[], Column]
     publish_records: Callable[[DataFrame], DataFrame]
-    publish_objects: Callable[[DataFrame], DataFrame]
+    object_cells: Callable[[DataFrame], DataFrame]
     standing_columns: tuple[str, ...]
 
+    def publish_objects(self, objects: DataFrame) -> DataFrame:
+        """The wide table of batch objects: the standing columns and one per other key or path."""
+        return publish_cells(self.object_cells(objects))
+
 
 FLATS = Job(
     name="flats",
@@ -52,7 +57,7 @@ FLATS = Job(
     extract_details=partial(extract_fields, fields=FLAT_FIELDS),
     as_json=flats.flat_as_json,
     publish_records=flats.publish_flats,
-    publish_objects=flats.publish_flat_objects,
+    object_cells=flats.flat_cells,
     standing_columns=flats.FLAT_COLUMNS,
 )
 COMPLEXES = Job(
@@ -65,7 +70,7 @@ COMPLEXES = Job(
     extract_details=extract_complexes,
     as_json=complexes.complex_as_json,
     publish_records=complexes.publish_complexes,
-    publish_objects=complexes.publish_complex_objects,
+    object_cells=complexes.complex_cells,
     standing_columns=complexes.COMPLEX_COLUMNS,
 )
 JOBS = {job.name: job for job in (FLATS, COMPLEXES)}
@@ -78,6 +83,9 @@ class Archive(NamedTuple):
     listings: DataFrame
     details: DataFrame
 
+    def where(self, condition: Column) -> "Archive":
+        return Archive(self.sites, self.listings.where(condition), self.details.where(condition))
+
 
 def read_archive(spark: SparkSession, data_dir: str, job: Job) -> Archive:
     return Archive(
@@ -108,15 +116,12 @@ def listed_links(pages: DataFrame) -> DataFrame:
 
 
 def linked_fetches(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """Narrow the detail fetches to what ``pages`` need, so that a partial run parses fewer.
+    """Narrow the detail fetches to about what ``pages`` need, so that a partial run parses fewer.
 
-    If there are too many links to broadcast, whole crawls are kept: that spares a shuffle of HTML.
+    A Bloom filter does so without a shuffle of HTML. The exact join follows the parse.
     """
-    links = listed_links(pages)
-    if links.count() <= MAX_BROADCAST_ROWS:
-        return details.join(F.broadcast(links.select(*DETAIL)), list(DETAIL), "left_semi")
-    crawls = broadcast_if_small(pages.select(*CRAWL).distinct())
-    return details.join(crawls, list(CRAWL), "left_semi")
+    links = listed_links(pages.where("reason IS NULL"))
+    return screen(details, links, DETAIL)[0]
 
 
 def join_details(

@@ -1,7 +1,8 @@
 """Publishing the wide tables of flats and complexes, from archived pages or from batch files.
 
 A table has a column for every label that occurs. The entry points return only the columns that
-every such table has; the whole table is in the catalog as ``<job>_<suffix>``.
+every such table has; the whole table is in the catalog as ``<job>_<suffix>``. Its files and the
+quarantine go under ``output``. Without one, they go to the warehouse and to shared storage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,12 @@ from brickyard.sources.batches import (
 )
 from brickyard.sources.stored import quarantine, save_table
 from brickyard.sources.tables import PAGE, PLACE
-from brickyard.workspace import new_folder, stage
+from brickyard.workspace import stage
 
 
-def extract_records(job: Job, pages: DataFrame, details: DataFrame, output: str) -> DataFrame:
+def extract_records(
+    job: Job, pages: DataFrame, details: DataFrame, output: str | None
+) -> DataFrame:
     """The staged record of each link on ``pages``. Links that give none are quarantined."""
     records, rejected = split_valid(stage(join_details(pages, details, job.extract_details)))
     quarantine(rejected.select(*PLACE, "href", "url", "reason"), output, f"{job.name}_links")
@@ -36,7 +39,7 @@ def extract_records(job: Job, pages: DataFrame, details: DataFrame, output: str)
 
 
 def publish_pages(
-    job: Job, archive: Archive, output: str, suffix: str, prefix: str = ""
+    job: Job, archive: Archive, output: str | None, suffix: str, prefix: str = ""
 ) -> DataFrame:
     """Replace a table by the records of all archived crawls, and read it back."""
     pages = listed_pages(job, archive.listings, archive.sites)
@@ -45,11 +48,11 @@ def publish_pages(
 
 
 def publish_batches(
-    job: Job, files: DataFrame, output: str, suffix: str, prefix: str = ""
+    job: Job, files: DataFrame, output: str | None, suffix: str, prefix: str = ""
 ) -> DataFrame:
     """Replace a table by the records in each page's current batch, and read it back.
 
-    ``files`` comes from ``read_batch_table`` or ``read_batch_folder``.
+    ``files`` comes from ``read_batch_table``, ``read_batch_folder`` or ``read_crawl_folders``.
     """
     parsed = parse_batches(files)
     quarantine(unusable_files(parsed), output, "batch_files")
@@ -59,13 +62,13 @@ def publish_batches(
 
 def _from_pages(job: Job, spark: SparkSession, data_dir: str, output: str | None, suffix: str):
     archive = read_archive(spark, data_dir, job)
-    table = publish_pages(job, archive, output or new_folder(spark, job.name), suffix)
+    table = publish_pages(job, archive, output, suffix)
     return table.select(*PLACE, "url", *job.standing_columns)
 
 
 def _from_batches(job: Job, spark: SparkSession, data_dir: str, output: str | None, suffix: str):
     files = read_batch_table(spark, data_dir, job.name)
-    table = publish_batches(job, files, output or new_folder(spark, job.name), suffix)
+    table = publish_batches(job, files, output, suffix)
     return table.select(*PLACE, *job.standing_columns)
 
 

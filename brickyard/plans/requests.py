@@ -7,17 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.functions.text import parse_int
-from brickyard.operators.keyed import broadcast_if_small, latest
-from brickyard.operators.reshape import union_batches
+from brickyard.operators.keyed import broadcast_if_small, latest, screen
+from brickyard.operators.naming import publish_cells
+from brickyard.operators.reshape import find_layouts, union_batches
 from brickyard.operators.validation import first_reason
 from brickyard.plans.jobs import JOBS, Archive, Job, linked_fetches, listed_pages, read_archive
 from brickyard.plans.publish import extract_records
 from brickyard.session import side_by_side
-from brickyard.sources.stored import SUFFIX_PATTERN, PartitionedTable, distinct_values
-from brickyard.sources.tables import CRAWL, SCHEMAS, read_sites, read_table
-from brickyard.workspace import checkpoint, new_folder
-
-_LONGEST_FOLDER_NAME = 200
+from brickyard.sources.batches import parse_object
+from brickyard.sources.stored import SUFFIX_PATTERN, distinct_values, folder_name
+from brickyard.sources.tables import CRAWL, PLACE, SCHEMAS, read_sites, read_table
+from brickyard.workspace import checkpoint, new_folder, stage
 
 
 def check_requests(requests: DataFrame, sites: DataFrame) -> DataFrame:
@@ -39,30 +39,48 @@ def accepted_runs(checked: DataFrame) -> DataFrame:
     """The latest sound request for each job and crawl, with its ``output_name``."""
     runs = latest(checked.where("problem IS NULL"), ["job", *CRAWL], ["requested_at", "request_id"])
     name = F.concat_ws("_", "job", "table_suffix").alias("output_name")
-    return runs.select("request_id", "job", *CRAWL, "root", "highest_page", name)
+    return runs.select("request_id", "requested_at", "job", *CRAWL, "root", "highest_page", name)
+
+
+def publish_each[T](
+    job: Job, objects: DataFrame, runs: DataFrame, save: Callable[[DataFrame, str], T]
+) -> list[T]:
+    """Pass the wide table of each ``output_name`` of ``runs``, and that name, to ``save``.
+
+    A table has the ``objects`` of its runs' crawls, with their ``request_id``, and only their
+    labels. All objects are decoded and dealt out together; each table then reads its own share.
+    """
+    named = objects.join(runs.select(*CRAWL, "request_id", "output_name"), list(CRAWL))
+    cells = job.object_cells(named)
+    layouts = find_layouts(cells, "cells", F.col("output_name"))
+    # Sorted by name, the staged rows let each table skip nearly all the others' row groups.
+    cells = stage(cells.orderBy("output_name", *PLACE))
+
+    def publish(name: str) -> T:
+        own = cells.where(F.col("output_name") == name).drop("output_name")
+        return save(publish_cells(own, layouts[name]), name)
 
+    return side_by_side(objects.sparkSession, publish, distinct_values(runs, "output_name"))
 
-def _folder_name(output_name: Column) -> Column:
-    """File systems limit the length of names, and one long suffix must not fail the other runs."""
-    fits = F.length(output_name) <= _LONGEST_FOLDER_NAME
-    return F.when(fits, output_name).otherwise(F.sha2(output_name, 256))
+
+def requested_pages(job: Job, runs: DataFrame, archive: Archive) -> DataFrame:
+    """The listed pages of the runs' crawls, up to each run's ``highest_page``."""
+    pages = listed_pages(job, screen(archive.listings, runs, CRAWL)[0], archive.sites)
+    limited = pages.join(runs.select(*CRAWL, "highest_page"), list(CRAWL))
+    return limited.where("highest_page IS NULL OR page_num <= highest_page").drop("highest_page")
 
 
 def _deliver(job: Job, runs: DataFrame, archive: Archive, output: str) -> DataFrame:
     """Store the records of one job's runs, and return a row to count for each."""
-    listings = archive.listings.join(runs.select(*CRAWL, "highest_page"), list(CRAWL))
-    within_limit = listings.where("highest_page IS NULL OR page_num <= highest_page")
-    pages = checkpoint(listed_pages(job, within_limit, archive.sites))
+    pages = checkpoint(requested_pages(job, runs, archive))
     records = extract_records(job, pages, linked_fetches(pages, archive.details), output)
 
-    # Each run also writes a row without a place, so that even an empty run replaces its output.
-    named = runs.select(*CRAWL, "request_id", _folder_name(F.col("output_name")).alias("output"))
-    records = records.join(named, list(CRAWL))
-    rows = union_batches(job.publish_records(records), named)
-    path = f"{output}/runs/{job.name}"
-    store = PartitionedTable(rows.sparkSession, path, rows.schema, ["output"])
-    store.replace(rows.hint("rebalance", "output"))
-    return records.selectExpr("request_id", "1L AS records")
+    def save(table: DataFrame, name: str) -> None:
+        table.write.mode("overwrite").parquet(output_folder(output, name))
+
+    objects = records.select(*PLACE, "url", parse_object(runs.sparkSession, job.as_json()))
+    publish_each(job, objects, runs, save)
+    return records.join(runs, list(CRAWL)).selectExpr("request_id", "1L AS records")
 
 
 def run_requests(
@@ -113,19 +131,35 @@ def run_job(
     output: str,
 ) -> DataFrame:
     """Run one job for one site and day. ``read_output`` then finds it as ``<job>_<suffix>``."""
+    request = single_request(spark, job, site, snapshot_date, page_limit, suffix)
+    return run_requests(
+        request,
+        read_sites(spark, data_dir),
+        lambda kind: read_archive(spark, data_dir, kind).where(in_crawl(site, snapshot_date)),
+        output,
+    )
+
+
+def single_request(
+    spark: SparkSession,
+    job: str,
+    site: str,
+    snapshot_date: datetime.date,
+    page_limit: int | str,
+    suffix: str,
+) -> DataFrame:
     call = (0, job, site, snapshot_date, str(page_limit), suffix, datetime.datetime.now())
-    in_crawl = (F.col("site") == site) & (F.col("snapshot_date") == snapshot_date)
+    return spark.createDataFrame([call], SCHEMAS["run_requests"])
+
+
+def in_crawl(site: str, snapshot_date: datetime.date) -> Column:
+    return (F.col("site") == site) & (F.col("snapshot_date") == snapshot_date)
 
-    def crawl_of(kind: Job) -> Archive:
-        sites, listings, details = read_archive(spark, data_dir, kind)
-        return Archive(sites, listings.where(in_crawl), details.where(in_crawl))
 
-    request = spark.createDataFrame([call], SCHEMAS["run_requests"])
-    return run_requests(request, read_sites(spark, data_dir), crawl_of, output)
+def output_folder(output: str, output_name: str) -> str:
+    return f"{output}/runs/{folder_name(output_name)}"
 
 
 def read_output(spark: SparkSession, output: str, output_name: str) -> DataFrame:
     """The published records that were last delivered under a name."""
-    folder = spark.range(1).select(_folder_name(F.lit(output_name))).first()[0]
-    job = output_name.partition("_")[0]
-    return spark.read.parquet(f"{output}/runs/{job}/output={folder}").where("pos IS NOT NULL")
+    return spark.read.parquet(output_folder(output, output_name))

@@ -1,6 +1,8 @@
 """Restarting crawls that stopped midway, without redoing or doubling any page."""
 
-from pyspark.sql import DataFrame, SparkSession
+from operator import call
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.plans.jobs import (
@@ -13,46 +15,72 @@ from brickyard.plans.jobs import (
     read_archive,
 )
 from brickyard.plans.publish import extract_records
+from brickyard.session import side_by_side
 from brickyard.sources.batches import (
     batch_objects,
     current_batches,
+    finished_pages,
     parse_batches,
+    parse_object,
     read_batch_folder,
     read_batch_table,
+    unusable_files,
     write_batches,
 )
-from brickyard.sources.stored import save_table
+from brickyard.sources.stored import quarantine, save_table
 from brickyard.sources.tables import PAGE, PLACE
-from brickyard.workspace import checkpoint, new_folder, stage
+from brickyard.workspace import checkpoint, new_folder
+
+
+def with_own_batches(job: Job, files: DataFrame, checkpoints: str) -> DataFrame:
+    """``files`` and the batches that earlier restarts left in ``<checkpoints>/batches``, if any."""
+    own = read_batch_folder(files.sparkSession, f"{checkpoints}/batches", job.name, missing_ok=True)
+    return files.unionByName(own)
+
+
+def complete_batches(
+    job: Job, pages: DataFrame, details: DataFrame, files: DataFrame, checkpoints: str
+) -> DataFrame:
+    """Write a batch for each of the listed ``pages`` that has none among ``files``.
+
+    Returns every ``object`` of the earlier batches, with the ``origin`` 'kept', and of those just
+    written, with 'new'. Unusable files, and links that give no record, are quarantined.
+    """
+    spark, parsed = files.sparkSession, parse_batches(files)
+    unfinished = checkpoint(pages.join(finished_pages(parsed), list(PAGE), "left_anti"))
+    records = extract_records(job, unfinished, linked_fetches(unfinished, details), checkpoints)
+    texts = records.select(*PLACE, job.as_json().alias("text"))
+    pending = unfinished.where("reason IS NULL")
+    writes = (
+        lambda: write_batches(texts, f"{checkpoints}/batches", job.name, pending, replace=False),
+        lambda: quarantine(unusable_files(parsed), checkpoints, "batch_files"),
+    )
+    side_by_side(spark, call, writes)
+
+    place = F.row_number().over(Window.partitionBy(*PAGE).orderBy("pos")) - 1
+    new = texts.select(*PAGE, place.alias("pos"), parse_object(spark, F.col("text")))
+    kept = batch_objects(current_batches(parsed), *PAGE)
+    return kept.withColumn("origin", F.lit("kept")).union(new.withColumn("origin", F.lit("new")))
 
 
 def resume_run(
-    job: Job, archive: Archive, files: DataFrame, output: str, suffix: str, prefix: str = ""
+    job: Job, archive: Archive, files: DataFrame, output: str | None, suffix: str, prefix: str = ""
 ) -> DataFrame:
     """Write a batch for each archived listing page that has none, then publish all batches.
 
     Finished batches are those in ``files`` and those that earlier restarts left in
     ``<output>/batches``. Their rows have the ``origin`` 'kept'; this run's have 'new'.
     """
-    spark, folder = files.sparkSession, f"{output}/batches"
-    earlier = files.unionByName(read_batch_folder(spark, folder, job.name))
-    kept = stage(current_batches(parse_batches(earlier.join(archive.sites, "site", "left_semi"))))
-
-    unfinished = archive.listings.join(kept, list(PAGE), "left_anti")
-    pending = checkpoint(listed_pages(job, unfinished, archive.sites).where("reason IS NULL"))
-    records = extract_records(job, pending, linked_fetches(pending, archive.details), output)
-    write_batches(records.select(*PLACE, job.as_json().alias("text")), folder, job.name, pending)
-
-    written = current_batches(parse_batches(read_batch_folder(spark, folder, job.name)))
-    new = written.join(pending, list(PAGE), "left_semi").withColumn("origin", F.lit("new"))
-    batches = kept.withColumn("origin", F.lit("kept")).unionByName(new)
-    wide = job.publish_objects(batch_objects(batches, *PAGE, "origin"))
-    return save_table(wide, prefix or job.name, suffix, output)
+    checkpoints = output or new_folder(files.sparkSession, job.name)
+    earlier = with_own_batches(job, files, checkpoints).join(archive.sites, "site", "left_semi")
+    pages = listed_pages(job, archive.listings, archive.sites)
+    objects = complete_batches(job, pages, archive.details, earlier, checkpoints)
+    return save_table(job.publish_objects(objects), prefix or job.name, suffix, output)
 
 
 def _resume(job: Job, spark: SparkSession, data_dir: str, output: str | None, suffix: str):
     archive, files = read_archive(spark, data_dir, job), read_batch_table(spark, data_dir, job.name)
-    return resume_run(job, archive, files, output or new_folder(spark, job.name), suffix)
+    return resume_run(job, archive, files, output, suffix)
 
 
 def flats_resume_run(

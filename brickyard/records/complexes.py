@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.maps import without_nulls
 from brickyard.functions.variants import as_number, as_text, member, merged_json
 from brickyard.operators.naming import latin_name, latinize_columns
-from brickyard.operators.reshape import flatten_nested, widen_leaves, with_leaves
+from brickyard.operators.reshape import flatten_nested, leaves_by_path, with_leaves
 
 # Each typed column's key in a batch file. The keys are spelt as in the files, slips included.
 SOURCE_KEYS = {
@@ -96,13 +96,17 @@ def publish_complexes(records: DataFrame) -> DataFrame:
     return latinize_columns(wide.select("*", *unseen), stable=[*kept, *_STANDING_KEYS])
 
 
-def publish_complex_objects(objects: DataFrame) -> DataFrame:
-    """The wide table of batch objects of any shape: one column per path that occurs."""
+def complex_cells(objects: DataFrame, keep_nulls: bool = True) -> DataFrame:
+    """Replace each batch ``object`` by ``COMPLEX_COLUMNS``, and ``cells`` with its other paths."""
+
+    def is_cell(leaf: Column) -> Column:
+        counts = F.lit(keep_nulls) | ~F.is_variant_null(leaf["value"]) & leaf["value"].isNotNull()
+        return counts & ~leaf["path"].isin(*_STANDING_KEYS)
+
     decoders = {"string": as_text, "double": as_number}
     standing = [
         decoders[data_type](member("object", *path)).alias(name)
         for name, (path, data_type) in zip(COMPLEX_COLUMNS, _STANDING_PATHS.items(), strict=True)
     ]
     flattened = with_leaves(objects, F.col("object"), [*objects.drop("object").columns, *standing])
-    wide = widen_leaves(flattened, skipped=list(_STANDING_KEYS))
-    return latinize_columns(wide, stable=flattened.columns)
+    return flattened.withColumn("cells", leaves_by_path(F.filter("leaves", is_cell))).drop("leaves")

@@ -1,6 +1,6 @@
 """Flat records: as typed rows, as objects in batch files, and as cleaned, published columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.fragments import json_fragments, one_line
 from brickyard.functions.maps import prefix_keys, without_nulls
 from brickyard.functions.variants import as_members, merged_json
-from brickyard.operators.naming import latinize_columns
-from brickyard.operators.reshape import flatten_nested
+from brickyard.operators.naming import publish_cells
 from brickyard.sources.tables import PLACE, read_table
 from brickyard.workspace import stage
 
@@ -100,38 +99,34 @@ def clean_flats(records: DataFrame) -> DataFrame:
     return records.withColumns(_typed_cleaned_columns()).drop("description", *PREFIXES)
 
 
-def widen_flats(flats: DataFrame, prefixes: dict[str, str]) -> DataFrame:
-    """Replace the maps named in ``prefixes`` by a text column with a Latin name per label."""
-    wide = latinize_columns(flatten_nested(flats, prefixes), stable=flats.columns)
-    lists = [name for name, data_type in wide.dtypes if data_type == "array<string>"]
-    return wide.withColumns(
-        {
-            name: F.array_join(name, ", ") if name.startswith(HOUSE_PREFIX) else one_line(name)
-            for name in lists
-        }
-    )
+def attribute_cells(skipped: Sequence[str] = ()) -> Column:
+    """A typed record's attributes as texts by prefixed label, without some main labels."""
+    main = F.map_filter("main", lambda label, items: items.isNotNull() & ~label.isin(*skipped))
+    texts = F.transform_values(main, lambda _, items: one_line(items))
+    groups = prefix_keys(texts, MAIN_PREFIX), prefix_keys(without_nulls("house"), HOUSE_PREFIX)
+    return F.map_concat(*[F.coalesce(group, F.create_map()) for group in groups])
 
 
 def publish_flats(records: DataFrame) -> DataFrame:
     """The wide table of typed records: ``FLAT_COLUMNS`` and a column per other label."""
-    others = F.map_filter(
-        "main", lambda key, items: items.isNotNull() & ~key.isin(*_CLEANED_LABELS)
-    )
-    cleaned = records.withColumns(_typed_cleaned_columns())
-    kept = cleaned.drop("href", "description", *PREFIXES).columns
-    flats = cleaned.select(*kept, others.alias("main"), without_nulls("house").alias("house"))
-    return widen_flats(flats, PREFIXES)
+    cleaned = clean_flats(records.withColumn("cells", attribute_cells(_CLEANED_LABELS)))
+    return publish_cells(cleaned.drop("href"))
+
+
+def flat_cells(objects: DataFrame) -> DataFrame:
+    """Replace each batch ``object`` by ``FLAT_COLUMNS``, and ``cells`` with its other keys."""
 
+    def text(key: Column, items: Column) -> Column:
+        is_house = key.startswith(HOUSE_PREFIX)
+        return F.when(is_house, F.array_join(items, ", ")).otherwise(one_line(items))
 
-def publish_flat_objects(objects: DataFrame) -> DataFrame:
-    """The wide table of batch objects: ``FLAT_COLUMNS`` and a column per other key."""
     fields = F.col("object")
     decoded = F.transform_values(as_members(fields), lambda _, value: json_fragments(value))
-    flats = stage(objects.withColumn("object", decoded))
     cleaned = _cleaned_columns(lambda label: fields[MAIN_PREFIX + label], fields[DESCRIPTION_KEY])
     consumed = [DESCRIPTION_KEY, *(MAIN_PREFIX + label for label in _CLEANED_LABELS)]
-    others = F.map_filter(fields, lambda key, _: ~key.isin(consumed))
-    return widen_flats(flats.withColumns(cleaned | {"rest": others}).drop("object"), {"rest": ""})
+    cells = F.transform_values(F.map_filter(fields, lambda key, _: ~key.isin(consumed)), text)
+    flats = objects.withColumn("object", decoded).withColumns(cleaned | {"cells": cells})
+    return stage(flats.drop("object"))
 
 
 def flat_as_json() -> Column:

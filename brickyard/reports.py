@@ -1,112 +1,27 @@
-"""The batch jobs that the command line offers. Each takes a session and a data folder."""
+"""The batch jobs that the command line offers: all functions of just a session and a data folder."""
 
-from brickyard.analytics import (
-    addresses,
-    complexes,
-    history,
-    labels,
-    links,
-    market,
-    models,
-    sketches,
-)
-from brickyard.extract import complexes as complex_pages
-from brickyard.extract import flats as flat_pages
-from brickyard.extract import listings, outline
-from brickyard.plans import (
-    audit,
-    batch_files,
-    exports,
-    frontier,
-    publish,
-    requests,
-    resume,
-    snapshots,
-)
-from brickyard.records import flats, legacy, names, typed
-from brickyard.sources import archive, batches
+import inspect
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from pkgutil import iter_modules
 
-_FUNCTIONS = (
-    # Whole jobs
-    publish.flats_table,
-    publish.complexes_table,
-    publish.flats_publish_batches,
-    publish.complexes_publish_batches,
-    resume.flats_resume_run,
-    resume.complexes_resume_run,
-    requests.requested_runs,
-    exports.flats_daily_export,
-    exports.complexes_daily_export,
-    snapshots.snapshot_table_replace,
-    snapshots.flats_current_upsert,
-    # Sources and sinks
-    archive.current_pages,
-    batches.batch_ledger,
-    batch_files.read_flat_batches,
-    batch_files.flatten_complex_batches,
-    batch_files.write_flat_batches,
-    batch_files.write_complex_batches,
-    # Planning and auditing crawls
-    frontier.listing_frontier,
-    frontier.pending_listing_pages,
-    frontier.pending_detail_urls,
-    frontier.resume_points,
-    frontier.complex_walk_stops,
-    audit.rejected_pages,
-    audit.lost_links,
-    audit.run_counts,
-    audit.crawl_completeness,
-    # Extraction from pages
-    outline.page_outlines,
-    listings.listing_totals,
-    listings.pager_last_page,
-    listings.flat_links,
-    listings.complex_cards,
-    flat_pages.flat_main_attrs,
-    flat_pages.flat_description,
-    flat_pages.flat_house_attrs,
-    complex_pages.complex_parameters,
-    complex_pages.expert_ratings,
-    complex_pages.criterion_ratings,
-    complex_pages.overall_rating,
-    complex_pages.builder_and_address,
-    complex_pages.complex_text_fields,
-    complex_pages.completion_deadline,
-    complex_pages.complex_description,
-    complex_pages.extractor_outcomes,
-    # Cleaning and naming
-    flats.clean_flat_records,
-    legacy.csv_cells_to_fragments,
-    legacy.flat_history_union,
-    names.published_column_names,
-    names.transliterate_names,
-    typed.flat_offers,
-    typed.complex_facts,
-    # Reports and models
-    history.flat_snapshot_diff,
-    history.flat_price_history,
-    history.time_on_market,
-    history.matched_price_index,
-    market.market_price_summary,
-    market.price_outliers,
-    market.cheapest_flats_per_station,
-    labels.label_drift,
-    labels.label_rename_mapping,
-    complexes.flats_with_complex,
-    complexes.complex_change_log,
-    complexes.deadline_slippage,
-    complexes.builder_scorecard,
-    complexes.nearby_complexes,
-    complexes.complex_neighbourhoods,
-    links.relisted_flat_groups,
-    links.flat_link_depth,
-    addresses.address_resolution,
-    sketches.approx_distinct_flats,
-    sketches.approx_price_quantiles,
-    sketches.approx_frequent_values,
-    models.flat_price_model,
-    models.deadline_slip_model,
-    models.complex_segments,
-)
+from brickyard import analytics, extract, plans, records, sources
 
-REPORTS = {function.__name__: function for function in _FUNCTIONS}
+
+def _is_report(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return (
+        required == ["spark", "data_dir"]
+        and signature.return_annotation.__name__ == "DataFrame"
+        and not function.__name__.startswith(("_", "read_"))
+    )
+
+
+def _functions() -> Iterator[tuple[str, Callable]]:
+    for package in (plans, sources, extract, records, analytics):
+        for module in iter_modules(package.__path__, f"{package.__name__}."):
+            yield from inspect.getmembers(import_module(module.name), inspect.isfunction)
+
+
+REPORTS = {name: function for name, function in _functions() if _is_report(function)}

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# With this, the last of a key repeated in a JSON object counts. Without it, the parse fails.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +20,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    REPEATED_KEYS_SETTING: "true",
 }
 
 # On one machine the tables are modest and compress tenfold, so Spark's smallest partitions would
@@ -26,7 +30,10 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
     "spark.driver.memory": "4g",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+    ),
 }
 
 

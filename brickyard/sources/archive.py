@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.operators.keyed import broadcast_if_small, latest
+from brickyard.operators.keyed import latest, lookup, screen
 from brickyard.operators.reshape import union_batches
 from brickyard.sources.files import path_value, read_files
 from brickyard.sources.stored import PartitionedTable
@@ -21,6 +21,12 @@ def read_listings(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return read_documents(spark, data_dir, "listing_pages").where(F.col("job") == job)
 
 
+def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fetches of the archive, each with the name of its ``source`` table."""
+    tables = {name: read_table(spark, data_dir, name) for name in ARCHIVE_TABLES}
+    return union_batches(*[df.withColumn("source", F.lit(name)) for name, df in tables.items()])
+
+
 def extract_current(
     fetches: DataFrame,
     keys: Sequence[str],
@@ -59,11 +65,14 @@ def current_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     The chosen pages are written to ``<output>/pages``, partitioned by source table and day.
     """
     output = output or new_folder(spark, "current-pages")
-    tables = {name: read_table(spark, data_dir, name) for name in ARCHIVE_TABLES}
-    fetches = union_batches(*[df.withColumn("source", F.lit(name)) for name, df in tables.items()])
-    pages = checkpoint(page_versions(fetches, ["source", *DETAIL]))
-    chosen = broadcast_if_small(pages.select("source", "fetch_id"))
-    current = fetches.join(chosen, ["source", "fetch_id"], "left_semi")
+    fetches = read_fetches(spark, data_dir)
+    page = ["source", *DETAIL]
+    pages = checkpoint(page_versions(fetches, page))
+    # Only the HTML of pages that answered more than once needs the exact join, and its shuffle.
+    retried = pages.where("fetches - timeouts > 1").selectExpr(*page, "fetch_id AS chosen")
+    doubtful, sole = screen(fetches.where("html IS NOT NULL"), retried, page)
+    chosen = lookup(doubtful, retried, page).where("chosen IS NULL OR chosen = fetch_id")
+    current = sole.unionByName(chosen.drop("chosen"))
     partitions = ["source", "snapshot_date"]
     PartitionedTable(spark, f"{output}/pages", current.schema, partitions).replace(current)
     return pages
@@ -71,7 +80,7 @@ def current_pages(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def read_loose_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Read pages saved as ``job=…/site=…/snapshot_date=…/<fetch id>.html``, one row per file."""
-    return read_files(spark, folder).select(
+    return read_files(spark, [folder], depth=3).select(
         F.substring_index("file_name", ".", 1).try_cast("bigint").alias("fetch_id"),
         path_value("job").alias("job"),
         path_value("site").alias("site"),

@@ -1,21 +1,45 @@
 """Batch files: one JSON array of records per listing page, which also marks the page as done."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyard.operators.keyed import latest, lookup
+from brickyard.operators.keyed import broadcast_if_small, latest, lookup
 from brickyard.operators.validation import first_reason
-from brickyard.sources.files import can_write_files, keyed_path, path_value, read_files, write_files
+from brickyard.session import REPEATED_KEYS_SETTING
+from brickyard.sources.files import path_value, read_files
 from brickyard.sources.tables import CRAWL, PAGE, read_documents
-from brickyard.workspace import checkpoint
+from brickyard.workspace import checkpoint, exists, full_path
 
 FILE_NAMES = {"flats": "batches_load_%d.txt", "complexes": "page_%d.json"}
 WRITE_ORDER = ("written_at", "file_id")
 
 # Spark's parser stops at the end of the first JSON value and ignores what follows. It gets as far
 # as this marker, placed after the content, only if the content is exactly one value.
-_END_MARKER = "end of batch 5f0c1b"
-_PARSED = f"""try_parse_json(concat('[', content, ',"{_END_MARKER}"]'))"""
+_END_MARKER = "end_of_batch_5f0c1b"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+# Each task moves its own finished files into place, so the driver does nothing per page.
+_TASKS_COMMIT = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+
+class CrawlFolder(NamedTuple):
+    """A folder of batch files as a crawler leaves it, and the crawl that it belongs to."""
+
+    path: str
+    job: str
+    site: str
+    snapshot_date: datetime.date
 
 
 def read_batch_table(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
@@ -24,62 +48,123 @@ def read_batch_table(spark: SparkSession, data_dir: str, job: str | None = None)
     return files.where(F.col("job") == job) if job else files
 
 
-def read_batch_folder(spark: SparkSession, folder: str, job: str) -> DataFrame:
+def read_batch_folder(
+    spark: SparkSession, folder: str, job: str, missing_ok: bool = False
+) -> DataFrame:
     """The files in ``<folder>/job=<job>/site=…/snapshot_date=…``, shaped like the batch table."""
-    return read_files(spark, f"{folder}/job={job}").select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(job).alias("job"),
-        path_value("site").alias("site"),
-        path_value("snapshot_date").try_cast("date").alias("snapshot_date"),
+    folder = f"{folder}/job={job}"
+    files = read_files(spark, [] if missing_ok and not exists(spark, folder) else [folder], depth=2)
+    day = path_value("snapshot_date").try_cast("date")
+    crawl = {"job": F.lit(job), "site": path_value("site"), "snapshot_date": day}
+    return _as_batch_table(files.withColumns(crawl))
+
+
+def read_crawl_folders(
+    spark: SparkSession, folders: Sequence[CrawlFolder], *keep: str
+) -> DataFrame:
+    """The files directly in plain folders, whose paths say nothing, shaped like the batch table.
+
+    ``keep`` names further columns of ``read_files``.
+    """
+    named = [folder._replace(path=full_path(spark, folder.path)) for folder in set(folders)]
+    schema = "folder string, job string, site string, snapshot_date date"
+    crawls = spark.createDataFrame(named, schema)
+    files = read_files(spark, sorted({folder.path for folder in named}))
+    files = files.withColumn("folder", F.regexp_replace("path", r"/[^/]*\z", ""))
+    return _as_batch_table(files.join(broadcast_if_small(crawls), "folder"), *keep)
+
+
+def _as_batch_table(files: DataFrame, *keep: str) -> DataFrame:
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "job",
+        *CRAWL,
         "file_name",
-        F.col("modified_at").alias("written_at"),
-        F.col("text").alias("content"),
+        "modified_at AS written_at",
+        "text AS content",
+        *keep,
     )
 
 
 def write_batches(
-    objects: DataFrame, folder: str, job: str, pages: DataFrame | None = None
+    objects: DataFrame, folder: str, job: str, pages: DataFrame | None = None, replace: bool = True
 ) -> None:
-    """Write each page's ``text`` objects as one JSON array in ``pos`` order.
+    """Write each page's ``text`` objects as one JSON array in ``pos`` order, an object a line.
 
-    Those of ``pages`` that have no objects get ``[]``. Only the pages written are replaced. On
-    storage that only Hadoop reaches, each batch is the one file in a folder that bears its name.
+    A batch is the one file in ``<folder>/job=…/site=…/snapshot_date=…/file_name=<its name>``, on
+    any storage. Those of ``pages`` that have no objects get ``[]``. Only the pages written are
+    replaced; a caller who knows that none has a batch yet can spare the search with ``replace``.
     """
-    spark, folder = objects.sparkSession, f"{folder}/job={job}"
+    spark, keys = objects.sparkSession, [*CRAWL, "file_name"]
     if pages is not None:
         objects = objects.unionByName(pages.select(*PAGE), allowMissingColumns=True)
-    file_name = F.format_string(FILE_NAMES[job], "page_num")
-    if can_write_files(spark, folder):
-        parts = objects.withColumn("path", keyed_path(*CRAWL, file_name=file_name))
-        write_files(parts, folder, "[", ",\n", "]")
-        return
-    members = "coalesce(listagg(text, ',') WITHIN GROUP (ORDER BY pos), '')"
-    batches = objects.groupBy(*CRAWL, file_name.alias("file_name"))
-    writer = batches.agg(F.expr(f"concat('[', {members}, ']') AS value")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*CRAWL, "file_name").text(folder)
+    objects = objects.withColumn("file_name", F.format_string(FILE_NAMES[job], "page_num"))
+
+    def write(rows: DataFrame, mode: str) -> None:
+        writer = _array_lines(rows, keys).write.mode(mode).partitionBy(*keys)
+        writer.options(**_TASKS_COMMIT, partitionOverwriteMode="dynamic").text(f"{folder}/job={job}")
+
+    if replace and exists(spark, f"{folder}/job={job}"):
+        earlier = broadcast_if_small(read_batch_folder(spark, folder, job).select(*keys))
+        write(objects.join(earlier, keys, "left_semi"), "overwrite")
+        objects = objects.join(earlier, keys, "left_anti")
+    write(objects, "append")
+
+
+def _array_lines(objects: DataFrame, keys: list[str]) -> DataFrame:
+    """The lines of each file in order, so that no page is ever held in memory."""
+    order = F.asc_nulls_first("pos")
+    file = Window.partitionBy(*keys).orderBy(order)
+    opening = F.when(F.lag("pos").over(file).isNull(), "[").otherwise(",")
+    closing = F.when(F.lead("file_name").over(file).isNull(), "]")
+    return (
+        objects.select(*keys, "pos", F.concat_ws("", opening, "text", closing).alias("value"))
+        .where("value != '['")
+        .sortWithinPartitions(*keys, order)
+        .drop("pos")
+    )
 
 
 def parse_batches(files: DataFrame) -> DataFrame:
     """Add ``page_num``, the parsed ``objects``, their number in ``records``, and ``reason``.
 
     A file is readable if it is one complete JSON array of objects; otherwise ``objects`` and
-    ``records`` are null. ``reason`` is null for the files that can stand for a page.
+    ``records`` are null. ``reason`` is null for the files that can stand for a page. A file's size
+    plays no part: each object is parsed by itself, and only if ``objects`` is used.
     """
-    # With this setting the last of a repeated key counts. Without it the file would be unreadable.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # A generator keeps Spark from copying the parse into every filter on its results.
-    parsed = files.selectExpr("*", f"explode(array({_PARSED})) AS parsed").selectExpr(
-        "*", "explode(array(try_variant_get(parsed, '$[0]', 'array<struct<>>'))) AS items"
-    )
-    complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARKER}'"
-    readable = f"{complete} AND forall(items, item -> item IS NOT NULL)"
+    marked = F.concat(F.lit("["), "content", F.lit(f',[{{"{_END_MARKER}":true}}]]'))
+    outline = F.from_json(marked, f"array<array<struct<{_END_MARKER}:boolean>>>", _STRICT_JSON)
+    readable = f"""size(outline) = 2 AND get(get(outline, 1), 0).{_END_MARKER}
+        AND forall(outline[0], item -> item IS NOT NULL)"""
     failures = {"no_page": F.isnull("page_num"), "unreadable": F.isnull("records")}
-    return parsed.selectExpr(
+    # A generator keeps Spark from copying the parse into every filter on its results.
+    counted = files.select("*", F.explode(F.array(outline)).alias("outline")).selectExpr(
         *files.columns,
         "try_cast(regexp_substr(file_name, '[0-9]+') AS bigint) AS page_num",
-        f"IF({readable}, bigint(size(items)), NULL) AS records",
-        f"IF({readable}, try_variant_get(parsed, '$[0]', 'array<variant>'), NULL) AS objects",
-    ).withColumn("reason", first_reason(failures))
+        f"IF({readable}, bigint(size(outline[0])), NULL) AS records",
+    )
+    content = F.when(F.isnotnull("records"), F.col("content"))
+    objects = _parse_objects(files.sparkSession, content)
+    return counted.withColumns({"objects": objects, "reason": first_reason(failures)})
+
+
+def parse_object(spark: SparkSession, text: Column) -> Column:
+    """The ``object`` that a batch with this one text in it would give."""
+    return _parse_objects(spark, F.concat(F.lit("["), text, F.lit("]")))[0].alias("object")
+
+
+def _parse_objects(spark: SparkSession, content: Column) -> Column:
+    """The objects of a readable file. One that Spark cannot hold raises, instead of going missing."""
+
+    def parse(text: Column, mode: str) -> Column:
+        return F.from_json(text, "array<variant>", _STRICT_JSON | {"mode": mode})
+
+    if spark.conf.get(REPEATED_KEYS_SETTING).lower() == "true":
+        return parse(content, "FAILFAST")
+    # The caller's session refuses repeated keys, so the few files with one are first rewritten.
+    rewrite = F.udf(lambda text: text and json.dumps(json.loads(text)), useArrow=True)
+    objects = parse(content, "PERMISSIVE")
+    return F.coalesce(objects, parse(rewrite(F.when(objects.isNull(), content)), "FAILFAST"))
 
 
 def current_batches(parsed: DataFrame) -> DataFrame:

@@ -33,11 +33,23 @@ def write_delimited(df: DataFrame, path: str, folders: Sequence[str], separator:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: T.StructType, folders: Sequence[str], separator: str
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    folders: Sequence[str],
+    separator: str,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Read an export with the schema it was written from."""
+    """Read an export with the schema it was written from: all of it, or ``only`` some folders.
+
+    The other folders may then have other columns.
+    """
     # Spark fills unquoted empty cells with nullValue and then reads each cell equal to it as null.
     # A value that no cell holds keeps quoted empty cells apart from those.
     options = {**_DIALECT, "sep": separator, "multiLine": "true", "nullValue": uuid.uuid4().hex}
-    rows = spark.read.schema(schema).options(**options, mode="FAILFAST").csv(path)
-    return with_blank_partitions(rows, folders).select(schema.names)
+    mode = "FAILFAST" if only is None else "PERMISSIVE"
+    rows = spark.read.schema(schema).options(**options, mode=mode).csv(path)
+    rows = with_blank_partitions(rows, folders)
+    if only is not None:
+        rows = rows.join(only, list(folders), "left_semi")
+    return rows.select(schema.names)

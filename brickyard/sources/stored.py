@@ -1,5 +1,6 @@
 """Parquet outputs: catalog tables, quarantines and tables that are updated by partition."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -9,33 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brickyard.workspace import exists, locate
+from brickyard.workspace import exists, full_path, locate, new_folder
 
 SUFFIX_PATTERN = "[A-Za-z0-9_]+"
 
+_LONGEST_FOLDER_NAME = 200
 # Marks a copy of merged rows that is complete but may not have reached its table yet.
 _SAVED = "_SAVED"
 
 
 def save_table(df: DataFrame, prefix: str, suffix: str, folder: str | None = None) -> DataFrame:
-    """Replace the catalog table ``<prefix>_<suffix>``, schema included, and read it back.
+    """Replace the catalog table ``<prefix>_<suffix>``, schema included, and read it back."""
+    name = table_name(prefix, suffix)
+    replace_table(df, name, folder)
+    return df.sparkSession.table(name)
+
 
-    The prefix may name a database. The files go under ``folder``, or else into the warehouse.
-    """
+def table_name(prefix: str, suffix: str) -> str:
     if not re.fullmatch(SUFFIX_PATTERN, suffix):
         raise ValueError(f"A table suffix is made of letters, digits and underscores: {suffix!r}")
-    name = f"{prefix}_{suffix}"
-    writer = df.write.format("parquet").mode("overwrite")
+    return f"{prefix}_{suffix}"
+
+
+def replace_table(
+    df: DataFrame, name: str, folder: str | None = None, partitions: Sequence[str] = ()
+) -> str:
+    """Replace a Parquet catalog table, and return its location."""
+    location = table_location(df.sparkSession, name, folder)
+    writer = df.write.format("parquet").mode("overwrite").partitionBy(*partitions)
+    writer.option("path", location).saveAsTable(name)
+    return location
+
+
+def table_location(spark: SparkSession, name: str, folder: str | None) -> str:
+    """A table's place under ``folder``, or else in the warehouse. Its name may have a database."""
     if folder:
         # The catalog would take a relative path as lying inside the warehouse.
-        _, path = locate(df.sparkSession, f"{folder}/{name}")
-        writer = writer.option("path", path.toString())
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+        return full_path(spark, f"{folder}/{folder_name(name)}")
+    # Naming the place lets the table replace files that a session's own catalog has forgotten.
+    database, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{home}/{folder_name(table.lower())}"
+
 
+def folder_name(name: str) -> str:
+    """File systems limit the length of names, and a long suffix must not fail a run."""
+    return name if len(name) <= _LONGEST_FOLDER_NAME else hashlib.sha256(name.encode()).hexdigest()
 
-def quarantine(rejected: DataFrame, output: str, kind: str) -> DataFrame:
+
+def quarantine(rejected: DataFrame, output: str | None, kind: str) -> DataFrame:
     """Keep one run's rejected rows under ``<output>/quarantine/<kind>`` and read them back."""
+    output = output or new_folder(rejected.sparkSession, "rejected")
     folder = f"{output}/quarantine/{kind}/run={uuid.uuid4()}"
     rejected.write.parquet(folder)
     return rejected.sparkSession.read.schema(rejected.schema).parquet(folder)
@@ -43,7 +68,7 @@ def quarantine(rejected: DataFrame, output: str, kind: str) -> DataFrame:
 
 def with_blank_partitions(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Restore '' in partition columns that are never null: Spark reads its folder back as null."""
-    return df.fillna("", list(partitions))
+    return df.fillna("", list(partitions)) if partitions else df
 
 
 def distinct_values(df: DataFrame, partition: str) -> list:
@@ -74,6 +99,13 @@ class PartitionedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partitions).parquet(self.path)
 
+    def clear(self, *values) -> None:
+        """Replace one partition by no rows, which ``replace`` has no way to ask for."""
+        name = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        folders = map(name.getPartitionPathString, self.partitions, map(str, values))
+        empty = self.spark.createDataFrame([], self.schema).limit(0).drop(*self.partitions)
+        empty.write.mode("overwrite").parquet("/".join([self.path, *folders]))
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touches as ``combine(their stored rows)``.
 

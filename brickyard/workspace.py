@@ -70,9 +70,9 @@ def is_smaller(spark: SparkSession, location: str, limit: int) -> bool:
     return True
 
 
-def as_uri(spark: SparkSession, location: str) -> str:
-    _, path = locate(spark, location)
-    return path.toUri().toASCIIString()
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and from the root, as Spark's readers report it."""
+    return locate(spark, location)[1].toString()
 
 
 def locate(spark: SparkSession, location: str):

@@ -3,6 +3,7 @@
 import ast
 import json
 import re
+from collections import defaultdict
 from itertools import count
 
 from tests.by_hand.dom import length, piped
@@ -101,12 +102,12 @@ def complex_values(record):
             yield value if isinstance(value, str) else None
 
 
-def column_names(keys):
+def column_names(keys, first=()):
     names = {}
     for key in sorted(keys):
         letters = [LATIN.get(x) or LATIN.get(x.lower(), "").upper() or x for x in key]
         name = re.sub(r"[^A-Za-z0-9_]+", "_", "".join(letters).replace(" ", "_"))
-        taken = {each.lower() for each in names.values()}
+        taken = {each.lower() for each in (*first, *names.values())}
         options = (name if n == 1 else f"{name}_{n}" for n in count(1))
         names[key] = next(option for option in options if option.lower() not in taken)
     return names
@@ -212,3 +213,40 @@ def snapshot_table_replace(data):
     for key, name in column_names({key for flat in flats for key in flat}).items():
         cells = [flat[key] for flat in flats if key in flat]
         yield name, len(cells), cells.count(""), len(flats)
+
+
+def imported_files(data):
+    last_writes = {
+        (file.job, file.site, file.snapshot_date, file.file_name): file.content or ""
+        for file in sorted(data.batch_files, key=lambda file: (file.written_at, file.file_id))
+        if file.job in ("flats", "complexes")
+    }
+    for name, content in last_writes.items():
+        records = objects(content)
+        fields = None if records is None else sum(map(len, records))
+        yield *name, len(content.encode()), length(records), fields
+
+
+def _filled_paths(record, prefix=""):
+    for key, value in record.items():
+        if isinstance(value, dict):
+            yield from _filled_paths(value, f"{prefix}{key}.")
+        elif value is not None:
+            yield prefix + key, value
+
+
+def published_complex_cells(data):
+    """Per crawl and column of the wide table: filled cells, blank cells and the crawl's rows."""
+    standing = column_names(path.replace("/", ".") for path in COMPLEX_PATHS)
+    standing_names = [standing[path.replace("/", ".")] for path in COMPLEX_PATHS]
+    records = list(current_objects(data, "complexes"))
+    others = {path for _, record in records for path, _ in _filled_paths(record)} - set(standing)
+    names = column_names(others, ["site", "snapshot_date", "page_num", "pos", *standing_names])
+    crawls = defaultdict(list)
+    for place, record in records:
+        row = {names[path]: value for path, value in _filled_paths(record) if path in names}
+        crawls[place[:2]].append(row | dict(zip(standing_names, complex_values(record), strict=True)))
+    for crawl, rows in crawls.items():
+        for name in (*standing_names, *names.values()):
+            if cells := [row[name] for row in rows if row.get(name) is not None]:
+                yield *crawl, name, len(cells), cells.count(""), len(rows)

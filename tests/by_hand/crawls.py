@@ -161,6 +161,25 @@ def listing_frontier(data):
                 yield *crawl, n, call.request_id, url
 
 
+def whole_site_runs(data):
+    planned = {row[:4] for row in listing_frontier(data)}
+    flats = _resumed(data, "flats", batches.flats_publish_batches(data), (0, 5))
+    complexes = _resumed(data, "complexes", batches.complexes_publish_batches(data), (9, 0))
+    records = {
+        "flats": [(*row, None) for row in flats],
+        "complexes": [(*row[:-1], None, row[-1]) for row in complexes],
+    }
+    winners = {}
+    for call, outcome in _outcomes(data):
+        if outcome == "run":
+            winners.setdefault(f"{call.job}_{call.table_suffix}".lower(), call)
+    for name, call in winners.items():
+        for site, day, page_num, pos, origin, *values in records[call.job]:
+            counts = origin == "kept" or (call.job, site, day, page_num) in planned
+            if counts and (site, day) == (call.site, call.snapshot_date):
+                yield name, page_num, pos, call.request_id, origin, *values
+
+
 def pending_listing_pages(data):
     finished = {job: batches.current_batches(data, job) for job in LISTING_PATHS}
     archived = {job: _listings(data, job) for job in LISTING_PATHS}

@@ -1,14 +1,15 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from brickyard.session import build_session
+from brickyard.session import build_session, session_settings
 from tests import awkward
 from tests.builders import write_tables
 from tests.support import sample_folder
 
 # Whole jobs are checked on each of these: folders of TEST_DATA_DIR, "awkward" or "empty".
-SAMPLES = os.environ.get("TEST_SAMPLES", "sf0.01,awkward").split(",")
+SAMPLES = os.environ.get("TEST_SAMPLES", "sf0.01,odd,awkward").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -28,22 +29,13 @@ def data_dir(request, spark, tmp_path_factory) -> str:
     if request.param in ("awkward", "empty"):
         tables = awkward.tables() if request.param == "awkward" else {}
         return write_tables(tmp_path_factory.mktemp(request.param), **tables)
+    if request.param == "odd" and not os.path.isdir(sample_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no sample with odd rows")
     return sample_folder(request.param)
 
 
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def apply(settings: dict) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(session_settings(spark, settings))

@@ -15,6 +15,7 @@ from brickyard.plans import (
     publish,
     requests,
     resume,
+    sites,
     snapshots,
 )
 from brickyard.plans import sql as plans_sql
@@ -50,6 +51,7 @@ STATED_IN_SQL = {
     labels.label_drift: analytics_sql.LABEL_DRIFT_SQL,
     links.relisted_flat_groups: analytics_sql.RELISTED_FLAT_GROUPS_SQL,
     complexes.flats_with_complex: analytics_sql.FLATS_WITH_COMPLEX_SQL,
+    complexes.complex_absorption: analytics_sql.COMPLEX_ABSORPTION_SQL,
     complexes.complex_change_log: analytics_sql.COMPLEX_CHANGE_LOG_SQL,
     complexes.deadline_slippage: analytics_sql.DEADLINE_SLIPPAGE_SQL,
     complexes.builder_scorecard: analytics_sql.BUILDER_SCORECARD_SQL,
@@ -88,6 +90,7 @@ WORKED_BY_HAND = {
     resume.flats_resume_run: plain_crawls.flats_resume_run,
     resume.complexes_resume_run: plain_crawls.complexes_resume_run,
     requests.requested_runs: plain_crawls.requested_runs,
+    sites.whole_site_runs: plain_crawls.whole_site_runs,
     frontier.listing_frontier: plain_crawls.listing_frontier,
     frontier.pending_listing_pages: plain_crawls.pending_listing_pages,
     frontier.pending_detail_urls: plain_crawls.pending_detail_urls,

@@ -10,11 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brickyard.operators import graph
-from brickyard.operators.keyed import broadcast_if_small, first_places, latest, lookup
+from brickyard.operators.keyed import broadcast_if_small, first_places, latest, lookup, screen
 from brickyard.operators.naming import latinize_columns, name_keys, unique_names
 from brickyard.operators.proximity import contiguous_areas, nearest_neighbours
 from brickyard.operators.quantiles import exact_quantiles
-from brickyard.operators.reshape import flatten_nested, widen_attributes, widen_leaves, with_leaves
+from brickyard.operators.reshape import (
+    flatten_nested,
+    leaves_by_path,
+    widen_attributes,
+    with_leaves,
+)
 from tests.by_hand.batches import column_names
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -47,6 +52,14 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
+def test_screening_keeps_every_match_and_few_strangers_without_a_shuffle(spark, configure):
+    configure(NO_BROADCAST)
+    suspects, others = screen(spark.range(200_000), spark.range(0, 200_000, 2), ["id"])
+    assert others.where("id % 2 = 0").isEmpty()
+    assert 100_000 <= suspects.count() == 200_000 - others.count() < 100_100
+    assert "hashpartitioning(id" not in final_plan(suspects.where("id = 0"))
+
+
 def test_choosing_rows_reduces_before_the_shuffle(skewed):
     assert "partial_max_by" in final_plan(latest(skewed, ["key"], ["id"]))
     assert "Partial" in final_plan(first_places(skewed, ["key"], ["id"], 3))
@@ -62,7 +75,7 @@ def test_only_a_checked_size_is_broadcast(spark, configure, max_rows, is_broadca
 @settings(database=None)
 @given(st.sets(st.text("шщS _2.", min_size=1, max_size=4)))
 def test_names_are_legal_and_unique(keys):
-    assert unique_names(sorted(keys)) == list(column_names(keys).values())
+    assert list(unique_names(sorted(keys))) == list(column_names(keys).values())
 
 
 def test_naming_by_family_equals_naming_all_keys_in_turn(spark):
@@ -86,19 +99,18 @@ def test_flatten_nested_names_columns_by_path(spark):
     assert rows_of(flat) == [([1], 2, 3), (None, None, None)]
 
 
-def test_labels_beyond_the_column_limit_are_kept_as_json(spark):
-    rows = [({"common": 1, "rare": 2, "Rare": 3},), ({"common": 4},)]
-    flat = flatten_nested(spark.createDataFrame(rows, "m map<string,int>"), max_columns=1)
-    assert flat.columns == ["m.common", "m.other_labels"]
-    first, second = rows_of(flat)
-    assert json.loads(first[1]) == {"rare": 2, "Rare": 3}
-    assert second == (4, None)
+def test_every_key_gets_a_column_however_many_there_are(spark):
+    rows = [({f"k{n:04}": n for n in range(2000)},), ({"k1999": -1},)]
+    flat = flatten_nested(spark.createDataFrame(rows, "m map<string,int>"))
+    assert flat.columns == [f"m.k{n:04}" for n in range(2000)]
+    assert rows_of(flat) == [tuple(range(2000)), (*[None] * 1999, -1)]
 
 
 def test_widen_attributes_finds_keys_or_takes_given_ones(spark):
     df = spark.createDataFrame([(1, {"a": "x", "b": "y"})], "id int, m map<string,string>")
     assert widen_attributes(df, "m").columns == ["id", "a", "b"]
-    assert widen_attributes(df, "m", ["b", "c"]).first().asDict() == {"id": 1, "b": "y", "c": None}
+    given = widen_attributes(df, "m", {"b": "string", "c": "string"})
+    assert given.first().asDict() == {"id": 1, "b": "y", "c": None}
 
 
 def test_one_very_deep_record_is_opened_to_the_bottom(spark):
@@ -113,7 +125,8 @@ def test_leaves_get_the_narrowest_type(spark):
         {"a": None, "b": 0.5, "c": "a", "e": True},
     ]
     df = spark.createDataFrame([(json.dumps(each),) for each in documents], "text string")
-    settled = widen_leaves(with_leaves(df, F.parse_json("text"), []))
+    leaves = with_leaves(df, F.parse_json("text"), [])
+    settled = widen_attributes(leaves.select(leaves_by_path(F.col("leaves")).alias("m")), "m")
     assert [kind for _, kind in settled.dtypes] == ["bigint", "double", *["string"] * 3]
     assert_same_rows(settled, [(1, 1.0, "1", None, "[1]"), (None, 0.5, "a", None, "true")])
 

@@ -6,9 +6,14 @@ import pytest
 
 from brickyard.analytics import complexes, history
 from brickyard.extract.flats import flat_description
+from brickyard.plans.audit import rejected_pages
 from brickyard.plans.jobs import JOBS, join_details, listed_pages
+from brickyard.plans.requests import requested_runs
+from brickyard.plans.resume import flats_resume_run
+from brickyard.plans.sites import whole_site_runs
 from brickyard.records import flats, legacy, typed
-from brickyard.sources.batches import current_batches, parse_batches
+from brickyard.sources.archive import current_pages
+from brickyard.sources.batches import current_batches, finished_pages, parse_batches
 from brickyard.sources.tables import read_sites, read_table
 from tests.support import final_plan, sample_folder
 
@@ -40,9 +45,39 @@ def test_a_table_with_enough_splits_is_parsed_where_it_is_read(spark, small, mon
     assert not shuffled_columns(flat_description(spark, small), capsys)
 
 
-def test_batch_files_are_parsed_once(spark, small):
-    batches = current_batches(parse_batches(read_table(spark, small, "batch_files")))
-    assert final_plan(batches).count("parseJson") == 1
+def test_batch_objects_are_built_once_and_only_if_they_are_used(spark, small, configure):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    parsed = parse_batches(read_table(spark, small, "batch_files"))
+    building = "from_json(ArrayType(VariantType"
+    assert final_plan(current_batches(parsed)).count(building) == 1
+    assert building not in final_plan(finished_pages(parsed))
+
+
+@pytest.mark.parametrize(
+    "job", [flats_resume_run, requested_runs, whole_site_runs, rejected_pages, current_pages]
+)
+def test_whole_jobs_move_no_html_that_a_filter_has_not_let_through(
+    spark, small, job, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("brickyard.sources.tables._SMALLEST_SPLIT_BYTES", 1)
+    frames, frame_type = [], type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "write", property(lambda df: frames.append(df) or write(df)))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: frames.append(df) or checkpoint(df))
+    job(spark, small)
+
+    def html_shuffles(node):
+        if node.nodeName() == "Exchange" and "html#" in node.output().toString():
+            yield node.toString()
+        for place in range(node.children().size()):
+            yield from html_shuffles(node.children().apply(place))
+
+    plans = [df._jdf.queryExecution().executedPlan() for df in frames]
+    adaptive = [plan.initialPlan() for plan in plans if plan.nodeName() == "AdaptiveSparkPlan"]
+    shuffles = [shuffle for plan in adaptive for shuffle in html_shuffles(plan)]
+    assert adaptive and all("filter_word" in shuffle for shuffle in shuffles)
+    assert len(shuffles) == (job in (rejected_pages, current_pages))
 
 
 @pytest.mark.parametrize(

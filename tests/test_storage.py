@@ -3,9 +3,12 @@
 import csv
 import json
 import os
+from itertools import permutations
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,16 +19,24 @@ from brickyard.plans import (
     batch_files,
     exports,
     frontier,
+    imports,
     publish,
     requests,
     resume,
+    sites,
     snapshots,
 )
 from brickyard.plans.jobs import COMPLEXES, FLATS
 from brickyard.records.complexes import publish_complexes
+from brickyard.session import REPEATED_KEYS_SETTING
 from brickyard.sources import archive
-from brickyard.sources.batches import read_batch_folder
-from brickyard.sources.files import read_files, write_files
+from brickyard.sources.batches import (
+    CrawlFolder,
+    parse_batches,
+    read_batch_folder,
+    read_crawl_folders,
+    write_batches,
+)
 from brickyard.sources.stored import PartitionedTable, save_table
 from brickyard.sources.tables import PAGE, PLACE, read_sites, read_table
 from tests.builders import (
@@ -88,7 +99,7 @@ def quarantined(spark, output: str, kind: str):
 
 
 def file_times(folder) -> dict:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("[!.]*") if path.is_file()}
 
 
 def test_flats_table_publishes_every_label_and_quarantines_bad_links(spark, crawl, output):
@@ -133,7 +144,7 @@ def test_a_second_restart_writes_no_batch_and_adds_no_row(spark, crawl, tmp_path
     first = rows_of(resume.flats_resume_run(spark, crawl, str(output)))
     written = file_times(output / "batches")
     assert sorted((row[2], row[4]) for row in first) == [(0, "kept"), (1, "new"), (2, "new")]
-    sizes = {path.name: len(json.loads(path.read_text())) for path in written}
+    sizes = {path.parent.name.split("=")[1]: len(json.loads(path.read_text())) for path in written}
     assert sizes == {"batches_load_1.txt": 1, "batches_load_2.txt": 1, "batches_load_3.txt": 0}
 
     spark.sql("DROP TABLE flats_resumed")
@@ -142,11 +153,97 @@ def test_a_second_restart_writes_no_batch_and_adds_no_row(spark, crawl, tmp_path
     assert file_times(output / "batches") == written
 
 
-def test_a_run_with_too_many_links_to_broadcast_is_still_whole(spark, crawl, output, monkeypatch):
-    monkeypatch.setattr("brickyard.plans.jobs.MAX_BROADCAST_ROWS", 1)
+def test_a_complexes_restart_quarantines_cards_past_the_end_and_can_be_repeated(spark, crawl, tmp_path):
+    output = tmp_path / "out"
+    first = resume.complexes_resume_run(spark, crawl, str(output))
+    assert rows_of(first.select("page_num", "origin", "Ssylka")) == [(1, "new", "/a")]
+    reasons = quarantined(spark, str(output), "complexes_links").select("page_num", "reason")
+    assert rows_of(reasons) == [(2, "past_end")]
+    written = file_times(output / "batches")
+
+    second = resume.complexes_resume_run(spark, crawl, str(output))
+    assert rows_of(second.select("page_num", "origin", "Ssylka")) == [(1, "kept", "/a")]
+    assert len(written) == 1 and file_times(output / "batches") == written
+
+
+def test_a_run_whose_link_filter_lets_everything_through_is_still_exact(
+    spark, crawl, output, monkeypatch
+):
+    monkeypatch.setattr("brickyard.plans.jobs.screen", lambda details, *_: (details, None))
     assert requests.requested_runs(spark, crawl, output).first().records == 3
 
 
+def test_each_output_holds_just_its_own_records_and_labels(spark, tmp_path, output):
+    second = {"snapshot_date": day(2)}
+    data = write_tables(
+        tmp_path / "data",
+        listing_pages=[listing("flats", 0, links_html("/1"), **on) for on in ({}, second)],
+        flat_pages=[
+            fetch("/1", flat_html({"этаж": "1"})),
+            fetch("/1", flat_html({"Этаж": "2", "Вид": "лес"}), **second),
+        ],
+        run_requests=[request("flats", "0", "a"), request("flats", "0", "b" * 300, **second)],
+    )
+    requests.requested_runs(spark, data, output)
+    stored = spark.read.parquet(f"{output}/runs/flats_a")
+    assert stored.columns[-2:] == ["main_Srok_sdaci_izmenenia", "main_etaj"]
+    assert rows_of(stored.select("main_etaj")) == [("1",)]
+    assert requests.read_output(spark, output, "flats_" + "b" * 300).first().main_Vid == "лес"
+
+
+def test_one_call_resumes_a_crawl_within_its_limit_and_replaces_its_table(spark, tmp_path):
+    pages = [listing("flats", n, links_html("/1", "/gone", total="150")) for n in (None, 0, 1, 2)]
+    data = write_tables(
+        tmp_path / "data",
+        listing_pages=pages,
+        flat_pages=[fetch("/1", flat_html({"Этаж": "7"}))],
+        batch_files=[batch_file("flats", "9.txt", '[{"x": "kept"}]'), batch_file("flats", "1", "[")],
+    )
+    (left := tmp_path / "left").mkdir()
+    (left / "batches_load_0.txt").write_text("[]")
+
+    def run(on):
+        call = "flats", SITE, day(on), 1, "Whole", str(tmp_path / "out"), str(left)
+        return sites.run_site(spark, data, *call)
+
+    shown = ["page_num", "origin", "main_Etaj", "x"]
+    assert_same_rows(run(1).select(shown), [(1, "new", "7", None), (9, "kept", None, "kept")])
+    written = file_times(tmp_path / "out/batches")
+    for kind, reason in (("batch_files", "unreadable"), ("flats_links", "no_page")):
+        assert rows_of(quarantined(spark, f"{tmp_path}/out", kind).select("reason")) == [(reason,)]
+    assert_same_rows(run(1).select(shown[:2]), [(1, "kept"), (9, "kept")])
+    assert len(written) == 1 and file_times(tmp_path / "out/batches") == written
+    run(2)
+    assert spark.table("flats_whole").isEmpty() and "x" not in spark.table("flats_whole").columns
+
+
+def test_two_thousand_labels_give_two_thousand_columns(spark, tmp_path, output):
+    labels = {f"L{n}": str(n) for n in range(2000)}
+    data = write_tables(
+        tmp_path / "data",
+        listing_pages=[listing("flats", 0, links_html("/1"))],
+        flat_pages=[fetch("/1", flat_html(labels))],
+        batch_files=[
+            batch_file("flats", "0", json.dumps([{f"main_{k}": v for k, v in labels.items()}])),
+            batch_file("complexes", "1", json.dumps([{"main": labels}])),
+        ],
+        flat_records=[flat("/1", main={label: [value] for label, value in labels.items()})],
+    )
+    publish.flats_table(spark, data, output, "a")
+    publish.flats_publish_batches(spark, data, output, "b")
+    publish.complexes_publish_batches(spark, data, output, "c")
+    snapshots.publish_snapshot(read_table(spark, data, "flat_records"), "flats", "d", output)
+    for name in ("flats_a", "flats_b", "complexes_c", "flats_d"):
+        (row,) = pq.read_table(f"{output}/{name}").to_pylist()
+        assert {label: row[f"main_{label}"] for label in labels} == labels
+
+
+def test_a_table_without_an_output_folder_goes_to_the_warehouse(spark, crawl):
+    publish.complexes_table(spark, crawl, suffix="housed")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    assert all(warehouse in path for path in spark.table("complexes_housed").inputFiles())
+
+
 def test_running_again_replaces_only_that_output(spark, crawl, output):
     def run(limit, suffix, on=1):
         return requests.run_job(spark, crawl, "flats", SITE, day(on), limit, suffix, output).first()
@@ -197,13 +294,81 @@ def test_loose_pages_keep_their_bytes(spark, tmp_path, output):
 def test_batches_are_published_from_a_folder_of_any_files(spark, tmp_path, output):
     folder = tmp_path / "files/job=flats/site=Town/snapshot_date=2024-01-01"
     folder.mkdir(parents=True)
-    for name, content in {"load_3.bak": '[{"x": "1"}]', "load_4": "[", "notes.txt": "[]"}.items():
+    contents = {"load_3.bak": '[{"x": "1"}]', "load_4": "[", "notes.txt": "[]", "5": ""}
+    for name, content in (contents | {"_6": '[{"x": "2"}]'}).items():
         (folder / name).write_text(content)
     files = read_batch_folder(spark, str(tmp_path / "files"), "flats")
     table = publish.publish_batches(FLATS, files, output, "folder")
-    assert rows_of(table.select(*PLACE, "x")) == [(SITE, day(1), 3, 0, "1")]
+    assert_same_rows(table.select(*PLACE, "x"), [(SITE, day(1), 3, 0, "1"), (SITE, day(1), 6, 0, "2")])
     rejected = quarantined(spark, output, "batch_files").select("file_name", "content", "reason")
-    assert_same_rows(rejected, [("load_4", "[", "unreadable"), ("notes.txt", "[]", "no_page")])
+    assert_same_rows(
+        rejected,
+        [("load_4", "[", "unreadable"), ("notes.txt", "[]", "no_page"), ("5", "", "unreadable")],
+    )
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_batch_folder(spark, str(folder), "flats")
+
+
+def test_every_file_of_a_plain_folder_is_accounted_for(spark, tmp_path, output):
+    (folder := tmp_path / "left [by] a+b 100%").mkdir()
+    contents = {
+        "_1": '[{"a": 1, "a": 2, "A": null}, {}]',
+        ".2 я": "[]",
+        "_empty": "",
+        "em+pty %41 я": "",
+        "no*te[s].gz": "[{}] x",
+    }
+    for name, content in contents.items():
+        (folder / name).write_text(content, "utf-8")
+    crawl = CrawlFolder(str(folder), "flats", "St. A/b", day(1))
+    assert_same_rows(
+        imports.import_crawl_folders(spark, [crawl], output),
+        [
+            (*crawl[1:], name, len(content), *{"_1": (2, 2), ".2 я": (0, 0)}.get(name, (None, None)))
+            for name, content in contents.items()
+        ],
+    )
+    stored = imports.imported_objects(spark, output)
+    assert_same_rows(stored.select("file_name", "pos"), [("_1", 0), ("_1", 1)])
+    assert quarantined(spark, output, "batch_files").count() == 3
+    assert publish.publish_batches(FLATS, read_crawl_folders(spark, [crawl]), output, "p").count() == 2
+
+
+def test_an_import_replaces_only_its_crawl_and_a_missing_folder_nothing(spark, tmp_path, output):
+    def load(folder, site):
+        crawl = CrawlFolder(str(tmp_path / folder), "flats", site, day(1))
+        return imports.import_crawl_folders(spark, [crawl], output).select("site", "file_name")
+
+    for name in ("one", "two", "none"):
+        (tmp_path / name).mkdir()
+    for path in ("one/1", "two/2"):
+        (tmp_path / path).write_text("[{}]")
+    load("one", "a")
+    load("one", "b/")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load("missing", "a")
+    assert_same_rows(load("two", "b/"), [("a", "1"), ("b/", "2")])
+    assert_same_rows(load("none", "b/"), [("a", "1")])
+
+
+def test_a_batch_too_large_for_one_json_value_is_read_whole(spark):
+    record = "concat('{\"a\":\"', repeat('x', 1000000 + int(id)), '\"},')"
+    files = spark.range(1).selectExpr(
+        "'1' AS file_name", f"concat('[', repeat({record}, 141), '{{}}]') AS content"
+    )
+    parsed = parse_batches(files).selectExpr("records", "size(objects)", "reason")
+    assert rows_of(parsed) == [(142, 142, None)]
+
+
+def test_repeated_keys_are_read_without_changing_the_callers_session(spark, configure):
+    configure({REPEATED_KEYS_SETTING: "false"})
+    contents = ['[{"b": 1}, {"a": {"b": 1, "b": 2}}]', '[{"a": 3}]', "[", None]
+    files = frame(spark, "batch_files", [batch_file("flats", "1", each) for each in contents])
+    assert_same_rows(
+        parse_batches(files).select(F.to_json("objects")),
+        zip(['[{"b":1},{"a":{"b":2}}]', '[{"a":3}]', None, None]),
+    )
+    assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
 
 
 def test_complexes_publish_alike_from_records_and_from_their_batches(spark, output):
@@ -226,29 +391,33 @@ def test_writing_a_page_again_replaces_only_that_page(spark, tmp_path):
 
     write(complex_("/a"), complex_("/b"), complex_("/c", page_num=2))
     assert_same_rows(write(complex_("/д")).select("page_num", "records"), [(1, 1), (2, 1)])
-    (path,) = tmp_path.rglob("page_1.json")
+    (path,) = tmp_path.rglob("file_name=page_1.json/part-*")
     assert '"Ссылка":"/д"' in path.read_text("utf-8")
 
 
-def test_a_task_that_dies_in_mid_file_leaves_the_old_file_whole(spark, output, monkeypatch):
+def test_a_task_that_dies_leaves_the_old_batch_whole(spark, output):
     def write(text):
-        parts = spark.range(3).selectExpr("'a/b.txt' AS path", "id AS pos", f"'{text}' AS text")
-        write_files(parts, output)
+        page = frame(spark, "flat_records", [flat("/1", pos=n) for n in range(3)])
+        write_batches(page.withColumn("text", F.expr(text)), output, "flats")
 
-    def dying_groups(rows, key):
-        def first_row_only():
-            yield next(rows)
-            raise OSError("executor lost")
+    def stored():
+        return [json.loads(row.content) for row in read_batch_folder(spark, output, "flats").collect()]
 
-        yield "a/b.txt", first_row_only()
+    write("string(pos)")
+    with pytest.raises(Exception, match="executor lost"):
+        write("IF(pos < 2, '9', raise_error('executor lost'))")
+    assert stored() == [[0, 1, 2]]
+    write("string(-pos)")
+    assert stored() == [[0, -1, -2]]
 
-    write("x")
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
-        patch.setattr("brickyard.sources.files.groupby", dying_groups)
-        write("y")
-    assert rows_of(read_files(spark, output).select("text")) == [("xxx",)]
-    write("y")
-    assert rows_of(read_files(spark, output).select("text")) == [("yyy",)]
+
+def test_a_long_page_is_written_in_order(spark, output):
+    objects = spark.range(50_000).selectExpr(
+        "'' AS site", "current_date() AS snapshot_date", "id % 2 AS page_num", "int(-id) AS pos"
+    )
+    write_batches(objects.withColumn("text", F.col("pos").cast("string")), output, "flats")
+    arrays = [json.loads(row.content) for row in read_batch_folder(spark, output, "flats").collect()]
+    assert [(len(array), array == sorted(array)) for array in arrays] == [(25_000, True)] * 2
 
 
 def test_batches_are_written_to_storage_that_only_hadoop_reaches(spark, tmp_path):
@@ -265,6 +434,7 @@ def test_batches_are_written_to_storage_that_only_hadoop_reaches(spark, tmp_path
         files.selectExpr("site", "page_num", "variant_get(get(objects, 0), '$.Ссылка', 'string')"),
         [(SITE, 1, "/new"), ("", 1, "/z"), ("a+b/%", 7, None)],
     )
+    assert len(list(tmp_path.rglob("site=Town/*/file_name=page_1.json/part-*"))) == 1
 
 
 def test_exporting_a_day_again_replaces_only_that_day(spark, crawl, tmp_path):
@@ -304,6 +474,21 @@ def test_merging_a_day_again_changes_nothing(spark, output):
     )
 
 
+def test_days_merged_in_any_order_give_the_same_register(spark, tmp_path):
+    days = [[offer("/always", on, on), offer(f"/{on}", on, 9)] for on in (1, 2, 3)]
+    for number, order in enumerate(list(permutations(days))[1::2]):
+        register = snapshots.flat_register(spark, f"{tmp_path}/{number}")
+        for rows in order:
+            snapshots.merge_snapshots(register, frame(spark, "flat_records", rows))
+        assert_same_rows(
+            register.read().drop("site", "address", "seen_on"),
+            [
+                ("/always", day(1), day(3), 3, "3 руб.", True),
+                *[(f"/{on}", day(on), day(on), 1, "9 руб.", on == 3) for on in (1, 2, 3)],
+            ],
+        )
+
+
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, output, monkeypatch):
     table = PartitionedTable(spark, output, "key int, version int, part string", ["part"])
 
