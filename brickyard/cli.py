@@ -8,21 +8,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from brickyard.plans import requests
+from brickyard.plans import imports, sites
 from brickyard.plans.jobs import JOBS
 from brickyard.reports import REPORTS
 from brickyard.session import build_session
 from brickyard.sources import archive
+from brickyard.sources.batches import CrawlFolder
 from brickyard.sources.tables import read_sites, read_stream
-from brickyard.streaming import alerts, lag, monitors, upserts
+from brickyard.streaming import alerts, lag, monitors, published, upserts
 
 
 def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
+    # The price stream must get whole dates, so its deliveries are not cut by size.
+    limit = {} if options.name == "prices" else {"maxBytesPerTrigger": str(options.max_bytes)}
+
     def stream(table: str) -> DataFrame:
-        return read_stream(spark, options.data, table)
+        return read_stream(spark, options.data, table, **limit)
 
     target = {"output": options.output, "interval": options.interval}
     match options.name:
+        case "complexes" if options.suffix:
+            files = stream("batch_files")
+            return published.publish_complexes_live(files, suffix=options.suffix, **target)
         case "complexes":
             return upserts.refresh_complexes(stream("batch_files"), **target)
         case "flats":
@@ -40,11 +47,18 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> Streaming
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     call = options.job, options.site, options.date, options.limit, options.suffix
-    result = requests.run_job(spark, options.data, *call, options.output).first()
-    if result.outcome != "run":
-        print(f"Refused: {result.outcome}")
+    try:
+        table = sites.run_site(spark, options.data, *call, options.output, options.batches)
+    except sites.RefusedRun as refusal:
+        print(f"Refused: {refusal}")
         return 1
-    print(f"{result.output_name}: {result.records} records")
+    print(f"{options.job}_{options.suffix}: {table.count()} records")
+    return 0
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> int:
+    folder = CrawlFolder(options.folder, options.job, options.site, options.date)
+    imports.import_crawl_folders(spark, [folder], options.output).show()
     return 0
 
 
@@ -70,15 +84,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="extract and deliver one crawl")
-    run.add_argument("job", choices=JOBS)
-    run.add_argument("site")
-    run.add_argument("date", type=datetime.date.fromisoformat)
+    crawl = argparse.ArgumentParser(add_help=False)
+    crawl.add_argument("job", choices=JOBS)
+    crawl.add_argument("site")
+    crawl.add_argument("date", type=datetime.date.fromisoformat)
+
+    run = commands.add_parser("run", parents=[crawl], help="finish one crawl and replace its table")
     run.add_argument("--limit", type=int, default=0, help="highest page number; 0 for all pages")
-    run.add_argument("--suffix", required=True, help="end of the output's name")
-    run.add_argument("--output", required=True)
+    run.add_argument("--suffix", required=True, help="end of the table's name")
+    run.add_argument("--output", required=True, help="folder for batches, quarantine and table")
+    run.add_argument("--batches", help="plain folder of batches that a crawler has already left")
     run.set_defaults(command=_run)
 
+    load = commands.add_parser("import", parents=[crawl], help="store a plain folder of batches")
+    load.add_argument("folder")
+    load.add_argument("--output", required=True)
+    load.set_defaults(command=_import)
+
     report = commands.add_parser("report", help="run a job over all crawls")
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="%(choices)s")
     report.add_argument("--output", help="folder for the job's own tables and quarantine")
@@ -91,6 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     watch.add_argument("--output", required=True)
     watch.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    watch.add_argument("--max-bytes", type=int, default=8 << 30, help="input per delivery")
+    watch.add_argument("--suffix", help="for complexes: also keep the table complexes_<suffix>")
     watch.set_defaults(command=_watch)
     return parser
 

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brickyard.analytics.calendar import item_history
+from brickyard.operators.keyed import screen
 from brickyard.records.typed import ITEM, first_listed, price
-from brickyard.sources.stored import PartitionedTable
+from brickyard.sources.stored import distinct_values
 from brickyard.sources.tables import PLACE
-from brickyard.streaming.deliveries import append_once, for_each_delivery, read_appended
+from brickyard.streaming.deliveries import DeliveryLog, append_once, for_each_delivery, read_appended
 
 _ALERTS = """site string, url string, snapshot_date date, previous_date date, old_price bigint,
     new_price bigint, lowest_yet boolean"""
 _MEMORY = """site string, url string, last_date date, last_price bigint, lowest_price bigint,
-    side int"""
+    delivery int"""
 
 
 def price_changes(offers: DataFrame, memory: DataFrame) -> DataFrame:
@@ -35,29 +36,32 @@ def price_changes(offers: DataFrame, memory: DataFrame) -> DataFrame:
     )
 
 
-def _remember(offers: DataFrame, memory: DataFrame) -> DataFrame:
-    seen = memory.union(offers.select(*ITEM, "snapshot_date", "price", "price"))
-    return seen.groupBy(*ITEM).agg(
+def _summarize(prices: DataFrame) -> DataFrame:
+    summary = prices.groupBy(*ITEM).agg(
         F.max("last_date").alias("last_date"),
         F.max_by("last_price", "last_date").alias("last_price"),
         F.min("lowest_price").alias("lowest_price"),
+        F.max("delivery").alias("delivery"),
     )
+    return summary.sortWithinPartitions(*ITEM)
 
 
 def watch_prices(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert to ``<output>/alerts`` whenever a snapshot changes a flat's known price.
 
-    Known prices are kept in two copies. Each delivery reads one and rewrites the other, so a replay
-    starts from the same prices as the first attempt did.
+    A delivery looks up only its own flats, and appends only their prices. A replay ignores what
+    the first attempt stored, and so raises the same alerts.
     """
 
     def apply(delivery: DataFrame, number: int) -> None:
         offers = first_listed(delivery, price=F.col("price")).dropna()
-        prices = PartitionedTable(delivery.sparkSession, f"{output}/prices", _MEMORY, ["side"])
-        side = number & 1
-        memory = prices.read([1 - side]).drop("side")
+        prices = DeliveryLog(delivery.sparkSession, f"{output}/prices", _MEMORY, _summarize)
+        on_sites = F.col("site").isin(distinct_values(delivery, "site"))
+        earlier = prices.rows().where(on_sites & (F.col("delivery") < number))
+        memory = _summarize(screen(earlier, delivery, ITEM)[0])
         append_once(price_changes(offers, memory), f"{output}/alerts", number)
-        prices.replace(_remember(offers, memory).withColumn("side", F.lit(side)))
+        seen = offers.select(*ITEM, "snapshot_date", "price", "price", F.lit(number))
+        prices.append(seen.toDF(*earlier.columns), number)
 
     priced = records.select(*PLACE, "url", price().alias("price"))
     return for_each_delivery(priced, apply, output, interval)

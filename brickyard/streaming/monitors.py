@@ -1,49 +1,49 @@
 """Live reports on the fetcher and on the progress of crawls.
 
-Each delivery leaves a compact tally, filed by day, and the report is rebuilt for just those days.
+Each delivery leaves a compact tally of what it brought, and reports are sums of those.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brickyard.operators.keyed import screen
 from brickyard.operators.reshape import union_batches
 from brickyard.sources.batches import WRITE_ORDER, parse_batches
-from brickyard.sources.stored import PartitionedTable, distinct_values
 from brickyard.sources.tables import CRAWL, PAGE
-from brickyard.streaming.deliveries import append_once, for_each_delivery
+from brickyard.streaming.deliveries import DeliveryLog, for_each_delivery
 
-Step = Callable[[DataFrame], DataFrame]
+_WINDOW = ["site", "window_start"]
+_WINDOW_URL = [*_WINDOW, "url"]
 
 
-def _refresher(
-    tally: Step, summarize: Step, report: PartitionedTable, output: str
-) -> Callable[[DataFrame, int], None]:
-    (day,) = report.partitions
+def _sums(*names: str) -> list:
+    return [F.sum(name).alias(name) for name in names]
 
-    def refresh(delivery: DataFrame, number: int) -> None:
-        tallies = append_once(tally(delivery), f"{output}/tallies", number, day)
-        report.replace(summarize(tallies.read(distinct_values(delivery, day))))
 
-    return refresh
+def _health_tallies(spark: SparkSession, output: str) -> DeliveryLog:
+    schema = """site string, window_start timestamp_ntz, fetches bigint, timeouts bigint,
+        repeats bigint, html_bytes bigint, delivery int"""
+    return DeliveryLog(spark, f"{output}/tallies", schema, lambda tallies: tallies.distinct())
 
 
-def _health_report(spark: SparkSession, output: str) -> PartitionedTable:
-    schema = """site string, window_start timestamp_ntz, fetches bigint, timeouts bigint,
-        repeats bigint, html_bytes bigint, day date"""
-    return PartitionedTable(spark, f"{output}/report", schema, ["day"])
+def _seen_urls(spark: SparkSession, output: str) -> DeliveryLog:
+    def first_sightings(urls: DataFrame) -> DataFrame:
+        first = urls.groupBy(*_WINDOW_URL).agg(F.min("delivery").alias("delivery"))
+        return first.sortWithinPartitions("window_start")
+
+    schema = "site string, window_start timestamp_ntz, url string, delivery int"
+    return DeliveryLog(spark, f"{output}/urls", schema, first_sightings)
 
 
 def watch_fetch_health(
     fetch_streams: list[DataFrame], output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep counts of fetches, timeouts, repeats and bytes per site and ten-minute window."""
-    window = ("day", "site", "window_start")
-    sums = [F.sum(name).alias(name) for name in ("fetches", "timeouts", "html_bytes")]
+    """Keep counts of fetches, timeouts, repeats and bytes per site and ten-minute window.
+
+    To tell repeats, a delivery looks its own URLs up among those of the windows that it touches.
+    """
     fetches = union_batches(*fetch_streams).selectExpr(
-        "date(fetched_at) AS day",
         "site",
         "window(fetched_at, '10 minutes').start AS window_start",
         "url",
@@ -52,33 +52,48 @@ def watch_fetch_health(
         "coalesce(octet_length(html), 0) AS html_bytes",
     )
 
-    def per_url(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*window, "url").agg(*sums)
-
-    def per_window(tallies: DataFrame) -> DataFrame:
-        repeats = F.sum("fetches") - F.count_distinct("url")
-        return tallies.groupBy(*window).agg(repeats.alias("repeats"), *sums)
+    def apply(delivery: DataFrame, number: int) -> None:
+        spark, start = delivery.sparkSession, F.col("window_start")
+        urls = _seen_urls(spark, output)
+        span = delivery.agg(F.min(start).cast("string"), F.max(start).cast("string")).first()
+        earlier = urls.rows().where(start.between(*span) & (F.col("delivery") < number))
+        known = urls.combine(screen(earlier, delivery, _WINDOW_URL)[0])
+        tallies = (
+            delivery.groupBy(*_WINDOW_URL)
+            .agg(*_sums("fetches", "timeouts", "html_bytes"))
+            .join(known, _WINDOW_URL, "left")
+            .withColumn("repeats", F.expr("fetches - int(delivery IS NULL)"))
+            .groupBy(*_WINDOW)
+            .agg(*_sums("fetches", "timeouts", "repeats", "html_bytes"))
+        )
+        _health_tallies(spark, output).append(tallies.withColumn("delivery", F.lit(number)), number)
+        urls.append(delivery.withColumn("delivery", F.lit(number)), number)
 
-    refresh = _refresher(per_url, per_window, _health_report(fetches.sparkSession, output), output)
-    return for_each_delivery(fetches, refresh, output, interval)
+    return for_each_delivery(fetches, apply, output, interval)
 
 
 def fetch_health(spark: SparkSession, output: str) -> DataFrame:
     """The report that ``watch_fetch_health`` keeps, open windows included."""
-    return _health_report(spark, output).read().drop("day")
+    windows = _health_tallies(spark, output).read().groupBy(*_WINDOW)
+    return windows.agg(*_sums("fetches", "timeouts", "repeats", "html_bytes"))
+
+
+def _page_tallies(spark: SparkSession, output: str) -> DeliveryLog:
+    schema = """job string, site string, snapshot_date date, page_num bigint, files bigint,
+        bad_files bigint, batch struct<written_at:timestamp_ntz, file_id:bigint, records:bigint>,
+        delivery int"""
+    return DeliveryLog(spark, f"{output}/tallies", schema, lambda tallies: tallies.distinct())
 
 
-def _progress_report(spark: SparkSession, output: str) -> PartitionedTable:
-    schema = """job string, site string, snapshot_date date, files bigint, bad_files bigint,
-        pages bigint, records bigint, highest_page bigint, last_written_at timestamp_ntz"""
-    return PartitionedTable(spark, f"{output}/report", schema, ["snapshot_date"])
+def _per_page(tallies: DataFrame) -> DataFrame:
+    newest = F.max("batch").alias("batch")
+    return tallies.groupBy("job", *PAGE).agg(*_sums("files", "bad_files"), newest)
 
 
 def watch_batch_progress(
     files: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each crawl's counts of files, pages and records. A rewrite replaces its page's count."""
-    sums = [F.sum(name).alias(name) for name in ("files", "bad_files")]
     entries = parse_batches(files).selectExpr(
         "job",
         *PAGE,
@@ -87,23 +102,20 @@ def watch_batch_progress(
         f"IF(reason IS NULL, struct({', '.join(WRITE_ORDER)}, records), NULL) AS batch",
     )
 
-    def per_page(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("job", *PAGE).agg(*sums, F.max("batch").alias("batch"))
-
-    def per_crawl(tallies: DataFrame) -> DataFrame:
-        crawls = per_page(tallies).groupBy("job", *CRAWL)
-        return crawls.agg(
-            *sums,
-            F.expr("count(batch) AS pages"),
-            F.expr("coalesce(sum(batch.records), 0) AS records"),
-            F.expr("max(page_num) FILTER (WHERE batch IS NOT NULL) AS highest_page"),
-            F.expr("max(batch.written_at) AS last_written_at"),
-        )
+    def apply(delivery: DataFrame, number: int) -> None:
+        tallies = _per_page(delivery).withColumn("delivery", F.lit(number))
+        _page_tallies(delivery.sparkSession, output).append(tallies, number)
 
-    refresh = _refresher(per_page, per_crawl, _progress_report(files.sparkSession, output), output)
-    return for_each_delivery(entries, refresh, output, interval)
+    return for_each_delivery(entries, apply, output, interval)
 
 
 def batch_progress(spark: SparkSession, output: str) -> DataFrame:
     """The report that ``watch_batch_progress`` keeps."""
-    return _progress_report(spark, output).read()
+    crawls = _per_page(_page_tallies(spark, output).read()).groupBy("job", *CRAWL)
+    return crawls.agg(
+        *_sums("files", "bad_files"),
+        F.expr("count(batch) AS pages"),
+        F.expr("coalesce(sum(batch.records), 0) AS records"),
+        F.expr("max(page_num) FILTER (WHERE batch IS NOT NULL) AS highest_page"),
+        F.expr("max(batch.written_at) AS last_written_at"),
+    )

@@ -3,11 +3,13 @@
 import datetime
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from brickyard import cli
+from brickyard.records.complexes import COMPLEX_COLUMNS
 from brickyard.sources.tables import read_stream
-from brickyard.streaming import alerts, lag, monitors, upserts
+from brickyard.streaming import alerts, lag, monitors, published, upserts
 from tests.builders import (
     ROOT,
     SITE,
@@ -157,6 +159,60 @@ def test_prices_are_remembered_and_no_alert_is_raised_twice(spark, deliver, outp
     )
 
 
+def rows_by_file(folder) -> dict:
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")}
+
+
+@pytest.mark.parametrize(
+    "job, table, row",
+    [
+        (upserts.upsert_flats, "flat_pages", lambda n, at: fetch(f"/{n}", flat_html(), at)),
+        (upserts.refresh_complexes, "batch_files", lambda n, at: batch(n, "a", at=at)),
+        (alerts.watch_prices, "flat_records", lambda n, at: offer(f"/{n}", at, at)),
+        (
+            lambda fetches, output: monitors.watch_fetch_health([fetches], output),
+            "flat_pages",
+            lambda n, at: fetch(f"/{n}", "", at),
+        ),
+    ],
+)
+def test_one_new_row_on_a_large_store_writes_only_a_few(deliver, tmp_path, job, table, row):
+    deliver(job, **{table: [row(n, 1) for n in range(3000)]})
+    before = rows_by_file(tmp_path / "out")
+    deliver(job, **{table: [row(7, 2)]})
+    after = rows_by_file(tmp_path / "out")
+    assert before.keys() <= after.keys()
+    assert 1 <= sum(after.values()) - sum(before.values()) <= 2
+
+
+def test_state_survives_compaction_and_the_reuse_of_its_folders(spark, deliver, output, monkeypatch):
+    monkeypatch.setattr("brickyard.streaming.deliveries._SLOTS_PER_LEVEL", 2)
+    for on in range(1, 6):
+        rare = [offer("/rare", on, on)] if on in (1, 5) else []
+        deliver(alerts.watch_prices, crash=on == 4, flat_records=[offer("/1", on, 9 - on), *rare])
+    assert_same_rows(
+        alerts.price_alerts(spark, output).select("previous_date", "old_price", "new_price"),
+        [(day(1), 1, 5), *[(day(on), 9 - on, 8 - on) for on in range(1, 5)]],
+    )
+
+
+def test_the_published_table_follows_the_fields_that_come_and_go(spark, deliver, tmp_path):
+    def land_batch(site, at, *records, crash=False):
+        file = batch_file("complexes", "page_1.json", json.dumps(records), at, site=site)
+        deliver(published.publish_complexes_live, crash, batch_files=[file])
+        table = published.live_complexes(spark)
+        return table.drop("snapshot_date", "page_num", "pos", *COMPLEX_COLUMNS)
+
+    assert land_batch("a", 1, {"Ш": 1, "щ": {"": None}}).columns == ["S", "site"]
+    untouched = rows_by_file(tmp_path / "out/complexes_live")
+    assert_same_rows(land_batch("", 1, {"Ш": 2}, crash=True), [(1, "a"), (2, "")])
+    assert_same_rows(land_batch("", 2), [(1, "a")])
+    assert untouched.keys() <= rows_by_file(tmp_path / "out/complexes_live").keys()
+    table = land_batch("a", 2, {"щ": 1}, {"щ": "x"})
+    assert table.columns == ["s", "site"]
+    assert_same_rows(table, [("1", "a"), ("x", "a")])
+
+
 def test_a_live_query_picks_up_a_table_that_does_not_exist_yet(spark, tmp_path, output):
     files = read_stream(spark, str(tmp_path), "batch_files")
     query = monitors.watch_batch_progress(files, output, interval="200 milliseconds")
