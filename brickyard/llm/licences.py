@@ -12,7 +12,8 @@ from brickyard.operators.keyed import broadcast_if_small
 # follow the word, so that a wrapped "copyright notice ..." in a licence's own text stays.
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]|[<\[]y)|©|\(c\)[ \t]*+[0-9]).*"
 _CLAUSE_NUMBER = r"[0-9]{1,2}[.)][ \t]"
-_IGNORED = rf"(?md)^[^\p{{L}}\p{{N}}\n©(]*+(?:{_COPYRIGHT_LINE}|{_CLAUSE_NUMBER})"
+_LINE_OPENING = rf"(?md)^[^\p{{L}}\p{{N}}\n©(]*+(?:{_COPYRIGHT_LINE}|{_CLAUSE_NUMBER})"
+_RUN_IN_CLAUSE = rf"[.:;] {_CLAUSE_NUMBER}"
 
 # Spellings that do not change what a licence says, and the one that stands for each.
 EQUIVALENT_SPELLINGS = {
@@ -68,7 +69,7 @@ def canonical_lines(text: Column) -> Column:
 
     Copyright lines and clause numbers are left out.
     """
-    text = F.regexp_replace(F.lower(text), _IGNORED, "")
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), _LINE_OPENING, ""), _RUN_IN_CLAUSE, "")
     text = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n&]+", "")
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
