@@ -3,7 +3,6 @@
 import os
 import random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import sample_folder
