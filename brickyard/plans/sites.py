@@ -77,7 +77,8 @@ def run_sites(
         winners, locations = finish_runs(job, own, *inputs_of(job), output)
         schema = ", ".join([_PLACED, *(f"{column} string" for column in shown)])
         rows = spark.read.schema(schema).parquet(*locations).withColumnsRenamed(shown)
-        return rows.join(winners.selectExpr("request_id", "output_name AS table_name"), "request_id")
+        names = winners.selectExpr("request_id", "output_name AS table_name")
+        return rows.join(names, "request_id")
 
     schema = f"table_name string, {_PLACED}, address string, price_text string, name string"
     tables = side_by_side(spark, finish, distinct_values(runs, "job"))

@@ -1,4 +1,4 @@
-"""The batch jobs that the command line offers: all functions of just a session and a data folder."""
+"""The batch jobs that the command line offers: all functions of a session and a data folder."""
 
 import inspect
 from collections.abc import Callable, Iterator

@@ -102,7 +102,8 @@ def write_batches(
 
     def write(rows: DataFrame, mode: str) -> None:
         writer = _array_lines(rows, keys).write.mode(mode).partitionBy(*keys)
-        writer.options(**_TASKS_COMMIT, partitionOverwriteMode="dynamic").text(f"{folder}/job={job}")
+        writer = writer.options(**_TASKS_COMMIT, partitionOverwriteMode="dynamic")
+        writer.text(f"{folder}/job={job}")
 
     if replace and exists(spark, f"{folder}/job={job}"):
         earlier = broadcast_if_small(read_batch_folder(spark, folder, job).select(*keys))
@@ -154,7 +155,7 @@ def parse_object(spark: SparkSession, text: Column) -> Column:
 
 
 def _parse_objects(spark: SparkSession, content: Column) -> Column:
-    """The objects of a readable file. One that Spark cannot hold raises, instead of going missing."""
+    """The objects of a readable file. One that Spark cannot hold raises, and never vanishes."""
 
     def parse(text: Column, mode: str) -> Column:
         return F.from_json(text, "array<variant>", _STRICT_JSON | {"mode": mode})

@@ -9,7 +9,12 @@ from brickyard.operators.keyed import screen
 from brickyard.records.typed import ITEM, first_listed, price
 from brickyard.sources.stored import distinct_values
 from brickyard.sources.tables import PLACE
-from brickyard.streaming.deliveries import DeliveryLog, append_once, for_each_delivery, read_appended
+from brickyard.streaming.deliveries import (
+    DeliveryLog,
+    append_once,
+    for_each_delivery,
+    read_appended,
+)
 
 _ALERTS = """site string, url string, snapshot_date date, previous_date date, old_price bigint,
     new_price bigint, lowest_yet boolean"""

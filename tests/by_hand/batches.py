@@ -245,7 +245,8 @@ def published_complex_cells(data):
     crawls = defaultdict(list)
     for place, record in records:
         row = {names[path]: value for path, value in _filled_paths(record) if path in names}
-        crawls[place[:2]].append(row | dict(zip(standing_names, complex_values(record), strict=True)))
+        row |= zip(standing_names, complex_values(record), strict=True)
+        crawls[place[:2]].append(row)
     for crawl, rows in crawls.items():
         for name in (*standing_names, *names.values()):
             if cells := [row[name] for row in rows if row.get(name) is not None]:

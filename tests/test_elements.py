@@ -92,7 +92,8 @@ def test_deep_nesting_and_stray_end_tags_take_linear_time():
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(markup, max_size=4))
 def test_labels_pair_with_values_as_in_a_dict(pages):
-    for pairs, root in zip(read(Labelled("p", "div", Text()), *pages), map(parse, pages), strict=True):
+    found = read(Labelled("p", "div", Text()), *pages)
+    for pairs, root in zip(found, map(parse, pages), strict=True):
         labels, values = ([each.text for each in root.every(tag)] for tag in ("p", "div"))
         expected = dict(zip(labels, enumerate(values), strict=False))
         assert len(pairs) == len(expected)

@@ -153,7 +153,7 @@ def test_a_second_restart_writes_no_batch_and_adds_no_row(spark, crawl, tmp_path
     assert file_times(output / "batches") == written
 
 
-def test_a_complexes_restart_quarantines_cards_past_the_end_and_can_be_repeated(spark, crawl, tmp_path):
+def test_complexes_restarts_quarantine_cards_and_write_each_batch_once(spark, crawl, tmp_path):
     output = tmp_path / "out"
     first = resume.complexes_resume_run(spark, crawl, str(output))
     assert rows_of(first.select("page_num", "origin", "Ssylka")) == [(1, "new", "/a")]
@@ -197,7 +197,7 @@ def test_one_call_resumes_a_crawl_within_its_limit_and_replaces_its_table(spark,
         tmp_path / "data",
         listing_pages=pages,
         flat_pages=[fetch("/1", flat_html({"Этаж": "7"}))],
-        batch_files=[batch_file("flats", "9.txt", '[{"x": "kept"}]'), batch_file("flats", "1", "[")],
+        batch_files=[batch_file("flats", "9", '[{"x": "kept"}]'), batch_file("flats", "1", "[")],
     )
     (left := tmp_path / "left").mkdir()
     (left / "batches_load_0.txt").write_text("[]")
@@ -299,7 +299,8 @@ def test_batches_are_published_from_a_folder_of_any_files(spark, tmp_path, outpu
         (folder / name).write_text(content)
     files = read_batch_folder(spark, str(tmp_path / "files"), "flats")
     table = publish.publish_batches(FLATS, files, output, "folder")
-    assert_same_rows(table.select(*PLACE, "x"), [(SITE, day(1), 3, 0, "1"), (SITE, day(1), 6, 0, "2")])
+    expected = [(SITE, day(1), 3, 0, "1"), (SITE, day(1), 6, 0, "2")]
+    assert_same_rows(table.select(*PLACE, "x"), expected)
     rejected = quarantined(spark, output, "batch_files").select("file_name", "content", "reason")
     assert_same_rows(
         rejected,
@@ -321,17 +322,19 @@ def test_every_file_of_a_plain_folder_is_accounted_for(spark, tmp_path, output):
     for name, content in contents.items():
         (folder / name).write_text(content, "utf-8")
     crawl = CrawlFolder(str(folder), "flats", "St. A/b", day(1))
+    figures = {"_1": (2, 2), ".2 я": (0, 0)}
     assert_same_rows(
         imports.import_crawl_folders(spark, [crawl], output),
         [
-            (*crawl[1:], name, len(content), *{"_1": (2, 2), ".2 я": (0, 0)}.get(name, (None, None)))
+            (*crawl[1:], name, len(content), *figures.get(name, (None, None)))
             for name, content in contents.items()
         ],
     )
     stored = imports.imported_objects(spark, output)
     assert_same_rows(stored.select("file_name", "pos"), [("_1", 0), ("_1", 1)])
     assert quarantined(spark, output, "batch_files").count() == 3
-    assert publish.publish_batches(FLATS, read_crawl_folders(spark, [crawl]), output, "p").count() == 2
+    files = read_crawl_folders(spark, [crawl])
+    assert publish.publish_batches(FLATS, files, output, "plain").count() == 2
 
 
 def test_an_import_replaces_only_its_crawl_and_a_missing_folder_nothing(spark, tmp_path, output):
@@ -401,7 +404,8 @@ def test_a_task_that_dies_leaves_the_old_batch_whole(spark, output):
         write_batches(page.withColumn("text", F.expr(text)), output, "flats")
 
     def stored():
-        return [json.loads(row.content) for row in read_batch_folder(spark, output, "flats").collect()]
+        files = read_batch_folder(spark, output, "flats")
+        return [json.loads(row.content) for row in files.collect()]
 
     write("string(pos)")
     with pytest.raises(Exception, match="executor lost"):
@@ -416,7 +420,8 @@ def test_a_long_page_is_written_in_order(spark, output):
         "'' AS site", "current_date() AS snapshot_date", "id % 2 AS page_num", "int(-id) AS pos"
     )
     write_batches(objects.withColumn("text", F.col("pos").cast("string")), output, "flats")
-    arrays = [json.loads(row.content) for row in read_batch_folder(spark, output, "flats").collect()]
+    files = read_batch_folder(spark, output, "flats")
+    arrays = [json.loads(row.content) for row in files.collect()]
     assert [(len(array), array == sorted(array)) for array in arrays] == [(25_000, True)] * 2
 
 

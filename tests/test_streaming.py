@@ -185,7 +185,7 @@ def test_one_new_row_on_a_large_store_writes_only_a_few(deliver, tmp_path, job,
     assert 1 <= sum(after.values()) - sum(before.values()) <= 2
 
 
-def test_state_survives_compaction_and_the_reuse_of_its_folders(spark, deliver, output, monkeypatch):
+def test_state_survives_compaction_and_the_reuse_of_folders(spark, deliver, output, monkeypatch):
     monkeypatch.setattr("brickyard.streaming.deliveries._SLOTS_PER_LEVEL", 2)
     for on in range(1, 6):
         rare = [offer("/rare", on, on)] if on in (1, 5) else []
