@@ -1,7 +1,5 @@
 """Reading a corpus, naming its documents, and bringing findings back to them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from brickyard.workspace import stage
 
 # In Java's patterns, white space is the space and U+0009 to U+000D.
 WORD = r"\S+"
+DOCUMENT_TYPE = "struct<doc_id:long,text_hash:long>"
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +34,8 @@ def count_words(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row, even if a lambda reads it many times."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def items_from(items: Column, start: Column, count: Column) -> Column:
-    """``count`` items from place ``start``. In a lambda, ``slice`` would copy all items each time."""
+    """``count`` items from ``start``. In a lambda, ``slice`` would copy all items each time."""
     return F.transform(F.array_repeat(start, count), lambda first, n: items[first + n])
 
 

@@ -3,14 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.corpus import (
-    items_from,
-    join_findings,
-    keyed_texts,
-    let,
-    whole_text,
-    with_findings,
-)
+from brickyard.functions.maps import bind
+from brickyard.llm.corpus import items_from, join_findings, keyed_texts, whole_text, with_findings
 from brickyard.operators.keyed import broadcast_if_small, lookup, screen
 from brickyard.workspace import checkpoint
 
@@ -98,7 +92,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int)
         starts = _starts(template, F.lit(widths[0]))
         return F.transform(starts, lambda start: _opening(template, start, widths[0]))
 
-    hashed = let(let(_tokens(F.col("text")), template_of), all_openings)
+    hashed = bind(bind(_tokens(F.col("text")), template_of), all_openings)
     places = keyed_texts(docs).select("document", F.posexplode(hashed).alias("start", "opening"))
     suspects = screen(places, openings, ["opening"])[0]
     suspects = suspects.groupBy("document").agg(F.collect_set("start").alias("starts"))
@@ -109,7 +103,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int)
     windows = (
         join_findings(docs.select("doc_id", "text"), suspects)
         .where("starts IS NOT NULL")
-        .select("document", F.inline(let(_tokens(F.col("row.text")), suspect_windows)))
+        .select("document", F.inline(bind(_tokens(F.col("row.text")), suspect_windows)))
     )
     return (
         lookup(windows, broadcast_if_small(known), ["template", "slots"], "inner")
@@ -133,7 +127,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int, min_words: int) -> Dat
     spellings = F.array(whole_text(), F.lower(whole_text()), F.initcap(whole_text()))
     return checkpoint(
         benchmark.select("item_id", F.explode(spellings).alias("text"))
-        .select("item_id", F.inline(let(_tokens(F.col("text")), item_windows)))
+        .select("item_id", F.inline(bind(_tokens(F.col("text")), item_windows)))
         .groupBy("template", "slots")
         .agg(F.min("item_id").alias("item_id"))
     )
@@ -155,7 +149,7 @@ def _windows(tokens: Column, starts: Column, width: Column) -> Column:
     """The ``start``, ``template`` and ``slots`` of each of these windows that fits in the text."""
 
     def describe(start: Column, values: Column) -> Column:
-        return let(
+        return bind(
             template_of(values),
             lambda own: F.struct(
                 start.alias("start"), own.alias("template"), _slots(own, values).alias("slots")
@@ -163,7 +157,7 @@ def _windows(tokens: Column, starts: Column, width: Column) -> Column:
         )
 
     def window(start: Column) -> Column:
-        return let(items_from(tokens, start, width), lambda values: describe(start, values))
+        return bind(items_from(tokens, start, width), lambda values: describe(start, values))
 
     return F.transform(F.filter(starts, lambda start: start + width <= F.size(tokens)), window)
 
@@ -172,10 +166,11 @@ def _slots(template: Column, values: Column) -> Column:
     """Where each slot's value first stands in a window; the values if there are too many slots."""
 
     def first_place(entry: Column, value: Column) -> Column:
-        return F.when(entry.isin(NUMBER, NAME, UNIT), F.array_position(values, value).cast("string"))
+        place = F.array_position(values, value).cast("string")
+        return F.when(entry.isin(NUMBER, NAME, UNIT), place)
 
     def choose(places: Column) -> Column:
         return F.when(2 * F.size(places) <= F.size(values), places).otherwise(values)
 
     places = F.array_compact(F.zip_with(template, values, first_place))
-    return F.lower(F.array_join(let(places, choose), " "))
+    return F.lower(F.array_join(bind(places, choose), " "))

@@ -91,6 +91,7 @@ HEADERS = {
     "LicenseRef-All-Rights-Reserved": RESERVED,
 }
 
+_GPL = "GNU General Public License"
 _COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -109,8 +110,8 @@ NAMES = {
     "0BSD": ["BSD Zero Clause License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "GPL-2.0": [f"{_GPL}, version 2", f"{_GPL} v2.0", "GPLv2"],
+    "GPL-3.0": [f"{_GPL}, version 3", f"{_GPL} v3.0", "GPLv3"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
     "CC0-1.0": ["CC0", "CC0 1.0 Universal"],

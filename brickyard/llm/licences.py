@@ -4,7 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.corpus import keyed_texts, let, with_findings
+from brickyard.functions.maps import bind
+from brickyard.llm.corpus import keyed_texts, with_findings
 from brickyard.llm.licence_texts import known_wordings
 from brickyard.operators.keyed import broadcast_if_small
 
@@ -44,7 +45,7 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     wordings = wordings.where(F.col("licence").isNotNull() & F.col("wording").rlike(r"[^\n]"))
     digests = wordings.select("licence", _digest("wording")).distinct()
 
-    units = F.posexplode_outer(let(canonical_lines(F.col("text")), _units)).alias("place", "unit")
+    units = F.posexplode_outer(bind(canonical_lines(F.col("text")), _units)).alias("place", "unit")
     found = (
         keyed_texts(docs)
         .select("document", units)

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.corpus import WORD, items_from, keyed_texts, let, settle, whole_text
+from brickyard.functions.maps import bind
+from brickyard.llm.corpus import WORD, items_from, keyed_texts, settle, whole_text
 from brickyard.llm.spans import gaps, span, with_removed
 from brickyard.operators.keyed import lookup, screen
 
@@ -35,8 +36,8 @@ def remove_repeated_lines(
     suspects = settle(screen(chunks, repeated, ["digest"])[0])
     firsts = suspects.groupBy("digest", "content").agg(F.min("place").alias("first_place"))
     later = lookup(suspects, firsts, ["digest", "content"], "inner").where("place != first_place")
-    marked = with_removed(docs, later.select("place.*").distinct())
-    return marked.withColumn("kept_text", let(F.split(whole_text(), "\n"), _remaining_lines))
+    marked = with_removed(docs, later.select("place.*"))
+    return marked.withColumn("kept_text", bind(F.split(whole_text(), "\n"), _remaining_lines))
 
 
 def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame:
@@ -55,10 +56,10 @@ def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame
 
     def chunks(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        marks = let(hashes, lambda known: _marks(known, window, divisor))
-        return F.transform(let(marks, _chunk_spans), lambda chunk: describe(lines, chunk))
+        marks = bind(hashes, lambda known: _marks(known, window, divisor))
+        return F.transform(bind(marks, _chunk_spans), lambda chunk: describe(lines, chunk))
 
-    listed = let(F.split("text", "\n"), chunks)
+    listed = bind(F.split("text", "\n"), chunks)
     return keyed_texts(docs).select("document", F.inline_outer(listed))
 
 
@@ -82,7 +83,7 @@ def _chunk_spans(marks: Column) -> Column:
     def is_cut(line: Column) -> Column:
         return (line > 1) & (line < count - 1) & F.get(marks, line - 1) & ~F.get(marks, line - 2)
 
-    return let(
+    return bind(
         F.filter(F.sequence(F.lit(1), count), is_cut),
         lambda cuts: F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, count), span),
     )

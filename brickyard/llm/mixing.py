@@ -28,7 +28,7 @@ def measure_documents(docs: DataFrame, size: Column | None = None, seed: int = 0
 
 
 def cycle_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Give each ``source``, by code point and null last, the next ``weight`` of a repeating list."""
+    """Give each ``source``, by code point and null last, the next ``weight`` of a cycle."""
     ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
     placed = checkpoint(ordered.withColumn("part", F.spark_partition_id()))
     within = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("source")))
@@ -73,7 +73,7 @@ def plan_mix(
 
 
 def count_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Join rows with a ``source`` and a ``draw`` to each budget's plan, and add their ``copies``."""
+    """Join rows with a ``source`` and a ``draw`` to each budget's plan, and add ``copies``."""
     plan = broadcast_if_small(plan.select("*", _origin()).drop("source"))
     planned = lookup(rows.select("*", _origin()), plan, ["origin"], "inner").drop("origin")
     return planned.withColumn("copies", F.expr("passes + IF(draw < threshold, 1, 0)"))
@@ -114,7 +114,8 @@ def _targets(sources: DataFrame, budget: float) -> DataFrame:
     while True:
         is_full = F.col("ceiling") <= level * F.col("weight")
         left = budget * F.sum("source_size") - F.sum(F.when(is_full, F.col("ceiling")).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, open_weight)).first()[0]
         if raised is None or raised <= level:
             break
         level = raised
@@ -136,7 +137,7 @@ def _thresholds(sizes: DataFrame, needs: DataFrame) -> DataFrame:
             lookup(prefixed, broadcast_if_small(searches), ["origin", "prefix"], "inner")
             .where("size > 0")
             .groupBy(*_MIX, "need", F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(*map(F.expr, ("sum(size) AS size", "min(draw) AS low", "max(draw) AS high")))
             .withColumn("need", F.col("need") - (through - F.col("size")))
             .where("need >= 0 AND need < size")
         )

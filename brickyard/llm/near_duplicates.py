@@ -21,7 +21,7 @@ from brickyard.llm.arrays import (
     whole_groups,
     word_bounds,
 )
-from brickyard.llm.corpus import join_findings, keyed_texts, settle
+from brickyard.llm.corpus import DOCUMENT_TYPE, join_findings, keyed_texts, settle
 from brickyard.llm.hamming import HammingIndex
 from brickyard.operators.graph import connected_components
 from brickyard.operators.keyed import lookup, screen, spread
@@ -55,7 +55,7 @@ def near_duplicate_groups(
     texts = keyed_texts(docs).withColumn("node", _text_digest())
     signed = texts.mapInArrow(
         partial(_sign, width=shingle_words, index=index),
-        "document struct<doc_id:long,text_hash:long>, node binary, n_shingles long, signature binary",
+        f"document {DOCUMENT_TYPE}, node binary, n_shingles long, signature binary",
     )
     linkable = (F.col("n_shingles") > 0) & F.col("document.doc_id").isNotNull()
     signed = settle(signed)

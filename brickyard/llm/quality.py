@@ -8,13 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.corpus import WORD, let, whole_text, words_of
+from brickyard.functions.maps import bind
+from brickyard.llm.corpus import WORD, whole_text, words_of
 from brickyard.workspace import checkpoint
 
 REPEAT_WINDOW = 5
 
 # Common English terms of abuse.
-INSULTS = """asshole bastard bitch clown cretin disgusting dumb dumbass fool garbage hate idiot idiotic
+INSULTS = """asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiotic
     imbecile jerk loser moron pathetic scum scumbag stupid trash ugly useless worthless""".split()
 
 
@@ -27,7 +28,7 @@ def _worded_lines(text: Column) -> Column:
 
 
 def _surplus(items: Column) -> Column:
-    return let(items, lambda known: F.size(known) - F.size(F.array_distinct(known)))
+    return bind(items, lambda known: F.size(known) - F.size(F.array_distinct(known)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -54,11 +55,11 @@ def _repeated_words(words: Column) -> Column:
             windows,
             lambda each, n: F.struct(F.hash(each), each.alias("window"), n.alias("start")),
         )
-        counted = let(let(F.sort_array(placed), twins), covered)
+        counted = bind(bind(F.sort_array(placed), twins), covered)
         return F.when(_surplus(windows) > 0, counted).otherwise(0)
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, measure)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, measure)).otherwise(0)
 
 
 # What rules may ask of a text and its words.
@@ -157,7 +158,7 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> l
     )
 
     def run(rejects: Callable[[Text], Column]) -> tuple[float, frozenset[int]]:
-        failing = let(F.col("words"), lambda words: rejects(Text(F.col("text"), words)))
+        failing = bind(F.col("words"), lambda words: rejects(Text(F.col("text"), words)))
         query = sample.where(failing).select("row")
         started = time.perf_counter()
         rows = query.collect()
@@ -169,7 +170,7 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> l
 
 
 def order_rules(profiles: Sequence[RuleProfile]) -> list[Rule]:
-    """Put next the rule that rejects most of the rows still left per second; of ties, the cheapest."""
+    """Take next the rule that rejects most remaining rows per second; of ties, the cheapest."""
     waiting, gone, ordered = list(profiles), set(), []
     while waiting:
         best = max(waiting, key=lambda p: (len(p.rejected - gone) / p.seconds, -p.seconds))
@@ -191,6 +192,6 @@ def _verdict(rules: Sequence[Rule], measures: Sequence[str] = ()) -> Column:
 
     def judge(words: Column) -> Column:
         values = F.array(*[getattr(Text(whole_text(), words), name) for name in measures])
-        return let(values, lambda known: cascade(words, known))
+        return bind(values, lambda known: cascade(words, known))
 
-    return let(words_of(whole_text()), judge)
+    return bind(words_of(whole_text()), judge)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.corpus import let, whole_text, with_findings
+from brickyard.functions.maps import bind
+from brickyard.llm.corpus import whole_text, with_findings
 
 
 def span(start: Column, end: Column) -> Column:
@@ -13,10 +14,10 @@ def span(start: Column, end: Column) -> Column:
 def with_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add to ``docs`` the maximal ``removed`` runs that rows of document, start and end cover.
 
-    A document's spans may overlap, but none may lie strictly inside another.
+    A document's spans may repeat and overlap, but none may lie strictly inside another.
     """
-    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
-    removed = spans.groupBy("document").agg(let(listed, _merged).alias("removed"))
+    listed = F.sort_array(F.collect_set(F.struct("start", "end")))
+    removed = spans.groupBy("document").agg(bind(listed, _merged).alias("removed"))
     return with_findings(docs, removed).withColumn("removed", F.coalesce("removed", F.array()))
 
 
@@ -36,7 +37,7 @@ def gaps(spans: Column, length: Column) -> Column:
 
 
 def remaining_text() -> Column:
-    """A row's text without its ``removed`` bytes. It is valid UTF-8 only if no cut splits a sign."""
+    """A row's text without its ``removed`` bytes: valid UTF-8 if no cut splits a character."""
 
     def cut(content: Column) -> Column:
         kept = gaps(F.col("removed"), F.length(content))
@@ -45,4 +46,4 @@ def remaining_text() -> Column:
         )
         return F.array_join(parts.cast("array<string>"), "")
 
-    return let(whole_text().cast("binary"), cut)
+    return bind(whole_text().cast("binary"), cut)

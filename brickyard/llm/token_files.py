@@ -224,6 +224,7 @@ def _fragments(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.Re
             for doc_id, start, end in places:
                 own = ids[max(start - offset, 0) : end - offset]
                 if (len(own) == end - start) == whole:
-                    values = doc_id, chunk["shard_start"] + start, end - start, offset, own.tobytes()
+                    place = chunk["shard_start"] + start
+                    values = doc_id, place, end - start, offset, own.tobytes()
                     found.append(dict(zip(_FRAGMENTS.names, values, strict=True)))
             yield pa.RecordBatch.from_pylist(found, _FRAGMENTS)

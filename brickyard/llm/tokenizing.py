@@ -45,7 +45,7 @@ def encodes_word_by_word(definition: str) -> bool:
         and bool(splitters)
         and splitters[0] in _SPACE_DROPPING_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and all(each["content"].split() == [each["content"]] for each in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 

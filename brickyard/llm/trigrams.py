@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.llm.arrays import flat_bytes, list_column, run_starts, text_batches
-from brickyard.llm.corpus import keyed_texts
+from brickyard.llm.corpus import DOCUMENT_TYPE, keyed_texts
 
 # A part of an expression with more spellings than this tells the index nothing.
 _MAX_SPELLINGS = 16
@@ -53,7 +53,7 @@ def build_index(docs: DataFrame, trigrams: Collection[bytes] | None = None) -> D
     numbers = None if trigrams is None else [int.from_bytes(trigram) for trigram in trigrams]
     return keyed_texts(docs).mapInArrow(
         partial(_segments, numbers=numbers),
-        "documents array<struct<doc_id:long,text_hash:long>>, postings map<int,array<int>>",
+        f"documents array<{DOCUMENT_TYPE}>, postings map<int,array<int>>",
     )
 
 

@@ -92,7 +92,8 @@ def quality_measures(text: str | None) -> tuple:
 
 
 def base_secrets(text: str | None) -> list[tuple]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     kinds.append(("hex", "[0-9a-f]+", 0, 24))
     found = [

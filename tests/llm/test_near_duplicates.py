@@ -15,10 +15,14 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize(
     "index, load",
-    [(HammingIndex(3, 4, 1, 16), 0.001), (HammingIndex(2, 7, 2, 1), 0.2), (HammingIndex(4, 3, 0), 0.1)],
+    [
+        (HammingIndex(3, 4, 1, 16), 0.001),
+        (HammingIndex(2, 7, 2, 1), 0.2),
+        (HammingIndex(4, 3, 0), 0.1),
+    ],
 )
 def test_every_pair_within_the_radius_is_found_exactly_once(spark, index, load):
-    symbols = np.random.default_rng(5).integers(0, 2, (120, index.symbols)).astype(index.symbol_type)
+    symbols = np.random.default_rng(5).integers(0, 2, (120, index.symbols), index.symbol_type)
     rows = [(bytes([n]), signature.tobytes(), load) for n, signature in enumerate(symbols)]
     signatures = spark.createDataFrame(rows, "node binary, signature binary, load double")
     members = hamming.bucket_members(signatures, index).selectExpr("*", "node AS component")

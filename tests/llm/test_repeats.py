@@ -88,7 +88,7 @@ def test_a_line_that_all_documents_share_crowds_no_minimiser(spark):
 @settings(database=None, deadline=None)
 @given(st.permutations(range(70)))
 def test_previous_smaller_agrees_with_a_scan(values):
-    expected = [max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)]
+    expected = [max([-1, *(j for j in range(i) if values[j] < v)]) for i, v in enumerate(values)]
     assert previous_smaller(np.array(values)).tolist() == expected
 
 

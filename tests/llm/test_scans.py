@@ -27,7 +27,7 @@ def test_only_rules_without_mandatory_trigrams_scan_everything():
 
 def test_trigram_queries_never_miss_a_match(spark):
     rng = random.Random(4)
-    atoms = r"a b c ab abc Ca я . [ab] [^a] [a-c] \b \w (?=a) (?i:aB) (ab|c) (a|bca|) (?:bc)".split()
+    atoms = r"a b c ab bc abc Ca я . [ab] [^a] [a-c] \b \w (?=a) (?i:aB) (ab|c) (a|bca|)".split()
     repeats = ["", "", "", "", "", "?", "*", "+", "{2}", "{1,3}?", "{0}"]
     patterns = {
         "".join(f"(?:{rng.choice(atoms)}){rng.choice(repeats)}" for _ in range(rng.randint(2, 4)))
@@ -85,7 +85,11 @@ def test_licences_are_known_whatever_their_layout(spark):
     commented = "".join(f" * {line}\r\n" for line in HEADERS["Apache-2.0"].split("\n"))
     cases = [
         (f"The MIT Licence\n\nCopyright (c) 2031 A. Nobody\n\n{respelt.upper()}", "MIT", "MIT"),
-        (f"© Nobody\nAll rights reserved.\n\n{bulleted}", "BSD-3-Clause,LicenseRef-All-Rights-Reserved", "BSD-3-Clause"),
+        (
+            f"© Nobody\nAll rights reserved.\n\n{bulleted}",
+            "BSD-3-Clause,LicenseRef-All-Rights-Reserved",
+            "BSD-3-Clause",
+        ),
         (" ".join(FULL_TEXTS["BSD-2-Clause"].split()), "BSD-2-Clause", "BSD-2-Clause"),
         (f"/* Copyright 2031 Nobody\r\n *\r\n{commented} *\r\n */ int x;", "Apache-2.0", None),
         (f"{LONG}\n# SPDX-License-Identifier: GPL-2.0\nmore", "GPL-2.0", None),
@@ -102,7 +106,8 @@ def test_licences_are_known_whatever_their_layout(spark):
 
 
 def test_own_wordings_may_be_shared_empty_or_null(spark):
-    wordings = [("B", "Do as you like"), ("A", "do, as you like!"), ("C", "..."), (None, "x"), ("D", None)]
+    wordings = [("B", "Do as you like"), ("A", "do, as you like!")]
+    wordings += [("C", "..."), (None, "x"), ("D", None)]
     known = spark.createDataFrame(wordings, "licence string, text string")
     found = find_licences(frame(spark, [(1, "DO AS YOU LIKE"), (2, ""), (3, "x")]), known)
     assert_same_rows(found.drop("text"), [(1, ["A", "B"], "A"), (2, [], None), (3, [], None)])

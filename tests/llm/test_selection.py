@@ -92,7 +92,9 @@ def test_reworded_questions_are_caught_if_their_slots_agree(spark):
         (11, "too short"),
         (12, None),
     ]
-    reworded = "Zoë walks 1,250.5 km with Bo; then Zoë rests for nine days: how far did Zoë walk in all"
+    reworded = (
+        "Zoë walks 1,250.5 km with Bo; then Zoë rests for nine days: how far did Zoë walk in all"
+    )
     cases = {
         f"{LONG} {QUESTION}": [7],
         f"{SHARED} {reworded} {SHARED}": [7],
@@ -119,13 +121,16 @@ def test_reworded_questions_are_caught_if_their_slots_agree(spark):
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
-    found = find_contamination(frame(spark, [(1, QUESTION)]), frame(spark, []).toDF("item_id", "text"))
+    benchmark = frame(spark, []).toDF("item_id", "text")
+    found = find_contamination(frame(spark, [(1, QUESTION)]), benchmark)
     assert_same_rows(found.drop("text"), [(1, 0, [], False)])
 
 
 def test_thresholds_equal_those_of_a_sort_and_are_nested(spark):
     docs = spark.range(30_000).selectExpr(
-        "id AS doc_id", "'' AS text", "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id > 900 THEN '' END AS source"
+        "id AS doc_id",
+        "'' AS text",
+        "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id > 900 THEN '' END AS source",
     )
     sizes = mixing.measure_documents(docs, F.col("doc_id") % 41)
     weights = spark.createDataFrame([("hot", 1), ("", 1), (None, 1)], "source string, weight int")
@@ -138,7 +143,7 @@ def test_thresholds_equal_those_of_a_sort_and_are_nested(spark):
         nearest = min(abs(total - target) for total in totals)
         assert abs((own["size"] * own.copies).sum() - target) == pytest.approx(nearest)
         assert own.copies.is_monotonic_decreasing and target <= 2 * whole
-    targets = rows.groupby(["budget", "source"], dropna=False).target.first().groupby("budget").sum()
+    targets = rows.drop_duplicates(["budget", "source"]).groupby("budget").target.sum()
     total = sum(n % 41 for n in range(30_000))
     assert targets.tolist() == pytest.approx([min(budget, 2) * total for budget in budgets])
     copies = rows.pivot(index="doc_id", columns="budget", values="copies")
@@ -146,7 +151,8 @@ def test_thresholds_equal_those_of_a_sort_and_are_nested(spark):
 
 
 def test_a_mix_of_odd_rows_repeats_and_drops_whole_rows(spark):
-    rows = [(*row, "odd") for row in ODD_ROWS] + [(50, "", "wordless"), (51, prose(1, 9), "unlisted")]
+    rows = [(*row, "odd") for row in ODD_ROWS]
+    rows += [(50, "", "wordless"), (51, prose(1, 9), "unlisted")]
     weights = [("odd", 1.0), ("odd", 2.0), ("wordless", 1.0), ("absent", 1.0), ("unlisted", None)]
     weights = spark.createDataFrame(weights, "source string, weight double")
     mixed = mixing.mix_sources(frame(spark, rows, "source"), weights, budget=9, max_repeats=2)
@@ -156,5 +162,6 @@ def test_a_mix_of_odd_rows_repeats_and_drops_whole_rows(spark):
 def test_weights_go_round_by_code_point_with_null_last(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = [*sorted(["", "Z", "a", "￿", "😀", *map(str, range(50))]), None]
-    weights = mixing.cycle_weights(frame(spark, [(1, "", name) for name in names * 2], "source"), [3, 1, 2])
+    docs = frame(spark, [(1, "", name) for name in names * 2], "source")
+    weights = mixing.cycle_weights(docs, [3, 1, 2])
     assert_same_rows(weights, zip(names, [3.0, 1.0, 2.0] * 20, strict=False))

@@ -60,7 +60,8 @@ def test_planes_give_back_any_ids(ids, plane_bits):
 def test_odd_rows_read_back_in_id_order(spark, tmp_path, name, plane_bits):
     rows = [row for row in ODD_ROWS if row != (None, None)]
     folder, tokenizer = str(tmp_path / "tokens"), Tokenizer.from_file(tokenizer_file(name))
-    token_files.write_token_files(frame(spark, rows), folder, tokenizer_file(name), 70_000, 999, plane_bits)
+    docs = frame(spark, rows)
+    token_files.write_token_files(docs, folder, tokenizer_file(name), 70_000, 999, plane_bits)
 
     expected, stream = [], []
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
@@ -74,7 +75,8 @@ def test_odd_rows_read_back_in_id_order(spark, tmp_path, name, plane_bits):
     assert [entry.start for entry in index[1:]] == [each.start + each.n_ids for each in index[:-1]]
     assert sum(entry.n_ids != 999 for entry in index) <= len({entry.shard for entry in index})
     for start, stop in ((5, 9000), (len(stream) - 3, len(stream) + 9), (10**9, 10**9 + 1)):
-        assert token_files.read_token_range(spark, folder, start, stop).tolist() == stream[start:stop]
+        ids = token_files.read_token_range(spark, folder, start, stop)
+        assert ids.tolist() == stream[start:stop]
 
 
 def test_a_damaged_chunk_fails_the_read_and_a_used_folder_the_write(spark, tmp_path):
