@@ -9,7 +9,7 @@ from brickyard.extract.flats import SIMILAR_HREFS
 from brickyard.extract.listings import detail_url
 from brickyard.operators.elements import extract_fields
 from brickyard.operators.graph import name_components, shortest_depths
-from brickyard.operators.keyed import lookup
+from brickyard.operators.keyed import join_counted, lookup
 from brickyard.plans.jobs import FLATS, listed_links, listed_pages, read_archive
 from brickyard.records.typed import AREA, BUILDING, COMPLEX_NAME, FLOOR, ITEM, main_text
 from brickyard.sources.archive import extract_current
@@ -34,7 +34,7 @@ def relisted_flat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("url").alias("least_url"), F.count("*").alias("urls"))
         .where("urls > 1")
     )
-    edges = lookup(complete, shared, ["site", "fingerprint"], "inner").selectExpr(
+    edges = join_counted(complete, shared, ["site", "fingerprint"], "urls").selectExpr(
         "struct(site, url) AS src", "struct(site, least_url AS url) AS dst"
     )
     flats = sightings.select(*ITEM).distinct().withColumn("node", F.struct(*ITEM))

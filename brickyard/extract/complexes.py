@@ -144,7 +144,7 @@ EXTRACTORS = {
 }
 
 _DEADLINE_SPANS = First(
-    'div[class="card-info deadline"]', First("div.title", Every("span", Text()))
+    'div[class="card-info deadline"]', First("div.title", Every("span", Text(), first=3))
 )
 COMPLEX_FIELDS = {
     "deadline": Field(First(_PARAMETERS, _DEADLINE_SPANS), _deadline),

@@ -50,12 +50,12 @@ _CARD = Record(
 )
 
 # The first count on a flats listing belongs to the page header; the second is the total.
-FLAT_TOTAL = Field(Every("span.count", Text()), lambda counts: parse_spaced_int(F.get(counts, 1)))
+FLAT_TOTAL = Field(
+    Every("span.count", Text(), first=2), lambda counts: parse_spaced_int(F.get(counts, 1))
+)
 FLAT_LINKS = Field(Every('a[class="title bind-click"]', Attribute("href")), _numbered_links)
 COMPLEX_CARDS = Field(Every("div.nwb-list-item", _CARD), _linked_cards)
-PAGER_END = Field(
-    Every("div.page", Text()), lambda items: parse_int(F.try_element_at(items, F.lit(-1)))
-)
+PAGER_END = Field(Every("div.page", Text(), last=1), lambda items: parse_int(F.get(items, 0)))
 
 
 def _pager_problem(items: Column) -> Column:

@@ -143,14 +143,17 @@ class First(_Search):
 
 
 class Every(_Search):
-    """A capture of each match, as an array."""
+    """A capture of each match, as an array: all, the ``first`` few, or the ``last`` few."""
 
-    def __init__(self, selector: str, capture: Capture):
+    def __init__(self, selector: str, capture: Capture, first: int = 0, last: int = 0):
         super().__init__(selector)
-        self.capture, self.data_type = capture, T.ArrayType(capture.data_type)
+        self.capture, self.first, self.last = capture, first, last
+        self.data_type = T.ArrayType(capture.data_type)
 
     def read(self, index, elements):
         matches, starts, stops = self._search(index, elements)
+        stops = np.minimum(stops, starts + self.first) if self.first else stops
+        starts = np.maximum(starts, stops - self.last) if self.last else starts
         places, offsets = expand_ranges(starts, stops)
         return pa.ListArray.from_arrays(offsets, self.capture.read(index, matches[places]))
 

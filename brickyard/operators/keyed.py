@@ -52,6 +52,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, ["key_hash", *keys], how).drop("key_hash")
 
 
+def join_counted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, hot_rows: int = 100_000
+) -> DataFrame:
+    """Join ``rows`` to their ``groups``, whose ``size`` is known, so that none fills a task.
+
+    Groups of over ``hot_rows`` are few. They are broadcast, so their rows stay where they are.
+    """
+    hot = broadcast_if_small(groups.where(F.col(size) > hot_rows))
+    others = lookup(rows.join(hot, list(keys), "left_anti"), groups, keys, "inner")
+    return rows.join(hot, list(keys)).unionByName(others)
+
+
 def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those that may be in ``table`` and those that aren't.
 

@@ -53,11 +53,12 @@ def publish_each[T](
     named = objects.join(runs.select(*CRAWL, "request_id", "output_name"), list(CRAWL))
     cells = job.object_cells(named)
     layouts = find_layouts(cells, "cells", F.col("output_name"))
-    # Sorted by name, the staged rows let each table skip nearly all the others' row groups.
-    cells = stage(cells.orderBy("output_name", *PLACE))
+    shares = cells.withColumn("share", F.hash("output_name"))
+    shares = stage(shares.hint("rebalance", "share"), "share")
 
     def publish(name: str) -> T:
-        own = cells.where(F.col("output_name") == name).drop("output_name")
+        is_own = (F.col("share") == F.hash(F.lit(name))) & (F.col("output_name") == name)
+        own = shares.where(is_own).drop("output_name", "share")
         return save(publish_cells(own, layouts[name]), name)
 
     return side_by_side(objects.sparkSession, publish, distinct_values(runs, "output_name"))

@@ -107,6 +107,12 @@ def test_only_the_winning_one_of_nested_values_is_captured(label_each, runs):
     assert pair["value"] == ["y"] * runs
 
 
+def test_only_the_wanted_ones_of_nested_matches_are_captured():
+    pages = "<b>x" * 200_000, "<b>y", ""
+    assert read(Every("b", Text(), last=2), *pages) == [["xx", "x"], ["y"], []]
+    assert read(Every("b", Count("b"), first=2), *pages) == [[199_999, 199_998], [0], []]
+
+
 def test_unsupported_selectors_are_refused():
     with pytest.raises(ValueError, match="Unsupported selector"):
         Count("div > p")

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brickyard.operators import graph
-from brickyard.operators.keyed import broadcast_if_small, first_places, latest, lookup, screen
+from brickyard.operators.keyed import (
+    broadcast_if_small,
+    first_places,
+    join_counted,
+    latest,
+    lookup,
+    screen,
+)
 from brickyard.operators.naming import latinize_columns, name_keys, unique_names
 from brickyard.operators.proximity import contiguous_areas, nearest_neighbours
 from brickyard.operators.quantiles import exact_quantiles
@@ -47,6 +54,13 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(skewed, configure):
     assert "skew=true" in final_plan(joined.agg(F.sum("id"), F.sum("last")))
 
 
+def test_a_counted_hot_key_stays_spread_without_adaptive_execution(skewed, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    joined = join_counted(skewed, skewed.groupBy("key").count(), ["key"], "count", hot_rows=1000)
+    assert joined.count() == 90_000
+    assert joined.where("count = 30000").select(F.spark_partition_id()).distinct().count() == 6
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="differ in type"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

@@ -57,7 +57,7 @@ from tests.builders import (
     request,
     write_tables,
 )
-from tests.support import assert_same_rows, rows_of, sample_folder
+from tests.support import assert_same_rows, load_tables, rows_of, sample_folder
 
 
 @pytest.fixture
@@ -291,6 +291,18 @@ def test_loose_pages_keep_their_bytes(spark, tmp_path, output):
     assert rows_of(imported) == [(7, "flats", "St. A/b", day(1), 7, 4)]
 
 
+def test_a_sample_of_saved_pages_is_imported_whole(spark, tmp_path, output):
+    expected = []
+    for page in filter(lambda page: page.html, load_tables(sample_folder("sf0.001")).listing_pages):
+        crawl = page.job, page.site, page.snapshot_date
+        folder = tmp_path / "saved/job={}/site={}/snapshot_date={}".format(*crawl)
+        folder.mkdir(parents=True, exist_ok=True)
+        size = (folder / f"{page.fetch_id}.html").write_bytes(page.html.encode())
+        expected.append((page.fetch_id, *crawl, size, len(page.html)))
+    imported = archive.import_loose_pages(spark, str(tmp_path / "saved"), output)
+    assert_same_rows(imported.drop("sha256"), expected)
+
+
 def test_batches_are_published_from_a_folder_of_any_files(spark, tmp_path, output):
     folder = tmp_path / "files/job=flats/site=Town/snapshot_date=2024-01-01"
     folder.mkdir(parents=True)

@@ -25,7 +25,8 @@ from tests.builders import (
     offer,
     write_tables,
 )
-from tests.support import assert_same_rows
+from tests.by_hand import streams
+from tests.support import assert_same_rows, load_tables, sample_folder
 
 
 @pytest.fixture
@@ -159,6 +160,23 @@ def test_prices_are_remembered_and_no_alert_is_raised_twice(spark, deliver, outp
     )
 
 
+@pytest.mark.parametrize(
+    "name, result, expected",
+    [
+        ("complexes", upserts.current_complexes, streams.current_complexes),
+        ("flats", upserts.newest_flats, streams.newest_flats),
+        ("prices", alerts.price_alerts, streams.price_alerts),
+        ("health", monitors.fetch_health, streams.fetch_health),
+        ("progress", monitors.batch_progress, streams.batch_progress),
+        ("lag", lag.fetch_lags, streams.fetch_lags),
+    ],
+)
+def test_stream_over_a_whole_sample_matches_plain_python(spark, output, name, result, expected):
+    folder = sample_folder("sf0.01")
+    assert cli.main(["--data", folder, "watch", name, "--output", output]) == 0
+    assert_same_rows(result(spark, output), expected(load_tables(folder)))
+
+
 def rows_by_file(folder) -> dict:
     return {path: pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")}
 
