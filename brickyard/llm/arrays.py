@@ -42,6 +42,13 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def python_strings(column: pa.Array) -> list[str]:
+    """The values of a string column. Spark lets invalid UTF-8 through, which becomes U+FFFD."""
+    data, offsets = flat_bytes(column)
+    data = data.tobytes()
+    return [data[start:end].decode(errors="replace") for start, end in pairwise(offsets.tolist())]
+
+
 def list_column(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 

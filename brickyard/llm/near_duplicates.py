@@ -66,8 +66,8 @@ def near_duplicate_groups(
 
     def links_in(tiles: DataFrame) -> DataFrame:
         seats = settle(hamming.close_partners(tiles, signatures, index))
-        wanted = screen(texts.select("node", "text"), seats, ["node"])[0].distinct()
-        seats = spread(lookup(seats, wanted, ["node"], "inner"), ["tile"])
+        wanted = screen(texts.selectExpr("node", "binary(text) AS text"), seats, ["node"])[0]
+        seats = spread(lookup(seats, wanted.distinct(), ["node"], "inner"), ["tile"])
         return settle(
             seats.sortWithinPartitions("tile", "seat").mapInArrow(confirm, "src binary, dst binary")
         )
@@ -178,7 +178,7 @@ def _spanning_links(tile: dict[str, list], width: int, min_percent: int) -> list
     return [(node, nodes[group[seat]]) for seat, node in nodes.items() if group[seat] != seat]
 
 
-def _shingles(text: str, width: int) -> set[bytes]:
-    words = text.encode().lower().split()
+def _shingles(text: bytes, width: int) -> set[bytes]:
+    words = text.lower().split()
     shifted = (words[skip:] for skip in range(min(width, len(words))))
     return set(map(b" ".join, zip(*shifted, strict=False)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from brickyard.llm.arrays import text_batches
+from brickyard.llm.arrays import python_strings, text_batches
 from brickyard.llm.corpus import whole_text, with_findings
 from brickyard.llm.trigrams import EVERY_TEXT, Query, build_index, matching_places, trigram_query
 
@@ -102,5 +102,5 @@ def _verify(batches, rules: Sequence[SecretRule], unindexed: list[int]):
         return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     for batch in text_batches(batches, 4 << 20):
-        found = list(map(secrets, batch["text"].to_pylist(), batch["rules"].to_pylist()))
+        found = list(map(secrets, python_strings(batch["text"]), batch["rules"].to_pylist()))
         yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": found}, schema=_FOUND)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from brickyard.llm.arrays import list_column, offsets_of
+from brickyard.llm.arrays import list_column, offsets_of, python_strings
 
 # Steps of a tokenizer that treat each word alike, whatever stands beyond the white space.
 _LOCAL_NORMALIZERS = [
@@ -64,7 +64,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and where each text's end."""
         if not self.word_by_word:
-            ids, counts = self._one_by_one(texts.to_pylist())
+            ids, counts = self._one_by_one(python_strings(texts))
             return ids, np.cumsum(counts)
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
@@ -85,7 +85,7 @@ class Encoder:
         place[asked[known]] = known
         new = words.filter(place < 0)
         place[place < 0] = len(self.words) + np.arange(len(new))
-        encoded = [self._together(group) for group in batched(new.to_pylist(), _WORDS_PER_CALL)]
+        encoded = [self._together(group) for group in batched(python_strings(new), _WORDS_PER_CALL)]
         if encoded:
             ids, counts = map(np.concatenate, zip(*encoded, strict=True))
             self.words = pa.concat_arrays([self.words, new])

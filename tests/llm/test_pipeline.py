@@ -52,6 +52,15 @@ def test_an_empty_corpus_passes_through_the_pipeline(spark, folder):
     assert queries.source_mix(spark, folder).isEmpty()
 
 
+def test_invalid_utf8_fails_no_python_task(spark, folder):
+    # The stray byte is put in on purpose.
+    docs = frame(spark, [(1, SHARED), (2, f"{SHARED} more")])
+    docs = docs.selectExpr("doc_id", "concat(string(X'FF'), text) AS text")
+    assert find_secrets(docs).count() == 2
+    kept = corpus_pipeline.deduplicate(spark, docs, folder)
+    assert [row.doc_id for row in corpus_pipeline.encode(spark, kept, folder).collect()] == [1]
+
+
 def decontaminate(docs):
     return find_contamination(docs, frame(docs.sparkSession, [(1, SHARED)]).toDF("item_id", "text"))
 
