@@ -42,8 +42,8 @@ def find_contamination(
     ``benchmark`` has an ``item_id`` and a ``text``. A template is a text in lower case and without
     punctuation, with typed slots for its numbers, names and units. A ``window`` of tokens matches
     if an item has the same template there and the slots agree: where one text repeats a value the
-    other does too, so that the two differ by a one-to-one renaming. A window in which under half
-    of the tokens are plain words must have the same values as well. Items are also looked for in
+    other does too, so that the two differ by a one-to-one renaming. A window that is mostly slots,
+    or has under two content words, must have the same values as well. Items are also looked for in
     lower case and in title case, which hide or fake names.
 
     A shorter item must appear whole, and one under ``min_words`` tokens is no evidence. A window
@@ -163,14 +163,16 @@ def _windows(tokens: Column, starts: Column, width: Column) -> Column:
 
 
 def _slots(template: Column, values: Column) -> Column:
-    """Where each slot's value first stands in a window; the values if there are too many slots."""
+    """Where each slot's value first stands in a window; the values if the rest says little."""
 
     def first_place(entry: Column, value: Column) -> Column:
         place = F.array_position(values, value).cast("string")
         return F.when(entry.isin(NUMBER, NAME, UNIT), place)
 
     def choose(places: Column) -> Column:
-        return F.when(2 * F.size(places) <= F.size(values), places).otherwise(values)
+        content = F.filter(template, lambda entry: ~entry.isin(NUMBER, NAME, UNIT, *NOT_NAMES))
+        is_telling = (2 * F.size(places) <= F.size(values)) & (F.size(content) > 1)
+        return F.when(is_telling, places).otherwise(values)
 
     places = F.array_compact(F.zip_with(template, values, first_place))
     return F.lower(F.array_join(bind(places, choose), " "))

@@ -106,6 +106,7 @@ def test_reworded_questions_are_caught_if_their_slots_agree(spark):
         "Zoë walks far away with Bo, then Zoë rests for some days. How far did Zoë walk": [],
         "So, what is the boiling point of pure water?": [9],
         "what is the boiling point of pure ethanol": [],
+        "What Is The Tallest Tower Of Old Paris": [],
         "count 1 2 3 4 5 6 7 8 9 10": [10],
         "count 11 12 13 14 15 16 17 18 19 20": [],
         "too short": [],
