@@ -27,7 +27,7 @@ EQUIVALENT_SPELLINGS = {
     "favour": "favor",
     "programme": "program",
     "whilst": "while",
-    "copyrightowner": "copyrightholder",
+    "owner": "holder",
 }
 
 
