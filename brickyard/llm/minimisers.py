@@ -56,14 +56,10 @@ class Windows:
         if not 1 <= self.gram <= self.width:
             raise ValueError("A minimiser must have from one symbol to as many as a window")
 
-    @property
-    def mean_run(self) -> float:
-        return (self.width - self.gram + 2) / 2
-
     @property
     def expansion(self) -> float:
         """How many runs hold each symbol, on average."""
-        return 1 + (self.width - 1) / self.mean_run
+        return 1 + 2 * (self.width - 1) / (self.width - self.gram + 2)
 
     def symbols(self, data: np.ndarray, offsets: np.ndarray) -> Symbols:
         if not self.of_words:

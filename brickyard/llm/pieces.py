@@ -26,8 +26,8 @@ BUCKET_BYTES = 32 << 20
 
 _BATCH_BYTES = 4 << 20
 _GROUP_WINDOWS = 1 << 14
-_WORD_BYTES = 6
-_FEWEST_TO_CROWD = 1000
+# As a minimiser, a gram in this many documents would add some megabytes to one bucket.
+_CROWD_DOCUMENTS = 10_000
 
 _PLACE = ("doc_id", "text_hash", "start")
 # Where a piece lies, in bytes. One that ``is_copy`` of an earlier piece travels without its text.
@@ -67,14 +67,11 @@ def later_copies(
     """
     spark = docs.sparkSession
     texts = keyed_texts(docs).select("document.*", "text").where("doc_id IS NOT NULL")
-    size = text_bytes(docs)
     buckets = max(
-        math.ceil(size * windows.expansion / bucket_bytes),
+        math.ceil(text_bytes(docs) * windows.expansion / bucket_bytes),
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
-    pieces_each = size / (_WORD_BYTES if windows.of_words else 1) / windows.mean_run / buckets
-    common = common_grams(texts, windows, max(pieces_each / 4, _FEWEST_TO_CROWD))
-    common = spark.sparkContext.broadcast(common)
+    common = spark.sparkContext.broadcast(common_grams(texts, windows, _CROWD_DOCUMENTS))
 
     def send(batches):
         for batch in text_batches(batches, _BATCH_BYTES):
