@@ -12,6 +12,12 @@ from brickyard.workspace import stage
 WORD = r"\S+"
 DOCUMENT_TYPE = "struct<doc_id:long,text_hash:long>"
 
+_LEAN_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each Arrow batch is held several times over outside the heap, and tasks cut it up anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "documents")
@@ -55,8 +61,7 @@ def text_bytes(docs: DataFrame) -> int:
 
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` into shared storage, and free the disk that its shuffles took."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(df.sparkSession, cleanup):
+    with session_settings(df.sparkSession, _LEAN_STAGING):
         return stage(df)
 
 
