@@ -60,13 +60,11 @@ def bucket_members(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     """
     postings = _postings(spread(signatures, ["node"]), index)
     shared = settle(postings.groupBy("key").count().where("count > 1").select("key"))
-    members = settle(screen(postings, shared, ["key"])[0])
+    members = settle(lookup(screen(postings, shared, ["key"])[0], shared, ["key"], "semi"))
     buckets = members.groupBy("key").agg(
-        F.count("*").alias("size"),
-        F.ceil(F.sum("load")).cast("long").alias("blocks"),
-        F.min("node").alias("pivot"),
+        F.ceil(F.sum("load")).cast("long").alias("blocks"), F.min("node").alias("pivot")
     )
-    return settle(lookup(members, buckets.where("size > 1").drop("size"), ["key"], "inner"))
+    return settle(lookup(members, buckets, ["key"], "inner"))
 
 
 def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
