@@ -103,6 +103,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def packed_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Two numbers per word that hold its bytes and its length. The second is 0 from 16 bytes on."""
+    blocks, starts, sizes = octets(np.pad(data, (0, 9))), offsets[:-1], np.diff(offsets)
+    head = blocks[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+    tail = blocks[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)]
+    tail |= (sizes + 1).astype(np.uint64) << np.uint64(56)
+    return np.stack((head, tail * (sizes < 16)), axis=1)
+
+
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each word."""
     blocks, sizes = octets(data), ends - starts

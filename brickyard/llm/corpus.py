@@ -12,7 +12,7 @@ from brickyard.workspace import stage
 WORD = r"\S+"
 DOCUMENT_TYPE = "struct<doc_id:long,text_hash:long>"
 
-_LEAN_STAGING = {
+LEAN_WRITES = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Each Arrow batch is held several times over outside the heap, and tasks cut it up anyway.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -61,7 +61,7 @@ def text_bytes(docs: DataFrame) -> int:
 
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` into shared storage, and free the disk that its shuffles took."""
-    with session_settings(df.sparkSession, _LEAN_STAGING):
+    with session_settings(df.sparkSession, LEAN_WRITES):
         return stage(df)
 
 

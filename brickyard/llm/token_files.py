@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brickyard.llm.arrays import text_batches
-from brickyard.llm.corpus import keyed_texts, text_bytes, totals_before
+from brickyard.llm.corpus import LEAN_WRITES, keyed_texts, text_bytes, totals_before
 from brickyard.llm.tokenizing import Encoder, encodes_word_by_word
+from brickyard.session import session_settings
 
 _CHUNKS = pa.schema(
     {
@@ -95,16 +96,16 @@ def write_token_files(
 
     shards = max(math.ceil(text_bytes(docs) / shard_bytes), spark.sparkContext.defaultParallelism)
     order = (F.asc_nulls_last("doc_id"), "text_hash")
-    (
+    encoded = (
         keyed_texts(docs)
         .select("document.*", "text")
         .repartitionByRange(shards, *order)
         .sortWithinPartitions(*order)
         .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
         .mapInArrow(write_shard, from_arrow_schema(_CHUNKS))
-        .write.options(**_CONTAINER)
-        .parquet(f"{folder}/chunks")
     )
+    with session_settings(spark, LEAN_WRITES):
+        encoded.write.options(**_CONTAINER).parquet(f"{folder}/chunks")
     chunks = _read_chunks(spark, folder)
     chunks.join(totals_before(chunks, "shard", F.col("n_ids")), "shard").selectExpr(
         "shard",
@@ -195,7 +196,7 @@ def _cut_chunks(
         offset, doc_ids, bounds = end, doc_ids[finished:], bounds[finished:]
         return chunk, taken
 
-    for batch in text_batches(batches, 8 << 20):
+    for batch in text_batches(batches, 4 << 20):
         encoded, ends = encoder.encode(batch["text"])
         shard = batch["shard"][0].as_py()
         ids = np.concatenate((ids, np.insert(encoded, ends, end_id)), dtype="<u4")

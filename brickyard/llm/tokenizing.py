@@ -1,14 +1,16 @@
 """Encoding batches of texts with the tokenizers library, each distinct word only once."""
 
 import json
+import re
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from brickyard.llm.arrays import list_column, offsets_of, python_strings
+from brickyard.llm.arrays import flat_bytes, offsets_of, packed_words, python_strings, scramble
 
 # Steps of a tokenizer that treat each word alike, whatever stands beyond the white space.
 _LOCAL_NORMALIZERS = [
@@ -26,9 +28,13 @@ _SPACE_DROPPING_SPLITTERS = [
     },
 ]
 
-_MAX_KNOWN_BYTES = 64 << 20
+_MAX_KNOWN_BYTES = 96 << 20
+_SLOT_BITS = 23
 _WORDS_PER_CALL = 128
-_SEPARATOR = "\x01"
+# Words are encoded many at a time, parted by a sign that they hardly ever hold.
+_SEPARATOR = "^"
+# Latin and Cyrillic letters, which no normalisation changes by what stands beside them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЁА-яё"
 
 
 def encodes_word_by_word(definition: str) -> bool:
@@ -50,6 +56,81 @@ def encodes_word_by_word(definition: str) -> bool:
     )
 
 
+class _KnownWords:
+    """The ids of words met before. It only grows at its end, so nothing is ever copied over."""
+
+    def __init__(self):
+        # Entry 0 stands for no word. Of the words that hash to one slot, the last is found.
+        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.keys, self.offsets, self.ids = bytearray(16), bytearray(16), bytearray()
+
+    def size(self) -> int:
+        return len(self.keys) + len(self.offsets) + len(self.ids)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        entries = self.slots[self._slot(keys)]
+        stored = np.frombuffer(self.keys, np.uint64).reshape(-1, 2).take(entries, axis=0)
+        is_same = (stored[:, 0] == keys[:, 0]) & (stored[:, 1] == keys[:, 1]) & (keys[:, 1] != 0)
+        return np.where(is_same, entries, 0)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        entries = self.slots[self._slot(keys)] = len(self.keys) // 16 + np.arange(len(keys))
+        self.keys += keys.tobytes()
+        self.offsets += (len(self.ids) // 4 + np.cumsum(counts)).tobytes()
+        self.ids += ids.tobytes()
+        return entries
+
+    def lists(self, entries: np.ndarray) -> pa.LargeListArray:
+        offsets, ids = np.frombuffer(self.offsets, np.int64), np.frombuffer(self.ids, np.uint32)
+        return pa.LargeListArray.from_arrays(offsets, ids).take(entries)
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (scramble(scramble(keys[:, 0]) + keys[:, 1]) >> (64 - _SLOT_BITS)).astype(np.intp)
+
+
+class _PlainWords:
+    """A short cut for words of just letters and perhaps a stop: straight to the tokenizer's model.
+
+    Normalising and splitting are most of the library's work, and for these words they are trivial.
+    It ``applies`` to models that mark the ends of words, if a probe with every letter agrees.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.model = Tokenizer(tokenizer.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.model.get_vocab() if suffix else {}
+        self.word_ends = np.array([n for token, n in vocabulary.items() if token.endswith(suffix)])
+
+        letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(0x500))))
+        probe = f"{' '.join(letters)}, {''.join(letters)}."
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.applies = (
+            not any(re.fullmatch(f"[{_LETTERS}.,]+", content) for content in added)
+            and self._ids(probe) == tokenizer.encode(probe, add_special_tokens=False).ids
+            and np.isin(self._ids(probe), self.word_ends).sum() == len(letters) + 3
+        )
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        matches = pc.match_substring_regex(words, f"^[{_LETTERS}]+[.,]?$")
+        return matches.to_numpy(zero_copy_only=False) & self.applies
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        groups = [*range(0, len(words), _WORDS_PER_CALL), len(words)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(groups, words), " ").to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), np.uint32)
+        data, offsets = flat_bytes(words)
+        parts = 1 + np.isin(data[offsets[1:] - 1], list(b".,"))
+        ends = np.flatnonzero(np.isin(ids, self.word_ends))[np.cumsum(parts) - 1]
+        return ids, np.diff(ends, prepend=-1)
+
+    def _ids(self, text: str) -> list[int]:
+        split = text.lower().replace(".", " .").replace(",", " ,")
+        return self.model.encode_batch_fast([split], add_special_tokens=False)[0].ids
+
+
 class Encoder:
     """A task's tokenizer. If ``word_by_word``, it remembers words up to a bounded size."""
 
@@ -59,7 +140,8 @@ class Encoder:
         self.tokenizer.no_padding()
         self.word_by_word = word_by_word
         self.separator = self._ids(_SEPARATOR)
-        self._forget()
+        self.plain = _PlainWords(self.tokenizer)
+        self.known = _KnownWords()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and where each text's end."""
@@ -70,33 +152,28 @@ class Encoder:
         words = split.flatten().dictionary_encode()
         lists = self._look_up(words.dictionary).take(words.indices)
         ends = lists.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
-        return lists.flatten().to_numpy(), ends.astype(np.int64)
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.lists = pa.array([], pa.list_(pa.uint32()))
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self.words.nbytes + self.lists.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
-        place = np.full(len(words), -1)
-        asked = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        place[asked[known]] = known
-        new = words.filter(place < 0)
-        place[place < 0] = len(self.words) + np.arange(len(new))
-        encoded = [self._together(group) for group in batched(python_strings(new), _WORDS_PER_CALL)]
-        if encoded:
-            ids, counts = map(np.concatenate, zip(*encoded, strict=True))
-            self.words = pa.concat_arrays([self.words, new])
-            self.lists = pa.concat_arrays([self.lists, list_column(ids, counts)])
-        return self.lists.take(place)
+        return lists.flatten().to_numpy(), ends
+
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        if self.known.size() > _MAX_KNOWN_BYTES:
+            self.known = _KnownWords()
+        keys = packed_words(*flat_bytes(words))
+        entries = self.known.find(keys)
+        new = np.flatnonzero(entries == 0)
+        is_plain = self.plain.among(words.take(new))
+        for rows, encode in ((new[is_plain], self.plain.encode), (new[~is_plain], self._in_groups)):
+            if len(rows):
+                entries[rows] = self.known.add(keys[rows], *encode(words.take(rows)))
+        return self.known.lists(entries)
+
+    def _in_groups(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = map(self._together, batched(python_strings(words), _WORDS_PER_CALL))
+        return tuple(map(np.concatenate, zip(*encoded, strict=True)))
 
     def _together(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words in one call, which is far cheaper, unless one has the separator's id."""
         if len(self.separator) == 1:
-            joined = f" {_SEPARATOR} ".join((*words, ""))
-            ids = np.array(self._ids(joined), np.uint32)
+            ids = np.array(self._ids(f" {_SEPARATOR} ".join((*words, ""))), np.uint32)
             is_separator = ids == self.separator[0]
             ends = np.flatnonzero(is_separator)
             if len(ends) == len(words):

@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_ROWS, frame, tokenizer_file
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = [
-    *"a Z th 's 'S ' . , ! 7 é É Σ İ ß 😀 < | > <|endoftext|> <|ENDOFTEXT|>".split(),
+    *"a Z th 's 'S ' . , ! ^ 7 é É Σ İ ß Ё я 😀 < | > <|endoftext|> <|ENDOFTEXT|>".split(),
     *" \t\n\x0b\x00\x01\x1c\x85\xa0̸́ ",
 ]
 
@@ -25,7 +25,9 @@ PIECES = [
 def encoder() -> Encoder:
     definition = Path(tokenizer_file(WORD_LEVEL)).read_text("utf-8")
     assert encodes_word_by_word(definition)
-    return Encoder(definition, word_by_word=True)
+    encoder = Encoder(definition, word_by_word=True)
+    assert encoder.plain.applies
+    return encoder
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +43,17 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder, tokenizer, texts)
     assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
 
 
+def test_words_that_share_a_slot_or_an_opening_keep_their_own_ids(encoder, tokenizer, monkeypatch):
+    monkeypatch.setattr("brickyard.llm.tokenizing._SLOT_BITS", 1)
+    for word in [f"{'a' * size}{end}" for size in range(6, 18) for end in ("", "b", "b", "\0")]:
+        assert encoder.encode(pa.array([word]))[0].tolist() == tokenizer.encode(word).ids
+
+
 def test_a_full_word_memory_starts_over(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr("brickyard.llm.tokenizing._MAX_KNOWN_BYTES", 1)
     for text in ("one two", "two three"):
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
-    assert len(encoder.words) == 2
+    assert encoder.known.size() < 100
 
 
 @settings(database=None, deadline=None)
