@@ -93,6 +93,7 @@ def write_token_files(
             chunk |= {"n_ids": len(ids), "crc32": zlib.crc32(ids), "plane_bits": plane_bits}
             chunk |= {"planes": planes, "stored_bytes": sum(map(len, planes))}
             yield pa.RecordBatch.from_pylist([chunk], _CHUNKS)
+        pa.default_memory_pool().release_unused()
 
     shards = max(math.ceil(text_bytes(docs) / shard_bytes), spark.sparkContext.defaultParallelism)
     order = (F.asc_nulls_last("doc_id"), "text_hash")
@@ -196,7 +197,7 @@ def _cut_chunks(
         offset, doc_ids, bounds = end, doc_ids[finished:], bounds[finished:]
         return chunk, taken
 
-    for batch in text_batches(batches, 4 << 20):
+    for batch in text_batches(batches, 2 << 20):
         encoded, ends = encoder.encode(batch["text"])
         shard = batch["shard"][0].as_py()
         ids = np.concatenate((ids, np.insert(encoded, ends, end_id)), dtype="<u4")

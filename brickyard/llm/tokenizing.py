@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from brickyard.llm.arrays import flat_bytes, offsets_of, packed_words, python_strings, scramble
@@ -28,7 +29,7 @@ _SPACE_DROPPING_SPLITTERS = [
     },
 ]
 
-_MAX_KNOWN_BYTES = 96 << 20
+_MAX_KNOWN_BYTES = 80 << 20
 _SLOT_BITS = 23
 _WORDS_PER_CALL = 128
 # Words are encoded many at a time, parted by a sign that they hardly ever hold.
@@ -138,6 +139,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if word_by_word and isinstance(self.tokenizer.model, BPE):
+            # The model sees each word once, and its own cache would outlive the task.
+            self.tokenizer.model._resize_cache(0)
         self.word_by_word = word_by_word
         self.separator = self._ids(_SEPARATOR)
         self.plain = _PlainWords(self.tokenizer)
