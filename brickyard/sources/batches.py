@@ -26,7 +26,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
-# Each task moves its own finished files into place, so the driver does nothing per page.
+# Each task moves its own finished files into place, so there is no serial step per page.
 _TASKS_COMMIT = {
     "mapreduce.fileoutputcommitter.algorithm.version": "2",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
