@@ -2,14 +2,13 @@
 
 A piece is the text of consecutive windows that share a minimiser. It travels once, to the bucket
 of that minimiser, packed and compressed with its batch's other pieces for the bucket. The number of
-buckets grows with the corpus, and two things keep them even: equal pieces are combined before the
-shuffle, and common grams are not used as minimisers.
+buckets grows with the corpus, and two things keep them even: of a batch's equal pieces only the
+first goes to that bucket, and common grams are not used as minimisers.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +22,8 @@ from brickyard.llm.corpus import keyed_texts, text_bytes
 from brickyard.llm.minimisers import Windows, common_grams, minimiser_runs
 
 BUCKET_BYTES = 32 << 20
+# A shuffle cannot have millions of partitions, so beyond this a task takes several buckets in turn.
+MAX_TASKS = 1 << 17
 
 _BATCH_BYTES = 4 << 20
 _GROUP_WINDOWS = 1 << 14
@@ -76,12 +77,17 @@ def later_copies(
     def send(batches):
         for batch in text_batches(batches, _BATCH_BYTES):
             pieces, routes = _cut(batch, windows, common.value)
-            yield _pack(_combine(pieces, within_documents), routes % buckets)
+            pieces = _combine(pieces, within_documents)
+            yield _pack(pieces, _scatter_copies(pieces.heads, routes) % buckets)
+
+    def search(batches):
+        for _, own in groupby(_split_by_bucket(batches), lambda run: run["bucket"][0].as_py()):
+            yield from _search(own, find, within_documents, limit=2 * bucket_bytes)
 
-    search = partial(_search, find=find, within=within_documents, limit=2 * bucket_bytes)
     return (
         texts.mapInArrow(send, "bucket int, heads binary, contents binary")
-        .repartitionById(buckets, "bucket")
+        .repartitionById(min(buckets, MAX_TASKS), "bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(search, "doc_id long, text_hash long, start int, end int")
         .select(F.struct("doc_id", "text_hash").alias("document"), "start", "end")
     )
@@ -119,6 +125,12 @@ def _combine(pieces: Pieces, within_documents: bool) -> Pieces:
     return _assemble(heads, data)
 
 
+def _scatter_copies(heads: np.ndarray, routes: np.ndarray) -> np.ndarray:
+    """Route known copies by their document: they need no comparing, and would crowd one bucket."""
+    by_document = scramble(heads["doc_id"].astype(np.uint64)) >> np.uint64(32)
+    return np.where(heads["is_copy"], by_document, routes)
+
+
 def _corpus_order(heads: np.ndarray) -> np.ndarray:
     return np.lexsort([heads[field] for field in reversed(_PLACE)])
 
@@ -146,6 +158,12 @@ def _pack(pieces: Pieces, bucket: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(packed)
 
 
+def _split_by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)]):
+            yield batch.slice(first, end - first)
+
+
 def _search(
     batches: Iterable[pa.RecordBatch], find: Finder, within: bool, limit: int
 ) -> Iterator[pa.RecordBatch]:

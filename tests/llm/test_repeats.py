@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from brickyard.llm import pieces
 from brickyard.llm.arrays import offsets_of
 from brickyard.llm.line_chunks import line_chunks, remove_repeated_lines
 from brickyard.llm.minimisers import Windows, common_grams, minimiser_runs
@@ -71,6 +72,23 @@ def test_copies_from_many_batches_are_combined_as_they_overfill_a_bucket(spark,
     assert [row.doc_id for row in result.collect() if row.kept_bytes] == [0]
 
 
+def test_a_task_with_many_buckets_finds_the_same(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_TASKS", 2)
+    rows = tangled_rows("abc")
+    result = remove_repeated_bytes(frame(spark, rows), 11, minimiser=3, bucket_bytes=2000)
+    assert Counter((row.doc_id, bytes(row.kept_bytes)) for row in result.collect()) == Counter(
+        (doc_id, kept) for doc_id, kept, _ in by_hand.kept_bytes(rows, 11)
+    )
+
+
+def test_copies_of_one_piece_are_spread_over_all_tasks(spark):
+    docs = frame(spark, [(n, "one and the same") for n in range(2000)])
+    windows, nothing = Windows(16, 2, of_words=False), (np.empty(0, int),) * 3
+    copies = pieces.later_copies(docs, windows, lambda _: nothing, True, pieces.BUCKET_BYTES)
+    per_task = Counter(task for (task,) in copies.select(F.spark_partition_id()).collect())
+    assert per_task.total() > 1990 and max(per_task.values()) < 700
+
+
 def test_different_texts_under_one_id_get_their_own_cuts(spark):
     rows = [(1, SHARED), (2, f"<{SHARED}"), (2, f"{prose(1, 30)}|{SHARED}>")]
     kept = {bytes(row.kept_bytes) for row in remove_repeated_bytes(frame(spark, rows)).collect()}
