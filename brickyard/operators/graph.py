@@ -38,12 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected ``src``-``dst`` edges one node of its ``component``.
 
     Each step contracts the graph to a fraction of its size, so even a single long chain takes a
-    logarithmic number of steps. Nodes linked only to themselves are left out.
+    logarithmic number of steps. Each contraction is read three times, and so is stored. Nodes
+    linked only to themselves are left out.
     """
-    edges = checkpoint(edges.select("src", "dst").where("src != dst"))
+    edges = stage(edges.select("src", "dst").where("src != dst"))
     contractions = []
     for step in count(1):
-        merged = _contraction(edges, step)
+        merged = stage(_contraction(edges, step))
         contractions.append(merged)
         for end in ("src", "dst"):
             edges = lookup(edges.withColumnRenamed(end, "node"), merged, ["node"], "inner")
@@ -51,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.where("src != dst").selectExpr(
             "least(src, dst) AS src", "greatest(src, dst) AS dst"
         )
-        edges = _cut_lineage(edges.distinct(), step)
+        edges = stage(edges.distinct())
         if edges.isEmpty():
             break
 
