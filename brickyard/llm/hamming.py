@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from brickyard.llm.arrays import flat_bytes, list_column, ranges, run_starts, whole_groups
 from brickyard.llm.corpus import settle
-from brickyard.operators.keyed import lookup, screen, spread
+from brickyard.operators.keyed import join_counted, lookup, screen, spread
+
+# No task is given more rows of one key to join than this.
+HOT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,20 +54,32 @@ class HammingIndex:
         return list(combinations(range(self.chunk_symbols), self.chunk_errors))
 
 
-def bucket_members(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+def bucket_members(
+    signatures: DataFrame, index: HammingIndex, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """One row for each ``node`` and each ``key`` that it shares with another node.
 
     ``signatures`` has distinct nodes, each with a binary ``signature`` and a ``load``: the share
     of a block that it fills. The result also has the ``slot`` that the key comes from, and the
-    number of ``blocks`` and the smallest node (``pivot``) of the key's bucket.
+    number of ``blocks`` and the smallest node (``pivot``) of the key's bucket. A bucket is joined
+    in ``slices`` of about ``hot_rows`` members.
     """
     postings = _postings(spread(signatures, ["node"]), index)
-    shared = settle(postings.groupBy("key").count().where("count > 1").select("key"))
-    members = settle(lookup(screen(postings, shared, ["key"])[0], shared, ["key"], "semi"))
-    buckets = members.groupBy("key").agg(
+    slices = F.ceil(F.col("count") / hot_rows).alias("slices")
+    shared = settle(postings.groupBy("key").count().where("count > 1").select("key", slices))
+    suspects = screen(postings, shared, ["key"])[0]
+    members = settle(join_counted(suspects, shared, ["key"], "slices", hot_rows=1))
+    buckets = members.groupBy("key", "slices").agg(
         F.ceil(F.sum("load")).cast("long").alias("blocks"), F.min("node").alias("pivot")
     )
-    return settle(lookup(members, buckets, ["key"], "inner"))
+    return settle(_join_buckets(members, buckets))
+
+
+def _join_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """A salted join: each member picks one slice of its bucket, whose row goes to every slice."""
+    members = members.withColumn("slice", _block(F.col("slices")))
+    buckets = buckets.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return lookup(members, buckets.drop("slices"), ["key", "slice"], "inner").drop("slice")
 
 
 def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
@@ -101,13 +116,14 @@ def crossing_tiles(members: DataFrame) -> DataFrame:
 
     The bucket's largest component gets blocks of its own, which need not meet one another.
     """
-    loads = members.groupBy("key", "component").agg(F.sum("load").alias("load"))
+    loads = members.groupBy("key", "slices", "component").agg(F.sum("load").alias("load"))
     buckets = (
-        loads.groupBy("key")
+        loads.groupBy("key", "slices")
         .agg(F.max(F.struct("load", "component")).alias("top"), F.sum("load").alias("total"))
         .where("total > top.load")
         .selectExpr(
             "key",
+            "slices",
             "top.component AS largest",
             "CAST(ceil(top.load) AS long) AS inner_blocks",
             "CAST(ceil(total - top.load) AS long) AS outer_blocks",
@@ -118,7 +134,7 @@ def crossing_tiles(members: DataFrame) -> DataFrame:
     block = F.when(is_inner, outer + _block(inner)).otherwise(_block(outer))
     met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
-        lookup(members, buckets, ["key"], "inner")
+        _join_buckets(members, buckets)
         .select("*", block.alias("block"), F.explode(met).alias("other"))
         .selectExpr(
             "xxhash64(key, least(block, other), greatest(block, other)) AS tile",

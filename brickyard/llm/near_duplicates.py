@@ -24,7 +24,7 @@ from brickyard.llm.arrays import (
 from brickyard.llm.corpus import DOCUMENT_TYPE, join_findings, keyed_texts, settle
 from brickyard.llm.hamming import HammingIndex
 from brickyard.operators.graph import connected_components
-from brickyard.operators.keyed import lookup, screen, spread
+from brickyard.operators.keyed import join_counted, lookup, screen, spread
 
 DEFAULT_INDEX = HammingIndex()
 
@@ -38,6 +38,7 @@ def near_duplicate_groups(
     min_percent: int = 75,
     index: HammingIndex = DEFAULT_INDEX,
     block_texts: int = 1024,
+    hot_rows: int = hamming.HOT_ROWS,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and its ``document``.
 
@@ -47,7 +48,8 @@ def near_duplicate_groups(
     and checked on the shingles themselves unless other links already connect it. With the defaults,
     the signatures of a pair at exactly 75 % lie further apart once in 4,000 times, and those of a
     pair at 80 % less than once in a million. Equal texts are compared as one, and a task holds two
-    blocks of about ``block_texts`` texts at a time, or fewer if they are long.
+    blocks of about ``block_texts`` texts at a time, or fewer if they are long. Copies, buckets and
+    groups of over ``hot_rows`` members are counted first, and joined in many tasks.
 
     A text shorter than a shingle is one shingle. Texts without words and rows without an id are
     linked with nothing, and kept. Repeated rows all get their document's result.
@@ -72,17 +74,15 @@ def near_duplicate_groups(
             seats.sortWithinPartitions("tile", "seat").mapInArrow(confirm, "src binary, dst binary")
         )
 
-    members = hamming.bucket_members(signatures, index)
+    members = hamming.bucket_members(signatures, index, hot_rows)
     groups = settle(connected_components(links_in(hamming.block_tiles(members))))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
         groups = _regroup(groups, links_in(hamming.crossing_tiles(_placed(crowded, groups))))
 
-    placed = _placed(signed.where(linkable).drop("signature"), groups)
-    smallest = placed.groupBy("component").agg(F.min("document.doc_id").alias("component_id"))
     alone = signed.where(~linkable).withColumn("component_id", F.col("document.doc_id"))
     return (
-        lookup(placed, smallest, ["component"], "inner")
+        _with_smallest_ids(signed.where(linkable).drop("signature"), groups, hot_rows)
         .unionByName(alone, allowMissingColumns=True)
         .selectExpr(
             "document.doc_id",
@@ -110,6 +110,20 @@ def _placed(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(rows, groups, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
+def _with_smallest_ids(rows: DataFrame, groups: DataFrame, hot_rows: int) -> DataFrame:
+    """Add ``component_id``. Rows are reduced to texts and texts to components, then joined back."""
+    texts = rows.groupBy("node").agg(
+        F.count("*").alias("copies"), F.min("document.doc_id").alias("first_id")
+    )
+    texts = settle(_placed(texts, groups))
+    components = texts.groupBy("component").agg(
+        F.count("*").alias("texts"), F.min("first_id").alias("component_id")
+    )
+    texts = join_counted(texts, settle(components), ["component"], "texts", hot_rows)
+    texts = settle(texts.select("node", "copies", "component_id"))
+    return join_counted(rows, texts, ["node"], "copies", hot_rows)
+
+
 def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
     if links.isEmpty():
         return groups

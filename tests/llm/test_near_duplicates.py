@@ -25,7 +25,8 @@ def test_every_pair_within_the_radius_is_found_exactly_once(spark, index, load):
     symbols = np.random.default_rng(5).integers(0, 2, (120, index.symbols), index.symbol_type)
     rows = [(bytes([n]), signature.tobytes(), load) for n, signature in enumerate(symbols)]
     signatures = spark.createDataFrame(rows, "node binary, signature binary, load double")
-    members = hamming.bucket_members(signatures, index).selectExpr("*", "node AS component")
+    members = hamming.bucket_members(signatures, index, hot_rows=12)
+    members = members.selectExpr("*", "node AS component")
     tiles = hamming.block_tiles(members) if load < 1 / 120 else hamming.crossing_tiles(members)
 
     seats = hamming.close_partners(tiles, signatures, index).collect()
@@ -53,10 +54,10 @@ def test_groups_of_odd_rows_agree_with_brute_force(spark):
     assert_same_rows(near_duplicate_groups(frame(spark, rows)).drop("document"), expected)
 
 
-def test_crowded_buckets_and_long_chains_lose_no_link(spark):
+def test_crowded_buckets_hot_groups_and_long_chains_lose_no_link(spark):
     base, river = prose("crowd", 150), prose("river", 700).split()
     texts = [edited(base, n, 1 + n % 6) for n in range(150)] + [base] * 50
     texts += [" ".join(river[start : start + 100]) for start in range(0, 600, 10)]
     rows = [(n * 37 % len(texts), text) for n, text in enumerate(texts)]
-    groups = near_duplicate_groups(frame(spark, rows), block_texts=8)
+    groups = near_duplicate_groups(frame(spark, rows), block_texts=8, hot_rows=20)
     assert_same_rows(groups.drop("document"), by_hand.near_duplicate_groups(rows))
