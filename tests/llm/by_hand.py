@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from itertools import combinations, groupby
 
+from xxhash import xxh64_intdigest
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -103,3 +105,33 @@ def base_secrets(text: str | None) -> list[tuple]:
         if len(match[group]) >= least
     ]
     return sorted(found, key=lambda secret: secret[1])
+
+
+def line_chunks(text: str | None) -> list[list[str]]:
+    """Lines, cut where the rolling hash of two turns even. 42 is the seed of Spark's hash."""
+    lines = (text or "").split("\n")
+    hashes = [xxh64_intdigest(line.encode(), seed=42) for line in lines]
+    even = [own % 2 == before >> 63 for own, before in zip(hashes, [0, *hashes], strict=False)]
+    chunks = [[]]
+    for n, line in enumerate(lines):
+        if 1 < n < len(lines) - 1 and even[n - 1] and not even[n - 2]:
+            chunks.append([])
+        chunks[-1].append(line)
+    return chunks
+
+
+def kept_lines(rows):
+    """Each document's id, lines, removed lines, runs of removed chunks and remaining text."""
+    seen = set()
+    for doc_id, text in sorted(rows):
+        chunks, kept, runs, was_cut = line_chunks(text), [], 0, False
+        for lines in chunks:
+            content = "\n".join(lines).encode()
+            is_long = len(content) >= 32 and sum(bool(words(line)) for line in lines) > 1
+            is_cut = is_long and content in seen
+            seen.add(content)
+            runs += is_cut and not was_cut
+            kept += [] if is_cut else lines
+            was_cut = is_cut
+        total = sum(map(len, chunks))
+        yield doc_id, total, total - len(kept), runs, "\n".join(kept)
