@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.maps import bind
 from brickyard.llm.corpus import WORD, items_from, keyed_texts, settle, whole_text
 from brickyard.llm.spans import gaps, span, with_removed
-from brickyard.operators.keyed import lookup, screen
+from brickyard.operators.keyed import screen
 
 
 def remove_repeated_lines(
@@ -34,8 +34,9 @@ def remove_repeated_lines(
     )
     repeated = chunks.groupBy("digest").count().where("count > 1")
     suspects = settle(screen(chunks, repeated, ["digest"])[0])
-    firsts = suspects.groupBy("digest", "content").agg(F.min("place").alias("first_place"))
-    later = lookup(suspects, firsts, ["digest", "content"], "inner").where("place != first_place")
+    firsts = suspects.groupBy("digest", "content").agg(F.min("place").alias("place"))
+    # Joined by place and not by content, the copies of a frequent chunk never meet in one task.
+    later = suspects.select("place").join(firsts, "place", "left_anti")
     marked = with_removed(docs, later.select("place.*"))
     return marked.withColumn("kept_text", bind(F.split(whole_text(), "\n"), _remaining_lines))
 
