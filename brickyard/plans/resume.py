@@ -20,16 +20,16 @@ from brickyard.sources.batches import (
     batch_objects,
     current_batches,
     finished_pages,
-    parse_batches,
     parse_object,
     read_batch_folder,
     read_batch_table,
+    stage_batches,
     unusable_files,
     write_batches,
 )
 from brickyard.sources.stored import quarantine, save_table
 from brickyard.sources.tables import PAGE, PLACE
-from brickyard.workspace import checkpoint, new_folder
+from brickyard.workspace import checkpoint, new_folder, stage
 
 
 def with_own_batches(job: Job, files: DataFrame, checkpoints: str) -> DataFrame:
@@ -46,10 +46,11 @@ def complete_batches(
     Returns every ``object`` of the earlier batches, with the ``origin`` 'kept', and of those just
     written, with 'new'. Unusable files, and links that give no record, are quarantined.
     """
-    spark, parsed = files.sparkSession, parse_batches(files)
+    spark, parsed = files.sparkSession, stage_batches(files)
     unfinished = checkpoint(pages.join(finished_pages(parsed), list(PAGE), "left_anti"))
     records = extract_records(job, unfinished, linked_fetches(unfinished, details), checkpoints)
-    texts = records.select(*PLACE, job.as_json().alias("text"))
+    place = F.row_number().over(Window.partitionBy(*PAGE).orderBy("pos")) - 1
+    texts = stage(records.select(*PLACE, job.as_json().alias("text")).withColumn("pos", place))
     pending = unfinished.where("reason IS NULL")
     writes = (
         lambda: write_batches(texts, f"{checkpoints}/batches", job.name, pending, replace=False),
@@ -57,8 +58,7 @@ def complete_batches(
     )
     side_by_side(spark, call, writes)
 
-    place = F.row_number().over(Window.partitionBy(*PAGE).orderBy("pos")) - 1
-    new = texts.select(*PAGE, place.alias("pos"), parse_object(spark, F.col("text")))
+    new = texts.select(*PLACE, parse_object(spark, F.col("text")))
     kept = batch_objects(current_batches(parsed), *PAGE)
     return kept.withColumn("origin", F.lit("kept")).union(new.withColumn("origin", F.lit("new")))
 

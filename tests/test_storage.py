@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from brickyard.plans import (
     sites,
     snapshots,
 )
-from brickyard.plans.jobs import COMPLEXES, FLATS
+from brickyard.plans.jobs import COMPLEXES, FLATS, read_archive
 from brickyard.records.complexes import publish_complexes
 from brickyard.session import REPEATED_KEYS_SETTING
 from brickyard.sources import archive
@@ -37,6 +37,7 @@ from brickyard.sources.batches import (
     read_crawl_folders,
     write_batches,
 )
+from brickyard.sources.files import add_mounted_files, read_files
 from brickyard.sources.stored import PartitionedTable, save_table
 from brickyard.sources.tables import PAGE, PLACE, read_sites, read_table
 from tests.builders import (
@@ -166,6 +167,29 @@ def test_complexes_restarts_quarantine_cards_and_write_each_batch_once(spark, cr
     assert len(written) == 1 and file_times(output / "batches") == written
 
 
+def test_a_restart_reads_each_earlier_batch_once(spark, crawl, output, configure):
+    configure({REPEATED_KEYS_SETTING: "false"})
+    # Made up for the test: a repeated key, an empty page, a file that comes twice and a cut one.
+    contents = ['[{"x": "a", "x": "b"}, {"x": "c"}]', "[]", '[{"x": "d"}]', "[{"]
+    rows = [batch_file("flats", str(page), content) for page, content in enumerate(contents)]
+    files, reads = frame(spark, "batch_files", [*rows, rows[2]]), spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = files.mapInArrow(count_reads, files.schema)
+    table = resume.resume_run(FLATS, read_archive(spark, crawl, FLATS), files, output, "once")
+    assert_same_rows(
+        table.select("page_num", "pos", "origin", "x"),
+        [(0, 0, "kept", "b"), (0, 1, "kept", "c"), (2, 0, "kept", "d")],
+    )
+    rejected = quarantined(spark, output, "batch_files").select("content", "reason")
+    assert rows_of(rejected) == [("[{", "unreadable")]
+    assert reads.value == 5
+
+
 def test_a_run_whose_link_filter_lets_everything_through_is_still_exact(
     spark, crawl, output, monkeypatch
 ):
@@ -454,6 +478,33 @@ def test_batches_are_written_to_storage_that_only_hadoop_reaches(spark, tmp_path
     assert len(list(tmp_path.rglob("site=Town/*/file_name=page_1.json/part-*"))) == 1
 
 
+def test_a_mounted_disk_gets_the_same_batches_with_one_file_for_each(spark, tmp_path):
+    mounted, remote = tmp_path / "a mount 100%", tmp_path / "remote"
+    remote.mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.twin.link./out", remote.as_uri())
+    names = [SITE, "", "../a+b /%41=:[я]?\n"]
+    records = [flat("/д", site=name, pos=pos) for name in names for pos in (10, 2)]
+    objects = frame(spark, "flat_records", records).withColumn("text", F.concat("url", "pos"))
+    pages = frame(spark, "flat_records", [flat("/1"), flat("/1", page_num=7)])
+    for folder in (str(mounted), "viewfs://twin/out"):
+        write_batches(objects, folder, "flats", pages)
+
+    def stored(root, pattern):
+        paths = [path for path in root.rglob(pattern) if path.is_file()]
+        return sorted((path.parent.relative_to(root), path.read_bytes()) for path in paths)
+
+    assert len(stored(mounted, "*")) == 4
+    assert stored(mounted, "*") == stored(remote, "part-*")
+
+
+def test_a_mounted_file_shows_only_when_whole_and_takes_no_other_files_place(spark, output):
+    rows = [(None, "1", True), ("", "2", False), ("", "3", True), ("cut", "4", False)]
+    lines = spark.createDataFrame(rows, "site string, value string, is_last boolean").coalesce(1)
+    with pytest.raises(PythonException):
+        add_mounted_files(lines, output, ["site"])
+    assert_same_rows(read_files(spark, [output]).select("text"), [("1\n",), ("2\n3\n",)])
+
+
 def test_exporting_a_day_again_replaces_only_that_day(spark, crawl, tmp_path):
     def export(*rows):
         records = frame(spark, "flat_records", rows)
