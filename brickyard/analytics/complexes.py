Shuffle less for medians and complex names in complex_absorption

Symptom: complex_absorption shuffled 71.3 MB for 43 MB of input, and broadcast a table that grew with the number of complexes.
Evidence: The medians took 19.1 MB in six shuffles, because groups of a few prices got histograms with as many rows as values. Choosing a complex per name took 5.3 MB, mostly for facts that this report does not use.
Fix: exact_quantiles can count groups first and sort the small ones in one shuffle; large ones keep the histograms. attach_complexes picks the url apart from the other facts, so Spark drops those when they go unused.
Effect: at 1 GB of input CPU 374 -> 350 s, shuffle 1.00 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 993 -> 875 s, shuffle 5.96 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 407 -> 362 s, shuffle 1.00 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -110,16 +110,19 @@ def attach_complexes(flats: DataFrame, complexes: DataFrame, **columns: Column)
     Flats name their complex only in words. Where several ``candidates`` bear the name, the one with
     the least url is shown.
     """
-    facts = F.expr("struct(url AS complex_url, builder.name AS builder_name, black, sales_status)")
+    facts = F.expr("struct(builder.name AS builder_name, black, sales_status)")
+    # The url is chosen apart from the facts, so that Spark can drop them if they go unused.
+    shown = F.min("url").alias("complex_url"), F.min_by("facts", "url").alias("facts")
     by_name = (
         first_listed(complexes, name=F.col("name"), facts=facts)
         .groupBy("site", F.col("snapshot_date").alias("complex_date"), "name")
-        .agg(F.count("*").alias("candidates"), F.min_by("facts", "url").alias("facts"))
+        .agg(F.count("*").alias("candidates"), *shown)
     )
     offers = first_listed(flats, name=main_text(COMPLEX_NAME), **columns)
     dated = lookup(offers, broadcast_if_small(_complex_dates(flats, complexes)), CRAWL)
+    candidates = "coalesce(candidates, 0) AS candidates"
     return lookup(dated, by_name, ["site", "complex_date", "name"]).selectExpr(
-        *DETAIL, *columns, "complex_date", "coalesce(candidates, 0) AS candidates", "facts.*"
+        *DETAIL, *columns, "complex_date", candidates, "complex_url", "facts.*"
     )
 
 
@@ -160,7 +163,8 @@ def complex_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("avg(int(moved)) FILTER (WHERE NOT is_stock) AS absorption"),
         )
     )
-    medians = exact_quantiles(offers.dropna(), keys, "price_per_m2", {"median_per_m2": 0.5})
+    median = {"median_per_m2": 0.5}
+    medians = exact_quantiles(offers.dropna(), keys, "price_per_m2", median, mostly_small=True)
     return movements.join(medians, keys, "left").drop("has_previous", "count", "mean")
 
 

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.operators.keyed import broadcast_if_small, lookup
+from brickyard.workspace import checkpoint
 
 # Bands per unit of the logarithm, coarsest first. Values in a coarse band differ by under 0.1 %,
 # and one of the finest has room for only a few thousand distinct doubles.
 _RESOLUTIONS = (2**10, 2**20, 2**30, 2**40)
+# Up to about this size, a group has nearly as many coarse bands as values.
+_SMALL_GROUP_ROWS = _RESOLUTIONS[0]
 
 
 def _holds(place: Column) -> Column:
@@ -46,6 +49,7 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     max_band_rows: int = 1_000_000,
+    mostly_small: bool = False,
 ) -> DataFrame:
     """Per key: ``count``, ``mean`` and the named quantiles of a positive column.
 
@@ -53,9 +57,48 @@ def exact_quantiles(
     that function gathers a group in memory. Here a histogram finds the narrow bands that hold the
     wanted places, finer ones follow while a band is too full, and only the last bands' distinct
     values are sorted. ``df`` is read once per histogram and once more.
+
+    A small group's histogram is larger than its values. If the groups are ``mostly_small``, they
+    are counted first, and only the large ones get a histogram. The result is the same.
     """
     places = {name: (F.col("count") - 1) * fraction for name, fraction in fractions.items()}
     values = df.select(F.struct(*keys).alias("group"), F.col(value).alias("value"))
+    if not mostly_small:
+        return _by_histograms(values, places, max_band_rows)
+
+    sizes = values.groupBy("group").count()
+    large = broadcast_if_small(sizes.where(F.col("count") > _SMALL_GROUP_ROWS).select("group"))
+    if large.isEmpty():
+        return _by_sorting(values, places)
+    few = lookup(values, large, ["group"], "left_anti")
+    many = checkpoint(lookup(values, large, ["group"], "left_semi"))
+    return _by_sorting(few, places).unionByName(_by_histograms(many, places, max_band_rows))
+
+
+def _between(low: Column, high: Column, place: Column) -> Column:
+    return low + (high - low) * (place - F.floor(place))
+
+
+def _by_sorting(values: DataFrame, places: Mapping[str, Column]) -> DataFrame:
+    """The quantiles of groups that are known to be small, in one shuffle."""
+
+    def quantile(place: Column) -> Column:
+        low, high = (F.get("sorted", end(place).cast("int")) for end in (F.floor, F.ceil))
+        return _between(low, high, place)
+
+    groups = values.groupBy("group").agg(
+        F.count("*").alias("count"),
+        F.avg("value").alias("mean"),
+        F.sort_array(F.collect_list("value")).alias("sorted"),
+    )
+    quantiles = [quantile(place).alias(name) for name, place in places.items()]
+    return groups.select("group.*", "count", "mean", *quantiles)
+
+
+def _by_histograms(
+    values: DataFrame, places: Mapping[str, Column], max_band_rows: int
+) -> DataFrame:
+    """The quantiles of groups of any size."""
     values = values.selectExpr("*", "0L AS band", "0L AS before")
     for resolution in _RESOLUTIONS:
         values = values.withColumn("part", F.floor(F.log("value") * resolution))
@@ -68,11 +111,11 @@ def exact_quantiles(
     def quantile(place: Column) -> Column:
         low = F.max(F.when(_holds(F.floor(place)), F.col("value")))
         high = F.max(F.when(_holds(F.ceil(place)), F.col("value")))
-        return low + (high - low) * (place - F.floor(place))
+        return _between(low, high, place)
 
     return (
         _placed(values.groupBy(*values.columns).agg(F.count("*").alias("rows")), "value")
         .groupBy("group", "count", "mean")
         .agg(*[quantile(place).alias(name) for name, place in places.items()])
-        .select("group.*", "count", "mean", *fractions)
+        .select("group.*", "count", "mean", *places)
     )

@@ -23,6 +23,7 @@ from brickyard.records import flats, legacy, names, typed
 from brickyard.records import sql as records_sql
 from brickyard.sources import archive, batches
 from brickyard.sources import sql as sources_sql
+from tests.builders import SITE, complex_, day, flat, write_tables
 from tests.by_hand import batches as plain_batches
 from tests.by_hand import crawls as plain_crawls
 from tests.by_hand import pages as plain_pages
@@ -111,3 +112,29 @@ def test_job_matches_its_sql(spark, data_dir, job):
 @pytest.mark.parametrize("job", WORKED_BY_HAND)
 def test_job_matches_plain_python(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), WORKED_BY_HAND[job](load_tables(data_dir)))
+
+
+def test_absorption_of_a_huge_and_a_tiny_complex_among_odd_rows(spark, tmp_path):
+    def offer(url, on, name, price, **columns):
+        main = {"Жилой комплекс": [name], "Цена": [f"{price} руб."], "Площадь": ["10 м²"]}
+        return flat(url, on, main, **columns)
+
+    twice = offer("/a", 1, "ЖК /tiny", 100)
+    records = [
+        *(offer(f"/{n}", 1, "ЖК /huge", 10 * n) for n in range(1, 2001)),
+        *(twice, twice, offer("/a", 1, "ЖК /huge", 999), offer("/b", 1, "ЖК /tiny", 300)),
+        *(offer("/a", 2, None, 100), offer("/c", 2, "ЖК /tiny", None), flat("/d", 2)),
+        offer("/e", 1, "ЖК /tiny", 500, site=None),
+        offer("/f", 1, "ЖК /tiny", 500, snapshot_date=None),
+    ]
+    tiny = complex_("/tiny")
+    known = [tiny, tiny, complex_("/huge"), complex_("/twin", name="ЖК /tiny")]
+    known += [complex_("/nameless", name=None), complex_("/tiny", site=None)]
+    data_dir = write_tables(tmp_path, flat_records=records, complex_records=known)
+    expected = [
+        (SITE, day(1), "/huge", 2000, None, None, None, 1000.5),
+        (SITE, day(1), "/tiny", 2, None, None, None, 20.0),
+        (SITE, day(2), "/huge", 0, 0, 2000, 1.0, None),
+        (SITE, day(2), "/tiny", 1, 1, 1, 0.5, None),
+    ]
+    assert_same_rows(complexes.complex_absorption(spark, data_dir), expected)

@@ -94,6 +94,15 @@ def test_work_on_records_stays_in_the_jvm_and_joins_by_key(spark, small, job):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(job(spark, small)))
 
 
+def test_absorption_picks_no_unused_facts_and_bins_no_small_complex(spark, small, monkeypatch):
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: frames.append(df) or checkpoint(df))
+    frames.append(complexes.complex_absorption(spark, small))
+    plans = "".join(map(final_plan, frames))
+    assert "complex_url" in plans and not re.search(r"min_by\(facts#|band#", plans)
+
+
 def test_offers_read_neither_descriptions_nor_house_attributes(spark, small):
     (scanned,) = re.findall(
         r"FileScan parquet \[(.*?)\]", final_plan(typed.flat_offers(spark, small))
